@@ -86,7 +86,7 @@ CURRENT_ROWS = f"""current_rows AS (
 
 LATEST_CURRENT_ROWS = CURRENT_ROWS + """,
 latest_current AS (
-  SELECT * FROM current_rows
+  SELECT DISTINCT * FROM current_rows
   QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY companyid, day))"""
 
 BILLING_PLAN_SQL = f"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from filing_triage.functions import classify as C
 from filing_triage.functions import dates as D
-from filing_triage.operators import clean, extract, ranking
+from filing_triage.operators import clean, extract, history, ranking, summaries
 from filing_triage.plans import report
 from filing_triage.rules import DEFAULT_RULES, Rules
 from filing_triage.session import run_folder
@@ -347,3 +347,149 @@ def nest_priority_list(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = report.priority_report(tables.snapshots(spark, source_dir),
                                   tables.subscriptions(spark, source_dir), rules.as_of, rules)
     return ranking.nest_priority_list(rows, rules)
+
+
+# --- snapshot history ------------------------------------------------------------
+
+def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a company's status between consecutive present days."""
+    latest = history.latest_loads(tables.snapshots(spark, source_dir))
+    return history.changes(latest, "companystatus", "from_status", "to_status")
+
+
+def team_reassignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every move of a company between teams over the snapshot history."""
+    latest = history.latest_loads(tables.snapshots(spark, source_dir))
+    return history.changes(latest, "staff_grouping", "from_group", "to_group")
+
+
+def snapshot_day_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies whose daily history has missing days."""
+    return history.day_gaps(tables.snapshots(spark, source_dir))
+
+
+def duplicate_snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Company-days held more than once, split into exact repeats and re-loads."""
+    return history.duplicate_rows(tables.snapshots(spark, source_dir))
+
+
+def late_snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per snapshot day, how many rows arrived late and the longest delay."""
+    return history.late_rows(tables.snapshots(spark, source_dir))
+
+
+def daily_active_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and team, companies and those active by that day's activity rule."""
+    return history.daily_active(tables.snapshots(spark, source_dir))
+
+
+def backlog_trend_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing seven-day average of each company's combined backlog."""
+    return history.backlog_trend(tables.snapshots(spark, source_dir))
+
+
+def software_mix_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily count of companies by accounting software label."""
+    return history.software_mix(tables.snapshots(spark, source_dir))
+
+
+def shared_registration_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registration numbers carried by more than one company."""
+    return summaries.shared_registration_numbers(tables.snapshots(spark, source_dir))
+
+
+# --- team summaries on the as-of date -----------------------------------------------
+
+def _latest_current(spark: SparkSession, source_dir: str, rules: Rules) -> DataFrame:
+    return summaries.latest_current(tables.snapshots(spark, source_dir), rules.as_of, rules)
+
+
+def team_scope_summary(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each team's companies by lifecycle scope class."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.team_scope(_latest_current(spark, source_dir, rules), rules)
+
+
+def activity_breakdown_summary(spark: SparkSession, source_dir: str,
+                               as_of: dt.date | None = None) -> DataFrame:
+    """Each team's companies by activity and breakdown label."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.activity_breakdown(_latest_current(spark, source_dir, rules), rules.as_of, rules)
+
+
+def plan_mix_by_group(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each team's companies by billing plan."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.plan_mix(_latest_current(spark, source_dir, rules), rules)
+
+
+def extension_coverage(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per team, companies holding one or several eligible filing extensions."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.extension_coverage(_latest_current(spark, source_dir, rules),
+                                        tables.subscriptions(spark, source_dir), rules)
+
+
+def accountant_backlog(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Total and worst unreconciled backlog per accountant."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.accountant_backlog(_latest_current(spark, source_dir, rules))
+
+
+def invoice_totals_by_group(spark: SparkSession, source_dir: str,
+                            as_of: dt.date | None = None) -> DataFrame:
+    """The as-of day's invoice amounts summed per team."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.invoice_totals(_latest_current(spark, source_dir, rules))
+
+
+def document_age_summary(spark: SparkSession, source_dir: str,
+                         as_of: dt.date | None = None) -> DataFrame:
+    """Per team, receipts waiting in each inbox and documents per age bucket."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.document_ages(_latest_current(spark, source_dir, rules))
+
+
+def reconciliation_staleness(spark: SparkSession, source_dir: str,
+                             as_of: dt.date | None = None) -> DataFrame:
+    """Days since each current company's registration number was last reconciled."""
+    rules = _rules(None, as_of=as_of)
+    snaps = tables.snapshots(spark, source_dir)
+    latest = summaries.latest_current(snaps, rules.as_of, rules)
+    return summaries.reconciliation_staleness(latest, snaps, rules.as_of)
+
+
+def companies_without_attributes(spark: SparkSession, source_dir: str,
+                                 as_of: dt.date | None = None) -> DataFrame:
+    """Per team, current companies lacking client attributes or with conflicting ones."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.missing_attributes(_current(spark, source_dir, rules),
+                                        tables.clients(spark, source_dir))
+
+
+def top_backlog_companies(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                          k: int = 20) -> DataFrame:
+    """The companies per team with the largest combined unreconciled backlog."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.top_backlog(_latest_current(spark, source_dir, rules), k)
+
+
+def overdue_filings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prepared rows whose filing deadline has already passed."""
+    rules = DEFAULT_RULES
+    rows = _prepared(spark, source_dir, rules).where(F.col("filing_deadline") < F.lit(rules.as_of))
+    return rows.select("staff_grouping", "company_id", "filing_deadline").distinct().withColumn(
+        "days_overdue", F.datediff(F.lit(rules.as_of), F.col("filing_deadline")).cast("bigint"))
+
+
+def deadline_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upcoming and overdue filing deadlines per team and calendar month."""
+    rules = DEFAULT_RULES
+    rows = _prepared(spark, source_dir, rules).where(F.col("filing_deadline").isNotNull())
+    ext = F.col("eot_extension")
+    return rows.groupBy("staff_grouping",
+                        F.trunc("filing_deadline", "month").alias("deadline_month")).agg(
+        F.countDistinct("company_id").alias("companies"),
+        F.countDistinct(F.when(ext.isNotNull() & (ext != ""), F.col("company_id"))).alias("extended"),
+        F.countDistinct(F.when(F.col("filing_deadline") < F.lit(rules.as_of), F.col("company_id")))
+        .alias("overdue"))

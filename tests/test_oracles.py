@@ -7,6 +7,8 @@ import pytest
 from filing_triage import jobs
 from filing_triage.functions import classify_sql as CS
 from filing_triage.operators import extract_sql as ES
+from filing_triage.operators import history_sql as HS
+from filing_triage.operators import summaries_sql as SS
 from filing_triage.plans import report_sql as RS
 from tests.conftest import assert_same, duck
 
@@ -45,6 +47,27 @@ CASES = {
     "top_k_per_group": (jobs.top_k_per_group, RS.TOP_K_PER_GROUP_SQL),
     "priority_report": (jobs.priority_report, RS.PRIORITY_REPORT_SQL),
     "priority_report_as_written": (jobs.priority_report_as_written, RS.PRIORITY_REPORT_AS_WRITTEN_SQL),
+    "status_transitions": (jobs.status_transitions, HS.STATUS_TRANSITIONS_SQL),
+    "team_reassignments": (jobs.team_reassignments, HS.TEAM_REASSIGNMENTS_SQL),
+    "snapshot_day_gaps": (jobs.snapshot_day_gaps, HS.SNAPSHOT_DAY_GAPS_SQL),
+    "duplicate_snapshot_rows": (jobs.duplicate_snapshot_rows, HS.DUPLICATE_SNAPSHOT_ROWS_SQL),
+    "late_snapshot_rows": (jobs.late_snapshot_rows, HS.LATE_SNAPSHOT_ROWS_SQL),
+    "daily_active_trend": (jobs.daily_active_trend, HS.DAILY_ACTIVE_TREND_SQL),
+    "backlog_trend_7d": (jobs.backlog_trend_7d, HS.BACKLOG_TREND_7D_SQL),
+    "software_mix_trend": (jobs.software_mix_trend, HS.SOFTWARE_MIX_TREND_SQL),
+    "shared_registration_numbers": (jobs.shared_registration_numbers, HS.SHARED_REGISTRATION_NUMBERS_SQL),
+    "team_scope_summary": (jobs.team_scope_summary, SS.TEAM_SCOPE_SUMMARY_SQL),
+    "activity_breakdown_summary": (jobs.activity_breakdown_summary, SS.ACTIVITY_BREAKDOWN_SUMMARY_SQL),
+    "plan_mix_by_group": (jobs.plan_mix_by_group, SS.PLAN_MIX_BY_GROUP_SQL),
+    "extension_coverage": (jobs.extension_coverage, SS.EXTENSION_COVERAGE_SQL),
+    "accountant_backlog": (jobs.accountant_backlog, SS.ACCOUNTANT_BACKLOG_SQL),
+    "invoice_totals_by_group": (jobs.invoice_totals_by_group, SS.INVOICE_TOTALS_BY_GROUP_SQL),
+    "document_age_summary": (jobs.document_age_summary, SS.DOCUMENT_AGE_SUMMARY_SQL),
+    "reconciliation_staleness": (jobs.reconciliation_staleness, SS.RECONCILIATION_STALENESS_SQL),
+    "companies_without_attributes": (jobs.companies_without_attributes, SS.COMPANIES_WITHOUT_ATTRIBUTES_SQL),
+    "top_backlog_companies": (jobs.top_backlog_companies, SS.TOP_BACKLOG_COMPANIES_SQL),
+    "overdue_filings": (jobs.overdue_filings, RS.OVERDUE_FILINGS_SQL),
+    "deadline_calendar": (jobs.deadline_calendar, RS.DEADLINE_CALENDAR_SQL),
 }
 
 
