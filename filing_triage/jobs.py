@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from filing_triage.functions import classify as C
 from filing_triage.functions import dates as D
-from filing_triage.operators import clean, extract, history, ranking, summaries
-from filing_triage.plans import report
+from filing_triage.functions import text
+from filing_triage.operators import clean, extract, history, ranking, replies, requests, summaries
+from filing_triage.plans import ingest, report
 from filing_triage.rules import DEFAULT_RULES, Rules
 from filing_triage.session import run_folder
 from filing_triage.sources import sinks, tables
@@ -493,3 +494,159 @@ def deadline_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
         F.countDistinct(F.when(ext.isNotNull() & (ext != ""), F.col("company_id"))).alias("extended"),
         F.countDistinct(F.when(F.col("filing_deadline") < F.lit(rules.as_of), F.col("company_id")))
         .alias("overdue"))
+
+
+# --- model requests and replies --------------------------------------------------
+
+def strip_code_fence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw model reply without outer white space and a surrounding code fence."""
+    rep = tables.replies(spark, source_dir)
+    return rep.select("reply_id", text.strip_code_fence(F.col("content")).alias("cleaned"))
+
+
+def parse_model_replies(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw reply parsed into ranked items with a per-reply status.
+
+    Stores the parsed items as a table and the raw text of every reply
+    that did not parse in a side table; returns the stored items.
+    """
+    rep = tables.replies(spark, source_dir)
+    out_dir = out_dir or run_folder(spark, "parse_model_replies")
+    replies.rejected_replies(rep).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return sinks.write_table(replies.parse_model_replies(rep), f"{out_dir}/items").select(
+        *replies.PARSED_COLUMNS)
+
+
+def reply_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model replies per day, team and parse outcome."""
+    return replies.reply_status_summary(tables.replies(spark, source_dir))
+
+
+def template_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stored prompt template checked for the placeholders the renderer fills."""
+    return replies.template_check(tables.templates(spark, source_dir))
+
+
+def reply_company_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Company names in parsed replies matched to the team's companies on the run date."""
+    parsed = replies.parse_model_replies(tables.replies(spark, source_dir))
+    return replies.reply_company_match(parsed, tables.snapshots(spark, source_dir))
+
+
+def reply_rank_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each parsed model list compared with the deterministic top k of its day and team."""
+    snaps = tables.snapshots(spark, source_dir)
+    parsed = replies.parse_model_replies(tables.replies(spark, source_dir))
+    matched = replies.reply_company_match(parsed, snaps)
+    days = parsed.where(F.col("status") == "ok").select(F.col("run_date").alias("day"))
+    top = report.priority_report_by_day(snaps, tables.subscriptions(spark, source_dir),
+                                        DEFAULT_RULES, days=days)
+    return replies.reply_rank_agreement(parsed, matched, top)
+
+
+def group_csv_text(spark: SparkSession, source_dir: str, candidates: int | None = None) -> DataFrame:
+    """Each team's prepared worklist as one CSV text with a header."""
+    rules = DEFAULT_RULES
+    return requests.group_csv_text(_prepared(spark, source_dir, rules), rules.as_of, rules, candidates)
+
+
+def render_model_requests(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                          template_id: str = "v1", candidates: int | None = None) -> DataFrame:
+    """One chat request per team from its prepared worklist and a stored template."""
+    rules = _rules(None, as_of=as_of)
+    csv = requests.group_csv_text(_prepared(spark, source_dir, rules), rules.as_of, rules, candidates)
+    return requests.render_requests(csv, tables.templates(spark, source_dir), rules.as_of, template_id)
+
+
+def batch_inference(spark: SparkSession, source_dir: str, complete: requests.Complete,
+                    as_of: dt.date | None = None, template_id: str = "v1",
+                    candidates: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Each team's request sent once to ``complete``; replies stored and returned.
+
+    The model's options (name and temperature) come from the template.
+    """
+    rules = _rules(None, as_of=as_of)
+    tmpl = tables.templates(spark, source_dir)
+    reqs = render_model_requests(spark, source_dir, rules.as_of, template_id, candidates)
+    options = {}
+    for row in tmpl.where(F.col("template_id") == template_id).select(
+            "model_name", "temperature").limit(1).collect():
+        options = {"model": row["model_name"], "temperature": row["temperature"]}
+    out_dir = out_dir or run_folder(spark, "batch_inference")
+    calls = requests.batch_inference(reqs, complete, options).select(
+        F.lit(rules.as_of).alias("run_date"), "staff_grouping", F.lit(template_id).alias("template_id"),
+        "content", "error")
+    return sinks.write_table(calls, f"{out_dir}/replies")
+
+
+def llm_priority_report(spark: SparkSession, source_dir: str, complete: requests.Complete,
+                        as_of: dt.date | None = None, template_id: str = "v1",
+                        candidates: int | None = None) -> DataFrame:
+    """Each team's worklist sent to ``complete``; returns the parsed priority lists.
+
+    One row per team of the group list, with the parse status of its reply
+    and the list it gave (empty when the reply was unusable or absent).
+    """
+    rules = _rules(None, as_of=as_of)
+    stored = batch_inference(spark, source_dir, complete, rules.as_of, template_id, candidates)
+    parsed = replies.with_status(stored)
+    items = parsed.select("staff_grouping", "status", "content", "error",
+                          F.transform(F.coalesce("_items", F.array()), lambda x: F.struct(
+                              *[F.try_variant_get(x, f"$.{f}", "string").alias(f)
+                                for f in replies.ITEM_FIELDS])).alias("priority_list"))
+    teams = ranking.group_list(spark, rules)
+    out = teams.join(items, "staff_grouping", "left")
+    return out.select(
+        "staff_grouping", F.coalesce("status", F.lit("no_request")).alias("status"),
+        F.coalesce("priority_list", F.array().cast(items.schema["priority_list"].dataType))
+        .alias("priority_list"), "error").orderBy("position")
+
+
+# --- exports ---------------------------------------------------------------------
+
+def export_group_csv(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Each team's prepared worklist written as CSV, one folder per team; read back as text."""
+    rules = _rules(None, as_of=as_of)
+    out_dir = out_dir or run_folder(spark, "export_group_csv")
+    prepared = _prepared(spark, source_dir, rules)
+    sinks.export_group_csv(prepared, f"{out_dir}/csv")
+    columns = [c for c in report.PREPARED_COLUMNS if c != "staff_grouping"]
+    return sinks.read_group_csv(spark, f"{out_dir}/csv", columns)
+
+
+def export_result_json(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """The priority lists written as one JSON document keyed by team; read back per item."""
+    rules = _rules(None, as_of=as_of)
+    out_dir = out_dir or run_folder(spark, "export_result_json")
+    rows = report.priority_report(tables.snapshots(spark, source_dir),
+                                  tables.subscriptions(spark, source_dir), rules.as_of, rules)
+    sinks.export_result_json(ranking.nest_priority_list(rows, rules), f"{out_dir}/document")
+    return sinks.read_result_json(spark, f"{out_dir}/document")
+
+
+# --- ingest ---------------------------------------------------------------------
+
+def ingest_snapshots(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw snapshot export stored by day without exact repeats."""
+    return ingest.ingest_snapshots(spark, source_dir, out_dir or run_folder(spark, "ingest_snapshots"))
+
+
+def ingest_client_attributes(spark: SparkSession, source_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Client attributes stored without exact repeats, conflicts flagged."""
+    return ingest.ingest_client_attributes(
+        spark, source_dir, out_dir or run_folder(spark, "ingest_client_attributes"))
+
+
+def ingest_subscriptions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Subscriptions checked for missing or unknown companies."""
+    return ingest.ingest_subscriptions(
+        spark, source_dir, out_dir or run_folder(spark, "ingest_subscriptions"))
+
+
+def ingest_model_replies(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Model replies checked for unknown templates and missing content, retries linked."""
+    return ingest.ingest_model_replies(
+        spark, source_dir, out_dir or run_folder(spark, "ingest_model_replies"))

@@ -46,18 +46,23 @@ def current_rows(snapshots: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RU
 
 
 def current_rows_by_day(snapshots: DataFrame, rules: Rules = DEFAULT_RULES,
-                        first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+                        first: dt.date | None = None, last: dt.date | None = None,
+                        days: DataFrame | None = None) -> DataFrame:
     """Current rows of every day in a range, each tagged with ``as_of`` = its day.
 
     Running the daily extract for many days at once this way shares one
-    scan and one shuffle between all days.
+    scan and one shuffle between all days. ``days`` (a ``day`` column)
+    restricts it to the listed days.
     """
     cond = team_and_entity(rules)
     if first is not None:
         cond = cond & (F.col("day") >= F.lit(first))
     if last is not None:
         cond = cond & (F.col("day") <= F.lit(last))
-    return snapshots.where(cond).withColumn("as_of", F.col("day"))
+    rows = snapshots.where(cond)
+    if days is not None:
+        rows = rows.join(days.select("day").distinct(), "day", "left_semi")
+    return rows.withColumn("as_of", F.col("day"))
 
 
 def last_reconciliation(snapshots: DataFrame) -> DataFrame:
@@ -165,9 +170,10 @@ def worklist(snapshots: DataFrame, subscriptions: DataFrame, as_of: dt.date,
 
 
 def worklist_by_day(snapshots: DataFrame, subscriptions: DataFrame, rules: Rules = DEFAULT_RULES,
-                    first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+                    first: dt.date | None = None, last: dt.date | None = None,
+                    days: DataFrame | None = None) -> DataFrame:
     """The worklist of every day in a range at once, keyed by ``as_of``."""
-    current = current_rows_by_day(snapshots, rules, first, last)
+    current = current_rows_by_day(snapshots, rules, first, last, days)
     return worklist_projection(join_extension(current, subscriptions, rules), rules, ("as_of",))
 
 

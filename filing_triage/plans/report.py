@@ -58,9 +58,10 @@ def prepared_worklist(snapshots: DataFrame, subscriptions: DataFrame, as_of: dt.
 
 def prepared_worklist_by_day(snapshots: DataFrame, subscriptions: DataFrame,
                              rules: Rules = DEFAULT_RULES, first: dt.date | None = None,
-                             last: dt.date | None = None) -> DataFrame:
+                             last: dt.date | None = None,
+                             days: DataFrame | None = None) -> DataFrame:
     """The prepared worklist of every day in a range, keyed by ``as_of``."""
-    rows = extract.worklist_by_day(snapshots, subscriptions, rules, first, last)
+    rows = extract.worklist_by_day(snapshots, subscriptions, rules, first, last, days)
     return dated_worklist(rows, rules).select("as_of", *PREPARED_COLUMNS)
 
 
@@ -93,9 +94,10 @@ def priority_report(snapshots: DataFrame, subscriptions: DataFrame, as_of: dt.da
 
 def priority_report_by_day(snapshots: DataFrame, subscriptions: DataFrame,
                            rules: Rules = DEFAULT_RULES, first: dt.date | None = None,
-                           last: dt.date | None = None) -> DataFrame:
+                           last: dt.date | None = None,
+                           days: DataFrame | None = None) -> DataFrame:
     """The priority report of every day in a range, each day evaluated at itself."""
-    prepared = prepared_worklist_by_day(snapshots, subscriptions, rules, first, last)
+    prepared = prepared_worklist_by_day(snapshots, subscriptions, rules, first, last, days)
     return report_rows(prepared, F.col("as_of"), rules, keys=("as_of",))
 
 

@@ -161,3 +161,20 @@ SELECT DISTINCT year_end, {add_months('year_end', R.deadline_months)} AS base_de
 FROM (SELECT {lenient('next_fye_to_file')} AS year_end FROM portfolio_snapshots)
 WHERE year_end IS NOT NULL"""
 
+
+INGEST_SNAPSHOTS_SQL = """
+WITH t AS (
+  SELECT companyid, day, loaded_at, count(*) AS copies FROM portfolio_snapshots
+  WHERE day IS NOT NULL AND companyid IS NOT NULL GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY companyid, day) AS versions FROM t"""
+
+INGEST_CLIENT_ATTRIBUTES_SQL = """
+WITH t AS (SELECT *, count(*) AS copies FROM client_attributes GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY companyid, entitycode) > 1 AS conflict FROM t"""
+
+INGEST_SUBSCRIPTIONS_SQL = """
+SELECT subscription_id, company,
+  CASE WHEN company IS NULL THEN 'null_company'
+       WHEN company NOT IN (SELECT companyid FROM portfolio_snapshots) THEN 'unknown_company'
+       ELSE 'ok' END AS check_result
+FROM subscriptions"""

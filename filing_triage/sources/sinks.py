@@ -62,22 +62,27 @@ def csv_line(df: DataFrame, columns: Sequence[str]):
     return F.concat_ws(",", *fields)
 
 
-def export_group_csv(df: DataFrame, path: str, group: str = "staff_grouping") -> None:
+def export_group_csv(df: DataFrame, path: str, group: str = "staff_grouping",
+                     blocks: int | None = None) -> None:
     """Write each team's rows as CSV with a header, one folder per team.
 
-    Fields are rendered and quoted as text first, so the files keep every
-    value byte for byte (outer spaces, quotes and non-Latin letters), and
-    Spark's CSV writer only adds the header. NULL is an empty field.
+    Rows are rendered to CSV lines in the JVM (quoted only when a field
+    holds a comma, quote, CR or LF; NULL empty), spread by hash over
+    ``blocks`` blocks per team (default: the shuffle partition count),
+    and each block is written as one file starting with the header. Text
+    is kept byte for byte, and no file or task holds more than a block.
     """
     columns = [c for c in df.columns if c != group]
-    rendered = df.select(group, *[
-        quote_field(csv_text(F.col(c), df.schema[c].dataType)).alias(c) for c in columns])
-    (rendered.write.mode("overwrite").partitionBy(group)
-     .option("header", True).option("quote", "").option("escape", "")
-     .option("quoteAll", False).option("emptyValue", "").option("nullValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("encoding", "UTF-8")
-     .csv(path))
+    header = ",".join(columns)
+    lines = df.select(group, csv_line(df, columns).alias("_line"))
+    blocks = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = (lines.withColumn("_block", F.pmod(F.xxhash64("_line"), F.lit(blocks)))
+             .groupBy(group, "_block")
+             .agg(F.concat_ws("\n", F.lit(header), F.array_join(F.collect_list("_line"), "\n"))
+                  .alias("value")))
+    (files.select(group, "value")
+     .write.mode("overwrite").partitionBy(group).option("maxRecordsPerFile", 1)
+     .text(path))
 
 
 def read_group_csv(spark: SparkSession, path: str, columns: Sequence[str],

@@ -78,3 +78,37 @@ def test_matches_reference_sql(spark, name, scale):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     job, sql = CASES[name]
     assert_same(job(spark, source), duck(source), sql)
+
+
+def test_reply_and_request_sql(spark):
+    """Reply parsing, template checks, CSV text and exports against their SQL."""
+    import os
+
+    from filing_triage.operators import replies_sql as QS
+    from filing_triage.operators import requests_sql as RQ
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    con = duck(source)
+    for job, sql in [
+        (jobs.strip_code_fence, QS.STRIP_CODE_FENCE_SQL),
+        (jobs.parse_model_replies, QS.PARSE_MODEL_REPLIES_SQL),
+        (jobs.reply_status_summary, QS.REPLY_STATUS_SUMMARY_SQL),
+        (jobs.template_check, QS.TEMPLATE_CHECK_SQL),
+        (jobs.ingest_model_replies, QS.INGEST_MODEL_REPLIES_SQL),
+        (jobs.group_csv_text, RQ.GROUP_CSV_TEXT_SQL),
+        (jobs.render_model_requests, RQ.RENDER_MODEL_REQUESTS_SQL),
+        (jobs.export_group_csv, RQ.EXPORT_GROUP_CSV_SQL),
+        (jobs.export_result_json, RQ.EXPORT_RESULT_JSON_SQL),
+    ]:
+        assert_same(job(spark, source), con, sql)
+
+
+def test_ingest_sql(spark):
+    import os
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    con = duck(source)
+    for job, sql in [
+        (jobs.ingest_snapshots, RS.INGEST_SNAPSHOTS_SQL),
+        (jobs.ingest_client_attributes, RS.INGEST_CLIENT_ATTRIBUTES_SQL),
+        (jobs.ingest_subscriptions, RS.INGEST_SUBSCRIPTIONS_SQL),
+    ]:
+        assert_same(job(spark, source), con, sql)
