@@ -17,7 +17,7 @@ from filing_triage.functions import classify as C
 from filing_triage.functions import dates as D
 from filing_triage.functions import text
 from filing_triage.operators import clean, extract, history, ranking, replies, requests, summaries
-from filing_triage.plans import ingest, report
+from filing_triage.plans import ingest, report, runs, upsert
 from filing_triage.rules import DEFAULT_RULES, Rules
 from filing_triage.session import run_folder
 from filing_triage.sources import sinks, tables
@@ -650,3 +650,61 @@ def ingest_model_replies(spark: SparkSession, source_dir: str, out_dir: str | No
     """Model replies checked for unknown templates and missing content, retries linked."""
     return ingest.ingest_model_replies(
         spark, source_dir, out_dir or run_folder(spark, "ingest_model_replies"))
+
+
+# --- runs -------------------------------------------------------------------------
+
+def priority_report_backfill(spark: SparkSession, source_dir: str, from_day: dt.date | None = None,
+                             to_day: dt.date | None = None, out_dir: str | None = None,
+                             days_per_batch: int = 7) -> DataFrame:
+    """The priority report of every snapshot day in a range, resumable after a stop."""
+    out_dir = out_dir or run_folder(spark, "priority_report_backfill")
+    return runs.backfill(tables.snapshots(spark, source_dir), tables.subscriptions(spark, source_dir),
+                         out_dir, DEFAULT_RULES, from_day, to_day, days_per_batch)
+
+
+def priority_rank_changes(spark: SparkSession, source_dir: str, before: dt.date | None = None,
+                          after: dt.date | None = None) -> DataFrame:
+    """How each team's top ten moved between two as-of dates."""
+    after = after or AS_OF
+    before = before or after - dt.timedelta(days=1)
+    return runs.rank_changes(tables.snapshots(spark, source_dir),
+                             tables.subscriptions(spark, source_dir), before, after)
+
+
+def worklist_daily_diff(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Companies that entered or left each team's worklist since the previous day."""
+    return runs.worklist_diff(tables.snapshots(spark, source_dir),
+                              tables.subscriptions(spark, source_dir), as_of or AS_OF)
+
+
+def daily_run(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+              out_dir: str | None = None, complete: requests.Complete | None = None,
+              template_id: str = "v1") -> DataFrame:
+    """Every output of one as-of date in one run; a rerun of the date replaces them."""
+    rules = _rules(None, as_of=as_of)
+    snaps = tables.snapshots(spark, source_dir)
+    subs = tables.subscriptions(spark, source_dir)
+    tmpl = tables.templates(spark, source_dir) if complete is not None else None
+    out_dir = out_dir or run_folder(spark, "daily_run")
+    return runs.daily_run(snaps, subs, out_dir, rules.as_of, rules, complete, tmpl, template_id)
+
+
+def company_profile_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current profile table, one row per company, after merging every snapshot row.
+
+    The rows are merged in two batches by load time, the second applied
+    twice, which leaves the same table as one merge of all rows.
+    """
+    snaps = tables.snapshots(spark, source_dir)
+    table = f"{out_dir or run_folder(spark, 'company_profile_upsert')}/profiles"
+    cut = snaps.agg(F.percentile_approx(F.unix_micros(F.col("loaded_at").cast("timestamp")), 0.5)).first()[0]
+    early = snaps.where(F.unix_micros(F.col("loaded_at").cast("timestamp")) <= F.lit(cut))
+    late = snaps.where(F.unix_micros(F.col("loaded_at").cast("timestamp")) > F.lit(cut))
+    upsert.upsert(late, table)
+    upsert.upsert(early, table)
+    stored = upsert.upsert(early, table)
+    return stored.select("companyid", "day", "loaded_at", "first_seen_day", "companyname", "uen",
+                         "entity_code", "staff_grouping", "companystatus", "tier",
+                         "accounting_software", "next_fye_to_file", "sb_stock_l_3mos",
+                         "sb_stock_m_3mos", "xero_stock_l_3mos", "xero_stock_m_3mos")

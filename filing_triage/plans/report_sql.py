@@ -178,3 +178,73 @@ SELECT subscription_id, company,
        WHEN company NOT IN (SELECT companyid FROM portfolio_snapshots) THEN 'unknown_company'
        ELSE 'ok' END AS check_result
 FROM subscriptions"""
+
+
+def _current_by_day(day_filter: str) -> str:
+    from filing_triage.functions.classify_sql import _lits
+    return f"""current_rows AS (
+  SELECT *, day AS as_of FROM portfolio_snapshots
+  WHERE ({day_filter}) AND entity_code = '{R.entity}' AND staff_grouping IN ({_lits(R.groups)}))"""
+
+
+def report_by_day_sql(day_filter: str = "true") -> str:
+    """The report of every day passing ``day_filter``, keyed by ``as_of``."""
+    from filing_triage.operators.extract_sql import ELIGIBLE, worklist_cte
+    return f"""
+WITH {_current_by_day(day_filter)},
+{ELIGIBLE},
+{worklist_cte(keys='c.as_of, ')},
+{prepared_ctes(keys='as_of, ')},
+{ranked_ctes('as_of', keys='as_of, ')}
+SELECT as_of, staff_grouping, priority, company_id, company_name, plan, filing_deadline, backlog,
+  {reason('as_of')} AS priority_reason
+FROM ranked WHERE priority <= {R.k}"""
+
+
+PRIORITY_REPORT_BACKFILL_SQL = report_by_day_sql()
+
+PRIORITY_RANK_CHANGES_SQL = f"""
+WITH r AS ({report_by_day_sql("day IN (DATE '2026-04-29', DATE '2026-04-30')")}),
+p AS (
+  SELECT staff_grouping, company_id,
+    min(CASE WHEN as_of = DATE '2026-04-29' THEN priority END) AS prev_priority,
+    min(CASE WHEN as_of = DATE '2026-04-30' THEN priority END) AS curr_priority
+  FROM r GROUP BY ALL)
+SELECT *, CASE WHEN prev_priority IS NULL THEN 'new' WHEN curr_priority IS NULL THEN 'dropped'
+  WHEN curr_priority < prev_priority THEN 'up' WHEN curr_priority > prev_priority THEN 'down'
+  ELSE 'same' END AS change_kind
+FROM p"""
+
+
+def _worklist_pairs(day: str) -> str:
+    from filing_triage.functions.classify_sql import _lits
+    return f"""(SELECT DISTINCT c.staff_grouping, c.companyid AS company_id
+   FROM portfolio_snapshots c
+   WHERE c.day = {day} AND c.entity_code = '{R.entity}' AND c.staff_grouping IN ({_lits(R.groups)}))"""
+
+
+WORKLIST_DAILY_DIFF_SQL = f"""
+WITH now AS {_worklist_pairs("DATE '2026-04-30'")},
+prev AS {_worklist_pairs("DATE '2026-04-29'")}
+SELECT staff_grouping, company_id, 'added' AS change_kind FROM (SELECT * FROM now EXCEPT SELECT * FROM prev)
+UNION ALL
+SELECT staff_grouping, company_id, 'removed' FROM (SELECT * FROM prev EXCEPT SELECT * FROM now)"""
+
+DAILY_RUN_SQL = f"""
+WITH prepared_rows AS ({PREPARED_WORKLIST_SQL}),
+report AS ({PRIORITY_REPORT_SQL}),
+teams AS (SELECT unnest([{", ".join("'" + g + "'" for g in R.groups)}]) AS staff_grouping)
+SELECT {AS_OF} AS as_of, t.staff_grouping,
+  (SELECT count(*) FROM prepared_rows p WHERE p.staff_grouping = t.staff_grouping) AS worklist_rows,
+  (SELECT count(*) FROM report r WHERE r.staff_grouping = t.staff_grouping) AS ranked_rows
+FROM teams t"""
+
+COMPANY_PROFILE_UPSERT_SQL = """
+WITH ranked AS (
+  SELECT *, min(day) OVER (PARTITION BY companyid) AS first_seen_day,
+    row_number() OVER (PARTITION BY companyid ORDER BY day DESC, loaded_at DESC) AS rn
+  FROM portfolio_snapshots)
+SELECT companyid, day, loaded_at, first_seen_day, companyname, uen, entity_code, staff_grouping,
+  companystatus, tier, accounting_software, next_fye_to_file, sb_stock_l_3mos, sb_stock_m_3mos,
+  xero_stock_l_3mos, xero_stock_m_3mos
+FROM ranked WHERE rn = 1"""

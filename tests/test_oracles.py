@@ -112,3 +112,17 @@ def test_ingest_sql(spark):
         (jobs.ingest_subscriptions, RS.INGEST_SUBSCRIPTIONS_SQL),
     ]:
         assert_same(job(spark, source), con, sql)
+
+
+def test_run_sql(spark):
+    import os
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    con = duck(source)
+    for job, sql in [
+        (jobs.priority_rank_changes, RS.PRIORITY_RANK_CHANGES_SQL),
+        (jobs.worklist_daily_diff, RS.WORKLIST_DAILY_DIFF_SQL),
+        (jobs.daily_run, RS.DAILY_RUN_SQL),
+        (jobs.company_profile_upsert, RS.COMPANY_PROFILE_UPSERT_SQL),
+        (jobs.priority_report_backfill, RS.PRIORITY_REPORT_BACKFILL_SQL),
+    ]:
+        assert_same(job(spark, source), con, sql)
