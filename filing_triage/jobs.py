@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 from filing_triage.functions import classify as C
 from filing_triage.functions import dates as D
 from filing_triage.functions import text
-from filing_triage.operators import clean, extract, history, ranking, replies, requests, summaries
+from filing_triage.operators import (
+    clean,
+    extract,
+    history,
+    identity,
+    ranking,
+    replies,
+    requests,
+    sampling,
+    summaries,
+)
 from filing_triage.plans import ingest, report, runs, upsert
 from filing_triage.rules import DEFAULT_RULES, Rules
 from filing_triage.session import run_folder
@@ -708,3 +718,29 @@ def company_profile_upsert(spark: SparkSession, source_dir: str, out_dir: str |
                          "entity_code", "staff_grouping", "companystatus", "tier",
                          "accounting_software", "next_fye_to_file", "sb_stock_l_3mos",
                          "sb_stock_m_3mos", "xero_stock_l_3mos", "xero_stock_m_3mos")
+
+
+# --- sketches, samples and identity ------------------------------------------------
+
+def approx_distinct_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct companies per snapshot day and team."""
+    return sampling.approx_distinct_companies(tables.snapshots(spark, source_dir))
+
+
+def approx_backlog_quantiles(spark: SparkSession, source_dir: str,
+                             as_of: dt.date | None = None) -> DataFrame:
+    """Approximate median, 90th and 99th percentile backlog per team."""
+    rules = _rules(None, as_of=as_of)
+    return sampling.approx_backlog_quantiles(_latest_current(spark, source_dir, rules))
+
+
+def audit_sample_per_group(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                           size: int = 25, seed: int = 7) -> DataFrame:
+    """A seeded uniform sample of companies from each team for a manual audit."""
+    rules = _rules(None, as_of=as_of)
+    return sampling.audit_sample(_current(spark, source_dir, rules), size, seed)
+
+
+def company_identity_clusters(spark: SparkSession, source_dir: str, max_holders: int = 20) -> DataFrame:
+    """Company records grouped by shared registration number or normalised name."""
+    return identity.identity_clusters(tables.snapshots(spark, source_dir), max_holders)
