@@ -666,7 +666,7 @@ def ingest_model_replies(spark: SparkSession, source_dir: str, out_dir: str | No
 
 def priority_report_backfill(spark: SparkSession, source_dir: str, from_day: dt.date | None = None,
                              to_day: dt.date | None = None, out_dir: str | None = None,
-                             days_per_batch: int = 7) -> DataFrame:
+                             days_per_batch: int = 31) -> DataFrame:
     """The priority report of every snapshot day in a range, resumable after a stop."""
     out_dir = out_dir or run_folder(spark, "priority_report_backfill")
     return runs.backfill(tables.snapshots(spark, source_dir), tables.subscriptions(spark, source_dir),

@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from filing_triage.operators import extract, ranking, replies, requests
 from filing_triage.plans import report
 from filing_triage.rules import DEFAULT_RULES, Rules
+from filing_triage.session import path_exists
 from filing_triage.sources import sinks
 
 _DAYS = StructType([StructField("day", DateType())])
@@ -28,13 +29,6 @@ def _days(spark: SparkSession, days) -> DataFrame:
     return spark.createDataFrame([(d,) for d in days], _DAYS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def snapshot_days(snapshots: DataFrame, first: dt.date | None, last: dt.date | None) -> list[dt.date]:
     """The days in the range that have snapshot rows (a calendar-bounded list)."""
     rows = snapshots.select("day")
@@ -47,7 +41,7 @@ def snapshot_days(snapshots: DataFrame, first: dt.date | None, last: dt.date | N
 
 def backfill(snapshots: DataFrame, subscriptions: DataFrame, out_dir: str,
              rules: Rules = DEFAULT_RULES, first: dt.date | None = None,
-             last: dt.date | None = None, days_per_batch: int = 7) -> DataFrame:
+             last: dt.date | None = None, days_per_batch: int = 31) -> DataFrame:
     """The priority report of every snapshot day in the range, written per day.
 
     Days already recorded as complete are skipped; the others are
@@ -57,7 +51,7 @@ def backfill(snapshots: DataFrame, subscriptions: DataFrame, out_dir: str,
     spark = snapshots.sparkSession
     report_dir, marks_dir = f"{out_dir}/report", f"{out_dir}/complete_days"
     done = set()
-    if _exists(spark, marks_dir):
+    if path_exists(spark, marks_dir):
         done = {r["day"] for r in spark.read.parquet(marks_dir).collect()}
     todo = [d for d in snapshot_days(snapshots, first, last) if d not in done]
     for start in range(0, len(todo), days_per_batch):
@@ -67,7 +61,7 @@ def backfill(snapshots: DataFrame, subscriptions: DataFrame, out_dir: str,
          .partitionBy("as_of").parquet(report_dir))
         _days(spark, batch).write.mode("append").parquet(marks_dir)
     columns = ["as_of", *report.REPORT_COLUMNS]
-    if not _exists(spark, report_dir):
+    if not path_exists(spark, report_dir):
         empty = report.priority_report_by_day(snapshots, subscriptions, rules, days=_days(spark, []))
         return empty.select(*columns)
     stored = spark.read.parquet(report_dir)

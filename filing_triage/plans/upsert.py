@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filing_triage.plans.runs import _exists
+from filing_triage.session import path_exists
 
 
 def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
     """The newest version number and its rows, or (0, None) for a new table."""
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return 0, None
     stored = spark.read.parquet(table)
     newest = stored.agg(F.max("version")).first()[0]

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from filing_triage.session import path_exists
 from filing_triage.sources import schemas
 
 
@@ -54,9 +55,18 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
                required: Iterable[str] | None = None) -> DataFrame:
-    """Read one input table with its declared schema checked."""
+    """Read one input table with its declared schema checked.
+
+    The table is ``<name>.parquet`` (a file or folder) under
+    ``source_dir``, or else a folder ``<name>`` such as the day-partitioned
+    snapshot store the ingest job writes; there, a filter on ``day``
+    prunes whole partitions.
+    """
     declared = schemas.TABLES[name]
-    df = spark.read.parquet(table_path(source_dir, name))
+    path = table_path(source_dir, name)
+    if not path_exists(spark, path) and path_exists(spark, f"{source_dir.rstrip('/')}/{name}"):
+        path = f"{source_dir.rstrip('/')}/{name}"
+    df = spark.read.parquet(path)
     return check_schema(df, declared, name, required)
 
 
