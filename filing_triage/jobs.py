@@ -29,7 +29,7 @@ from filing_triage.operators import (
 )
 from filing_triage.plans import ingest, report, runs, upsert
 from filing_triage.rules import DEFAULT_RULES, Rules
-from filing_triage.session import run_folder
+from filing_triage.session import run_folder, shared_folder
 from filing_triage.sources import sinks, tables
 
 AS_OF = DEFAULT_RULES.as_of
@@ -546,7 +546,9 @@ def reply_company_match(spark: SparkSession, source_dir: str) -> DataFrame:
 def reply_rank_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each parsed model list compared with the deterministic top k of its day and team."""
     snaps = tables.snapshots(spark, source_dir)
-    parsed = replies.parse_model_replies(tables.replies(spark, source_dir))
+    shared_folder(spark)
+    # The parse feeds three branches; checkpointing it once keeps them consistent and cheap.
+    parsed = replies.parse_model_replies(tables.replies(spark, source_dir)).checkpoint()
     matched = replies.reply_company_match(parsed, snaps)
     days = parsed.where(F.col("status") == "ok").select(F.col("run_date").alias("day"))
     top = report.priority_report_by_day(snaps, tables.subscriptions(spark, source_dir),
@@ -576,12 +578,9 @@ def batch_inference(spark: SparkSession, source_dir: str, complete: requests.Com
     The model's options (name and temperature) come from the template.
     """
     rules = _rules(None, as_of=as_of)
-    tmpl = tables.templates(spark, source_dir)
+    tmpl = requests.template_row(tables.templates(spark, source_dir), template_id)
     reqs = render_model_requests(spark, source_dir, rules.as_of, template_id, candidates)
-    options = {}
-    for row in tmpl.where(F.col("template_id") == template_id).select(
-            "model_name", "temperature").limit(1).collect():
-        options = {"model": row["model_name"], "temperature": row["temperature"]}
+    options = {"model": tmpl["model_name"], "temperature": tmpl["temperature"]}
     out_dir = out_dir or run_folder(spark, "batch_inference")
     calls = requests.batch_inference(reqs, complete, options).select(
         F.lit(rules.as_of).alias("run_date"), "staff_grouping", F.lit(template_id).alias("template_id"),

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filing_triage.functions import text
-from filing_triage.session import shared_folder
+from filing_triage.session import ship_package, shared_folder
 
 
 def identity_keys(snapshots: DataFrame, max_holders: int = 20) -> DataFrame:
     """(key, companyid) links of keys held by at most ``max_holders`` companies."""
+    ship_package(snapshots.sparkSession)
     by_uen = (snapshots.where(F.col("uen").isNotNull())
               .select(F.concat(F.lit("uen:"), F.col("uen")).alias("key"), "companyid"))
     names = (snapshots.where(F.col("companyname").isNotNull())
@@ -54,8 +55,12 @@ def connected_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 100)
 
 def identity_clusters(snapshots: DataFrame, max_holders: int = 20) -> DataFrame:
     """One row per company: its cluster's smallest company id and the cluster's size."""
+    shared_folder(snapshots.sparkSession)
     nodes = snapshots.select("companyid").distinct()
-    labels = connected_labels(nodes, identity_keys(snapshots, max_holders))
+    # Every round reads the links; storing them once keeps the scan and the
+    # name normaliser out of the loop.
+    links = identity_keys(snapshots, max_holders).checkpoint()
+    labels = connected_labels(nodes, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "companyid", F.col("label").alias("cluster_id"), "cluster_size")

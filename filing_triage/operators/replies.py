@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from filing_triage.functions import text
 from filing_triage.operators import extract
 from filing_triage.rules import DEFAULT_RULES, Rules
+from filing_triage.session import ship_package
 
 ITEM_FIELDS = ["company_name", "priority", "priority_reason"]
 PARSED_COLUMNS = ["reply_id", "staff_grouping", "run_date", "status", "item_no",
@@ -100,6 +101,7 @@ def reply_company_match(parsed: DataFrame, snapshots: DataFrame,
     compared by their normalised key, so invented names match nothing and
     shared names match several companies.
     """
+    ship_package(parsed.sparkSession)
     items = parsed.where((F.col("status") == "ok") & F.col("company_name").isNotNull())
     days = items.select(F.col("run_date").alias("day")).distinct()
     cands = (snapshots.join(days, "day", "left_semi").where(extract.team_and_entity(rules))

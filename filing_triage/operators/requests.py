@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from filing_triage.functions import classify as C
 from filing_triage.operators import ranking
 from filing_triage.rules import DEFAULT_RULES, Rules
+from filing_triage.session import ship_package
 from filing_triage.sources import sinks
 
 LINES_PER_BLOCK = 10_000
@@ -64,25 +65,38 @@ def group_csv_text(prepared: DataFrame, as_of, rules: Rules = DEFAULT_RULES,
         F.col("row_count").cast("bigint").alias("row_count"))
 
 
+class UnknownTemplate(LookupError):
+    """No stored prompt template has the requested id."""
+
+
+def template_row(templates: DataFrame, template_id: str):
+    """The stored template with ``template_id``; the table is small and fixed."""
+    rows = (templates.where(F.col("template_id") == template_id)
+            .select("template_id", "system_message", "user_template", "json_format",
+                    "model_name", "temperature").limit(2).collect())
+    if len(rows) != 1:
+        raise UnknownTemplate(f"{len(rows)} prompt templates with id {template_id!r}")
+    return rows[0]
+
+
 def render_requests(csv: DataFrame, templates: DataFrame, as_of, template_id: str = "v1",
                     keys: Sequence[str] = ()) -> DataFrame:
     """One chat request per team: the system message and the filled user template.
 
     ``{today_date}``, ``{json_format}`` and ``{csv_data}`` are replaced; other
-    braces stay as written. The template table is small and fixed, so it
-    is broadcast.
+    braces stay as written. The template is one row of a small fixed table,
+    so its texts enter the plan as literals and no join is needed.
     """
-    tmpl = F.broadcast(templates.where(F.col("template_id") == template_id)
-                       .select("template_id", "system_message", "user_template", "json_format"))
-    rows = csv.withColumn("template_id", F.lit(template_id)).join(tmpl, "template_id")
+    tmpl = template_row(templates, template_id)
     today = F.date_format(C.as_date(as_of), "yyyy-MM-dd")
-    user = F.replace(F.col("user_template"), F.lit("{today_date}"), today)
-    user = F.replace(user, F.lit("{json_format}"), F.col("json_format"))
+    user = F.replace(F.lit(tmpl["user_template"]), F.lit("{today_date}"), today)
+    user = F.replace(user, F.lit("{json_format}"), F.lit(tmpl["json_format"]))
     user = F.replace(user, F.lit("{csv_data}"), F.col("csv_text"))
     messages = F.array(
-        F.struct(F.lit("system").alias("role"), F.col("system_message").alias("content")),
+        F.struct(F.lit("system").alias("role"), F.lit(tmpl["system_message"]).alias("content")),
         F.struct(F.lit("user").alias("role"), user.alias("content")))
-    return rows.select(*keys, "staff_grouping", "template_id", messages.alias("messages"))
+    return csv.select(*keys, "staff_grouping", F.lit(tmpl["template_id"]).alias("template_id"),
+                      messages.alias("messages"))
 
 
 Complete = Callable[..., str]
@@ -96,6 +110,7 @@ def batch_inference(requests: DataFrame, complete: Complete, options: dict | Non
     dicts. Requests are spread over ``partitions`` tasks so calls run in
     parallel.
     """
+    ship_package(requests.sparkSession)
     options = dict(options or {})
     parts = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = requests.select(*keys, F.to_json("messages").alias("_messages")).repartition(parts, *keys)
