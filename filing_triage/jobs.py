@@ -364,13 +364,13 @@ def nest_priority_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every change of a company's status between consecutive present days."""
-    latest = history.latest_loads(tables.snapshots(spark, source_dir))
+    latest = history.latest_loads(tables.snapshots(spark, source_dir), ["companystatus"])
     return history.changes(latest, "companystatus", "from_status", "to_status")
 
 
 def team_reassignments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every move of a company between teams over the snapshot history."""
-    latest = history.latest_loads(tables.snapshots(spark, source_dir))
+    latest = history.latest_loads(tables.snapshots(spark, source_dir), ["staff_grouping"])
     return history.changes(latest, "staff_grouping", "from_group", "to_group")
 
 
@@ -411,54 +411,59 @@ def shared_registration_numbers(spark: SparkSession, source_dir: str) -> DataFra
 
 # --- team summaries on the as-of date -----------------------------------------------
 
-def _latest_current(spark: SparkSession, source_dir: str, rules: Rules) -> DataFrame:
-    return summaries.latest_current(tables.snapshots(spark, source_dir), rules.as_of, rules)
+def _latest_current(spark: SparkSession, source_dir: str, rules: Rules,
+                    columns: list[str]) -> DataFrame:
+    return summaries.latest_current(tables.snapshots(spark, source_dir), rules.as_of, rules, columns)
 
 
 def team_scope_summary(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Each team's companies by lifecycle scope class."""
     rules = _rules(None, as_of=as_of)
-    return summaries.team_scope(_latest_current(spark, source_dir, rules), rules)
+    return summaries.team_scope(_latest_current(spark, source_dir, rules, history.CLASS_COLUMNS[:4]),
+                                rules)
 
 
 def activity_breakdown_summary(spark: SparkSession, source_dir: str,
                                as_of: dt.date | None = None) -> DataFrame:
     """Each team's companies by activity and breakdown label."""
     rules = _rules(None, as_of=as_of)
-    return summaries.activity_breakdown(_latest_current(spark, source_dir, rules), rules.as_of, rules)
+    return summaries.activity_breakdown(
+        _latest_current(spark, source_dir, rules, history.CLASS_COLUMNS), rules.as_of, rules)
 
 
 def plan_mix_by_group(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Each team's companies by billing plan."""
     rules = _rules(None, as_of=as_of)
-    return summaries.plan_mix(_latest_current(spark, source_dir, rules), rules)
+    return summaries.plan_mix(_latest_current(spark, source_dir, rules, ["tier"]), rules)
 
 
 def extension_coverage(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Per team, companies holding one or several eligible filing extensions."""
     rules = _rules(None, as_of=as_of)
-    return summaries.extension_coverage(_latest_current(spark, source_dir, rules),
+    return summaries.extension_coverage(_latest_current(spark, source_dir, rules, []),
                                         tables.subscriptions(spark, source_dir), rules)
 
 
 def accountant_backlog(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Total and worst unreconciled backlog per accountant."""
     rules = _rules(None, as_of=as_of)
-    return summaries.accountant_backlog(_latest_current(spark, source_dir, rules))
+    return summaries.accountant_backlog(
+        _latest_current(spark, source_dir, rules, ["a_tl_name", *history.STOCK_COLUMNS]))
 
 
 def invoice_totals_by_group(spark: SparkSession, source_dir: str,
                             as_of: dt.date | None = None) -> DataFrame:
     """The as-of day's invoice amounts summed per team."""
     rules = _rules(None, as_of=as_of)
-    return summaries.invoice_totals(_latest_current(spark, source_dir, rules))
+    return summaries.invoice_totals(_latest_current(spark, source_dir, rules, summaries.INVOICES))
 
 
 def document_age_summary(spark: SparkSession, source_dir: str,
                          as_of: dt.date | None = None) -> DataFrame:
     """Per team, receipts waiting in each inbox and documents per age bucket."""
     rules = _rules(None, as_of=as_of)
-    return summaries.document_ages(_latest_current(spark, source_dir, rules))
+    return summaries.document_ages(
+        _latest_current(spark, source_dir, rules, summaries.DOCUMENT_COUNTS))
 
 
 def reconciliation_staleness(spark: SparkSession, source_dir: str,
@@ -466,7 +471,7 @@ def reconciliation_staleness(spark: SparkSession, source_dir: str,
     """Days since each current company's registration number was last reconciled."""
     rules = _rules(None, as_of=as_of)
     snaps = tables.snapshots(spark, source_dir)
-    latest = summaries.latest_current(snaps, rules.as_of, rules)
+    latest = summaries.latest_current(snaps, rules.as_of, rules, ["uen"])
     return summaries.reconciliation_staleness(latest, snaps, rules.as_of)
 
 
@@ -482,7 +487,7 @@ def top_backlog_companies(spark: SparkSession, source_dir: str, as_of: dt.date |
                           k: int = 20) -> DataFrame:
     """The companies per team with the largest combined unreconciled backlog."""
     rules = _rules(None, as_of=as_of)
-    return summaries.top_backlog(_latest_current(spark, source_dir, rules), k)
+    return summaries.top_backlog(_latest_current(spark, source_dir, rules, history.STOCK_COLUMNS), k)
 
 
 def overdue_filings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -730,7 +735,8 @@ def approx_backlog_quantiles(spark: SparkSession, source_dir: str,
                              as_of: dt.date | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile backlog per team."""
     rules = _rules(None, as_of=as_of)
-    return sampling.approx_backlog_quantiles(_latest_current(spark, source_dir, rules))
+    return sampling.approx_backlog_quantiles(
+        _latest_current(spark, source_dir, rules, history.STOCK_COLUMNS))
 
 
 def audit_sample_per_group(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,

@@ -10,6 +10,8 @@ of days, never by a team or a placeholder value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,23 @@ from filing_triage.rules import DEFAULT_RULES, Rules
 DAY_KEY = ["companyid", "day"]
 
 
-def latest_loads(snapshots: DataFrame) -> DataFrame:
-    """One row per (companyid, day): the one with the latest ``loaded_at``."""
+# Inputs of the scope, activity and breakdown rules.
+CLASS_COLUMNS = ["companystatus", "incorp_l_6mos", "dormant", "adhoc", "accounting_software",
+                 "sb_max_trans_dt", "r_max_createdat", "bsm_createdat", "transactiondate",
+                 "max_statement", "sb_stock_m_3mos", "xero_stock_m_3mos"]
+STOCK_COLUMNS = ["sb_stock_l_3mos", "sb_stock_m_3mos", "xero_stock_l_3mos", "xero_stock_m_3mos"]
+
+
+def latest_loads(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (companyid, day): the one with the latest ``loaded_at``.
+
+    With ``columns`` only those are kept (besides the key and
+    ``loaded_at``); the projection comes before the aggregation, so the
+    scan reads nothing else.
+    """
+    if columns is not None:
+        keep = [*DAY_KEY, "loaded_at", *[c for c in columns if c not in (*DAY_KEY, "loaded_at")]]
+        snapshots = snapshots.select(*keep)
     others = [c for c in snapshots.columns if c not in DAY_KEY]
     latest = snapshots.groupBy(*DAY_KEY).agg(
         F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row"))
@@ -79,7 +96,8 @@ def late_rows(snapshots: DataFrame, late_after_days: int = 2) -> DataFrame:
 
 def daily_active(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per day and team: companies and how many the activity rule marks active that day."""
-    rows = latest_loads(extract.current_rows_by_day(snapshots, rules))
+    rows = latest_loads(extract.current_rows_by_day(snapshots, rules),
+                        ["staff_grouping", *CLASS_COLUMNS])
     rows = C.with_classes(rows, F.col("day"), rules)
     return rows.groupBy("day", "staff_grouping").agg(
         F.countDistinct("companyid").alias("companies"),
@@ -89,7 +107,7 @@ def daily_active(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def backlog_trend(snapshots: DataFrame, days: int = 7) -> DataFrame:
     """Trailing average of each company's combined backlog over ``days`` calendar days."""
-    rows = latest_loads(snapshots).select(
+    rows = latest_loads(snapshots, STOCK_COLUMNS).select(
         "companyid", "day", C.four_stock_backlog().alias("backlog"))
     w = (Window.partitionBy("companyid").orderBy(F.unix_date(F.col("day")))
          .rangeBetween(-(days - 1), 0))
@@ -100,7 +118,7 @@ def backlog_trend(snapshots: DataFrame, days: int = 7) -> DataFrame:
 
 def software_mix(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily count of companies by accounting software label, whole portfolio."""
-    rows = latest_loads(snapshots.select("companyid", "day", "loaded_at", "accounting_software"))
+    rows = latest_loads(snapshots, ["accounting_software"])
     return (rows.select("day", "companyid",
                         C.software_label(F.col("accounting_software"), rules).alias("label"))
             .groupBy("day", "label").agg(F.countDistinct("companyid").alias("companies")))

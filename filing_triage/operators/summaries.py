@@ -8,6 +8,7 @@ team or accountant, so its output is bounded by the number of teams.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,11 @@ INVOICES = ["invoice_amount_re", "invoice_amount_re_acc", "invoice_amount_ot",
             "invoice_amount_ot_disc"]
 
 
-def latest_current(snapshots: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Today's current rows, latest load per company-day."""
-    return latest_loads(extract.current_rows(snapshots, as_of, rules))
+def latest_current(snapshots: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES,
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """Today's current rows, latest load per company-day, with ``columns`` (default all)."""
+    cols = None if columns is None else ["staff_grouping", *columns]
+    return latest_loads(extract.current_rows(snapshots, as_of, rules), cols)
 
 
 def _companies() -> F.Column:

@@ -89,7 +89,8 @@ def test_approximations_within_bounds(spark):
     import math
     from filing_triage.operators.summaries import latest_current
     from filing_triage.functions.classify import four_stock_backlog
-    latest = latest_current(snaps, DEFAULT_RULES.as_of).withColumn("b", four_stock_backlog())
+    from filing_triage.operators.history import STOCK_COLUMNS as STOCKS
+    latest = latest_current(snaps, DEFAULT_RULES.as_of, columns=STOCKS).withColumn("b", four_stock_backlog())
     values = {}
     for r in latest.collect():
         values.setdefault(r.staff_grouping, []).append(r.b)
