@@ -271,11 +271,6 @@ def drop_if_present(spark: SparkSession, source_dir: str, as_of: dt.date | None
 
 # --- cleaning, dates and ranking ---------------------------------------------
 
-def _worklist(spark: SparkSession, source_dir: str, rules: Rules) -> DataFrame:
-    return extract.worklist(tables.snapshots(spark, source_dir),
-                            tables.subscriptions(spark, source_dir), rules.as_of, rules)
-
-
 def _prepared(spark: SparkSession, source_dir: str, rules: Rules,
               with_extended: bool = False) -> DataFrame:
     return report.prepared_worklist(tables.snapshots(spark, source_dir),
@@ -283,15 +278,19 @@ def _prepared(spark: SparkSession, source_dir: str, rules: Rules,
                                     with_extended=with_extended)
 
 
+def _distinct_worklist(spark: SparkSession, source_dir: str, rules: Rules) -> DataFrame:
+    return extract.distinct_worklist(_current(spark, source_dir, rules),
+                                     tables.subscriptions(spark, source_dir), rules)
+
+
 def distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The worklist without exact duplicates within each team."""
-    return clean.distinct_rows(_worklist(spark, source_dir, DEFAULT_RULES))
+    return _distinct_worklist(spark, source_dir, DEFAULT_RULES)
 
 
 def fill_by_type(spark: SparkSession, source_dir: str, string_fill: str = "") -> DataFrame:
     """The deduplicated worklist with NULL counts 0 and NULL text ``string_fill``."""
-    rows = clean.distinct_rows(_worklist(spark, source_dir, DEFAULT_RULES))
-    return clean.fill_by_type(rows, string_fill)
+    return clean.fill_by_type(_distinct_worklist(spark, source_dir, DEFAULT_RULES), string_fill)
 
 
 def lenient_date(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -158,6 +158,26 @@ def worklist_projection(rows: DataFrame, rules: Rules = DEFAULT_RULES,
     )
 
 
+def distinct_worklist(current: DataFrame, subscriptions: DataFrame, rules: Rules = DEFAULT_RULES,
+                      keys: tuple[str, ...] = ()) -> DataFrame:
+    """The worklist's distinct rows per team, without joining every subscription.
+
+    Every eligible extension carries the same product name, so after
+    deduplication a row only needs to know whether its company holds one.
+    Rows are deduplicated first (map-side, so copies collapse before the
+    shuffle) and joined one-to-one to the distinct extension holders:
+    the same rows as deduplicating the full join, without its fan-out.
+    """
+    rows = worklist_projection(current.withColumn("eot_extension", F.lit(None).cast("string")),
+                               rules, keys).drop("eot_extension").dropDuplicates()
+    holders = (eligible_extensions(subscriptions, rules)
+               .select(F.col("company").alias("_ext_company")).distinct())
+    joined = rows.join(holders, rows["company_id"] == holders["_ext_company"], "left")
+    eot = F.when(F.col("_ext_company").isNotNull(), F.lit(rules.extension_product))
+    return joined.select(*keys, *[eot.alias(c) if c == "eot_extension" else F.col(c)
+                                  for c in WORKLIST_COLUMNS])
+
+
 def worklist(snapshots: DataFrame, subscriptions: DataFrame, as_of: dt.date,
              rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The twelve-column worklist per team for ``as_of``, extensions attached.

@@ -37,12 +37,11 @@ def _extended(rules: Rules):
 
 
 def dated_worklist(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Deduplicate, decide the extension, fill and date worklist rows.
+    """Decide the extension, fill and date distinct worklist rows.
 
     Keeps the ``extended`` flag. The extension is decided before filling,
     so a filled '0' or '' never looks like an extension.
     """
-    rows = clean.distinct_rows(rows)
     rows = rows.withColumn("extended", _extended(rules))
     rows = clean.fill_by_type(rows, rules.string_fill, skip=("extended",))
     year_end = D.lenient_date(F.col("next_fye_to_file"))
@@ -52,7 +51,8 @@ def dated_worklist(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def prepared_worklist(snapshots: DataFrame, subscriptions: DataFrame, as_of: dt.date,
                       rules: Rules = DEFAULT_RULES, with_extended: bool = False) -> DataFrame:
     """Each team's deduplicated, filled and dated worklist for ``as_of``."""
-    rows = dated_worklist(extract.worklist(snapshots, subscriptions, as_of, rules), rules)
+    current = extract.current_rows(snapshots, as_of, rules)
+    rows = dated_worklist(extract.distinct_worklist(current, subscriptions, rules), rules)
     return rows if with_extended else rows.select(*PREPARED_COLUMNS)
 
 
@@ -61,7 +61,8 @@ def prepared_worklist_by_day(snapshots: DataFrame, subscriptions: DataFrame,
                              last: dt.date | None = None,
                              days: DataFrame | None = None) -> DataFrame:
     """The prepared worklist of every day in a range, keyed by ``as_of``."""
-    rows = extract.worklist_by_day(snapshots, subscriptions, rules, first, last, days)
+    current = extract.current_rows_by_day(snapshots, rules, first, last, days)
+    rows = extract.distinct_worklist(current, subscriptions, rules, ("as_of",))
     return dated_worklist(rows, rules).select("as_of", *PREPARED_COLUMNS)
 
 

@@ -92,7 +92,9 @@ def worklist_diff(snapshots: DataFrame, subscriptions: DataFrame, as_of: dt.date
     """Team-company pairs that entered or left the worklist since the day before."""
     spark = snapshots.sparkSession
     before = as_of - dt.timedelta(days=1)
-    rows = extract.worklist_by_day(snapshots, subscriptions, rules, days=_days(spark, [before, as_of]))
+    # Team-company pairs do not depend on extensions, so no subscription is joined.
+    rows = (extract.current_rows_by_day(snapshots, rules, days=_days(spark, [before, as_of]))
+            .select("as_of", "staff_grouping", F.col("companyid").alias("company_id")))
     per = rows.groupBy("staff_grouping", "company_id").agg(
         F.max(F.col("as_of") == F.lit(as_of)).alias("_now"),
         F.max(F.col("as_of") == F.lit(before)).alias("_then"))
