@@ -76,9 +76,10 @@ def positions(df: DataFrame, order: Sequence[Column], by: Sequence[str],
     """
     spark: SparkSession = df.sparkSession
     shared_folder(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     full = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    ranged = df.repartitionByRange(parts, *full).sortWithinPartitions(*full)
+    # No explicit range count: adaptive execution may merge neighbouring
+    # ranges, which keeps them contiguous and in order.
+    ranged = df.repartitionByRange(*full).sortWithinPartitions(*full)
     mono = F.monotonically_increasing_id()
     indexed = (ranged.withColumn("_mono", mono)
                .withColumn("_range", F.shiftright(F.col("_mono"), 33))
