@@ -748,3 +748,24 @@ def audit_sample_per_group(spark: SparkSession, source_dir: str, as_of: dt.date
 def company_identity_clusters(spark: SparkSession, source_dir: str, max_holders: int = 20) -> DataFrame:
     """Company records grouped by shared registration number or normalised name."""
     return identity.identity_clusters(tables.snapshots(spark, source_dir), max_holders)
+
+
+# --- further reports ---------------------------------------------------------------
+
+def deadline_alerts_by_accountant(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                                  horizon_days: int = 30) -> DataFrame:
+    """Per accountant, companies whose filing deadline falls within the next 30 days."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.deadline_alerts(_prepared(spark, source_dir, rules), rules.as_of, horizon_days)
+
+
+def backlog_movers(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per team, the companies whose combined backlog grew most over the last seven days."""
+    rules = _rules(None, as_of=as_of)
+    return history.backlog_movers(tables.snapshots(spark, source_dir), rules.as_of, rules)
+
+
+def report_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and team, how much of the top ten carries over from the day before."""
+    return runs.report_stability(tables.snapshots(spark, source_dir),
+                                 tables.subscriptions(spark, source_dir))

@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filing_triage.functions import classify as C
 from filing_triage.operators import extract
+from filing_triage.operators.ranking import top_k
 from filing_triage.rules import DEFAULT_RULES, Rules
 
 DAY_KEY = ["companyid", "day"]
@@ -122,3 +125,25 @@ def software_mix(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return (rows.select("day", "companyid",
                         C.software_label(F.col("accounting_software"), rules).alias("label"))
             .groupBy("day", "label").agg(F.countDistinct("companyid").alias("companies")))
+
+
+def backlog_movers(snapshots: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES,
+                   days_back: int = 7, k: int = 10) -> DataFrame:
+    """Per team, the ``k`` companies whose combined backlog grew most over ``days_back`` days.
+
+    Compares each current company's latest load on ``as_of`` with its latest
+    load ``days_back`` days earlier (any team); companies missing on either
+    day, or whose backlog did not grow, are left out.
+    """
+    then_day = as_of - dt.timedelta(days=days_back)
+    now = (latest_loads(extract.current_rows(snapshots, as_of, rules), ["staff_grouping", *STOCK_COLUMNS])
+           .select("staff_grouping", "companyid", C.four_stock_backlog().alias("backlog_now")))
+    then = (latest_loads(snapshots.where(F.col("day") == F.lit(then_day)), STOCK_COLUMNS)
+            .select("companyid", C.four_stock_backlog().alias("backlog_then")))
+    grown = (now.join(then, "companyid")
+             .withColumn("growth", F.col("backlog_now") - F.col("backlog_then"))
+             .where(F.col("growth") > 0))
+    ranked = top_k(grown, [F.col("growth").desc(), F.col("companyid").asc()], k, ["staff_grouping"],
+                   name="mover_rank")
+    return ranked.select("staff_grouping", "mover_rank", "companyid", "backlog_then", "backlog_now",
+                         "growth")

@@ -72,3 +72,26 @@ SHARED_REGISTRATION_NUMBERS_SQL = """
 SELECT uen, count(DISTINCT companyid) AS companies, count(*) AS row_count
 FROM portfolio_snapshots WHERE uen IS NOT NULL GROUP BY uen
 HAVING count(DISTINCT companyid) >= 2"""
+
+BACKLOG_MOVERS_SQL = f"""
+WITH now AS (
+  SELECT DISTINCT * FROM portfolio_snapshots
+  WHERE day = DATE '2026-04-30' AND entity_code = '{R.entity}' AND staff_grouping IN ({_lits(R.groups)})
+  QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY companyid, day)),
+earlier AS (
+  SELECT DISTINCT * FROM portfolio_snapshots WHERE day = DATE '2026-04-23'
+  QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY companyid, day)),
+g AS (
+  SELECT n.staff_grouping, n.companyid,
+    coalesce(t.sb_stock_l_3mos, 0) + coalesce(t.sb_stock_m_3mos, 0) + coalesce(t.xero_stock_l_3mos, 0)
+      + coalesce(t.xero_stock_m_3mos, 0) AS backlog_then,
+    coalesce(n.sb_stock_l_3mos, 0) + coalesce(n.sb_stock_m_3mos, 0) + coalesce(n.xero_stock_l_3mos, 0)
+      + coalesce(n.xero_stock_m_3mos, 0) AS backlog_now
+  FROM now n JOIN earlier t ON n.companyid = t.companyid),
+r AS (
+  SELECT *, backlog_now - backlog_then AS growth,
+    row_number() OVER (PARTITION BY staff_grouping ORDER BY backlog_now - backlog_then DESC, companyid)
+      AS mover_rank
+  FROM g WHERE backlog_now - backlog_then > 0)
+SELECT staff_grouping, mover_rank, companyid, backlog_then, backlog_now, growth FROM r
+WHERE mover_rank <= 10"""

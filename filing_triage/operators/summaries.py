@@ -121,3 +121,15 @@ def top_backlog(latest: DataFrame, k: int = 20) -> DataFrame:
     ranked = top_k(rows, [F.col("backlog").desc(), F.col("companyid").asc()], k,
                    ["staff_grouping"], name="backlog_rank")
     return ranked.select("staff_grouping", "backlog_rank", "companyid", "backlog")
+
+
+def deadline_alerts(prepared: DataFrame, as_of, horizon_days: int = 30) -> DataFrame:
+    """Per accountant: companies due within ``horizon_days`` of ``as_of``, extended ones, next due day."""
+    start = C.as_date(as_of)
+    due = prepared.where((F.col("filing_deadline") >= start)
+                         & (F.col("filing_deadline") <= F.date_add(start, horizon_days)))
+    ext = F.col("eot_extension")
+    return due.groupBy("accountant").agg(
+        F.countDistinct("company_id").alias("due_companies"),
+        F.countDistinct(F.when(ext.isNotNull() & (ext != ""), F.col("company_id"))).alias("with_extension"),
+        F.min("filing_deadline").alias("next_deadline"))

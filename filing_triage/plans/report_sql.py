@@ -248,3 +248,26 @@ SELECT companyid, day, loaded_at, first_seen_day, companyname, uen, entity_code,
   companystatus, tier, accounting_software, next_fye_to_file, sb_stock_l_3mos, sb_stock_m_3mos,
   xero_stock_l_3mos, xero_stock_m_3mos
 FROM ranked WHERE rn = 1"""
+
+DEADLINE_ALERTS_BY_ACCOUNTANT_SQL = f"""
+{PREPARED_WITH}
+SELECT accountant, count(DISTINCT company_id) AS due_companies,
+  count(DISTINCT CASE WHEN eot_extension IS NOT NULL AND eot_extension <> '' THEN company_id END)
+    AS with_extension,
+  min(filing_deadline) AS next_deadline
+FROM prepared
+WHERE filing_deadline >= {AS_OF} AND filing_deadline <= CAST({AS_OF} + INTERVAL 30 DAY AS DATE)
+GROUP BY accountant"""
+
+REPORT_STABILITY_SQL = f"""
+WITH r AS ({report_by_day_sql()}),
+top AS (SELECT DISTINCT as_of, staff_grouping, company_id FROM r),
+prev AS (SELECT CAST(as_of + INTERVAL 1 DAY AS DATE) AS as_of, staff_grouping, company_id FROM top),
+had AS (SELECT DISTINCT as_of, staff_grouping FROM prev)
+SELECT t.as_of, t.staff_grouping, count(*) AS top_size,
+  CASE WHEN max(h.as_of) IS NOT NULL THEN count(p.company_id) END AS kept
+FROM top t
+LEFT JOIN prev p ON t.as_of = p.as_of AND t.staff_grouping = p.staff_grouping
+  AND t.company_id = p.company_id
+LEFT JOIN had h ON t.as_of = h.as_of AND t.staff_grouping = h.staff_grouping
+GROUP BY t.as_of, t.staff_grouping"""

@@ -134,3 +134,28 @@ def daily_run(snapshots: DataFrame, subscriptions: DataFrame, out_dir: str, as_o
     return counts.select(F.lit(as_of).alias("as_of"), "staff_grouping",
                          F.coalesce("worklist_rows", F.lit(0)).cast("bigint").alias("worklist_rows"),
                          F.coalesce("ranked_rows", F.lit(0)).cast("bigint").alias("ranked_rows"))
+
+
+def report_stability(snapshots: DataFrame, subscriptions: DataFrame, rules: Rules = DEFAULT_RULES,
+                     first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Per day and team: the top-k size and how many of its companies were in the previous day's.
+
+    All days are ranked in one plan; the previous day's list is the same
+    rows shifted by one day, so the comparison is one join on (day, team,
+    company). ``kept`` is NULL when the team had no list the day before.
+    """
+    top = (report.priority_report_by_day(snapshots, subscriptions, rules, first, last)
+           .select("as_of", "staff_grouping", "company_id").distinct())
+    before = top.select(F.date_add("as_of", 1).alias("_next_day"),
+                        F.col("staff_grouping").alias("_prev_team"),
+                        F.col("company_id").alias("_prev_company"))
+    had_list = (before.select(F.col("_next_day").alias("as_of"), F.col("_prev_team").alias("staff_grouping"))
+                .distinct().withColumn("_had", F.lit(True)))
+    kept = top.join(before, (F.col("as_of") == F.col("_next_day"))
+                    & (F.col("staff_grouping") == F.col("_prev_team"))
+                    & (F.col("company_id") == F.col("_prev_company")), "left")
+    sizes = kept.groupBy("as_of", "staff_grouping").agg(
+        F.count(F.lit(1)).alias("top_size"), F.count("_prev_company").alias("_kept"))
+    out = sizes.join(had_list, ["as_of", "staff_grouping"], "left")
+    return out.select("as_of", "staff_grouping", "top_size",
+                      F.when(F.col("_had"), F.col("_kept")).alias("kept"))

@@ -68,6 +68,10 @@ CASES = {
     "top_backlog_companies": (jobs.top_backlog_companies, SS.TOP_BACKLOG_COMPANIES_SQL),
     "overdue_filings": (jobs.overdue_filings, RS.OVERDUE_FILINGS_SQL),
     "deadline_calendar": (jobs.deadline_calendar, RS.DEADLINE_CALENDAR_SQL),
+    "deadline_alerts_by_accountant": (jobs.deadline_alerts_by_accountant,
+                                      RS.DEADLINE_ALERTS_BY_ACCOUNTANT_SQL),
+    "backlog_movers": (jobs.backlog_movers, HS.BACKLOG_MOVERS_SQL),
+    "report_stability": (jobs.report_stability, RS.REPORT_STABILITY_SQL),
 }
 
 
