@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filing_triage.functions import classify as C
 from filing_triage.functions import dates as D
 from filing_triage.operators import clean, extract, ranking
 from filing_triage.rules import DEFAULT_RULES, Rules

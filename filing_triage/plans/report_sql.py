@@ -271,3 +271,15 @@ LEFT JOIN prev p ON t.as_of = p.as_of AND t.staff_grouping = p.staff_grouping
   AND t.company_id = p.company_id
 LEFT JOIN had h ON t.as_of = h.as_of AND t.staff_grouping = h.staff_grouping
 GROUP BY t.as_of, t.staff_grouping"""
+
+NEST_PRIORITY_LIST_SQL = f"""
+WITH report AS ({PRIORITY_REPORT_SQL}),
+teams AS (SELECT unnest([{", ".join("'" + g + "'" for g in R.groups)}]) AS staff_grouping)
+SELECT t.staff_grouping,
+  coalesce(list(r.company_id ORDER BY r.priority) FILTER (WHERE r.priority IS NOT NULL), [])
+    AS company_ids,
+  coalesce(list({{'company_name': r.company_name, 'priority': CAST(r.priority AS VARCHAR),
+                  'priority_reason': r.priority_reason}} ORDER BY r.priority)
+           FILTER (WHERE r.priority IS NOT NULL), []) AS priority_list
+FROM teams t LEFT JOIN report r ON t.staff_grouping = r.staff_grouping
+GROUP BY t.staff_grouping"""

@@ -7,7 +7,7 @@ typos included; they are compared exactly unless a rule says otherwise.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)

@@ -72,6 +72,7 @@ CASES = {
                                       RS.DEADLINE_ALERTS_BY_ACCOUNTANT_SQL),
     "backlog_movers": (jobs.backlog_movers, HS.BACKLOG_MOVERS_SQL),
     "report_stability": (jobs.report_stability, RS.REPORT_STABILITY_SQL),
+    "nest_priority_list": (jobs.nest_priority_list, RS.NEST_PRIORITY_LIST_SQL),
 }
 
 

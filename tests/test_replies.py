@@ -60,3 +60,46 @@ def test_fence_keeps_inner_text(spark):
     df = spark.createDataFrame([("　```json\n{\"a\": \" x \"}\n``` ",)], "content string")
     from filing_triage.functions.text import strip_code_fence
     assert df.select(strip_code_fence(df.content)).first()[0] == '{"a": " x "}'
+
+
+def test_name_matching_and_agreement_against_python(spark):
+    """Reply names matched by a plain-Python normaliser; overlap with the report's SQL."""
+    import os
+
+    from filing_triage import jobs
+    from filing_triage.functions.text import normalise_name
+    from filing_triage.plans import report_sql
+    from tests.conftest import duck
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    con = duck(source)
+    parsed = [r for r in replies.parse_model_replies(
+        frame(spark, [r.asDict() for r in spark.read.parquet(f"{source}/model_replies.parquet").collect()],
+              schemas.REPLIES)).collect() if r.status == "ok" and r.company_name is not None]
+    snaps = con.execute("""SELECT day, staff_grouping, companyid, companyname FROM portfolio_snapshots
+                           WHERE entity_code = 'HOUSE_SG' AND staff_grouping IN
+                           ('ampoc 1','ampoc 2','ampoc 3','ampoc 4','ampoc 5')""").fetchall()
+    by_key = {}
+    for day, team, cid, name in snaps:
+        if name is not None:
+            by_key.setdefault((day, team, normalise_name(name)), set()).add(cid)
+    want = {}
+    for r in parsed:
+        ids = by_key.get((r.run_date, r.staff_grouping, normalise_name(r.company_name)), set())
+        want[(r.reply_id, r.item_no)] = (len(ids), next(iter(ids)) if len(ids) == 1 else None)
+    got = {(r.reply_id, r.item_no): (r.matches, r.company_id)
+           for r in jobs.reply_company_match(spark, source).collect()}
+    assert got == want
+    days = sorted({r.run_date for r in parsed})
+    day_list = ", ".join(f"DATE '{d}'" for d in days)
+    top = {}
+    for as_of, team, cid in con.execute(
+            f"SELECT as_of, staff_grouping, company_id FROM ({report_sql.report_by_day_sql(f'day IN ({day_list})')})"
+    ).fetchall():
+        top.setdefault((as_of, team), set()).add(cid)
+    meta = {r.reply_id: (r.run_date, r.staff_grouping) for r in parsed}
+    for r in jobs.reply_rank_agreement(spark, source).collect():
+        if r.reply_id not in meta:
+            continue
+        ids = {v[1] for k, v in want.items() if k[0] == r.reply_id and v[1] is not None}
+        report_ids = top.get(meta[r.reply_id], set())
+        assert (r.matched, r.overlap, r.report_size) == (len(ids), len(ids & report_ids), len(report_ids))

@@ -49,3 +49,17 @@ def test_missing_or_mistyped_column_fails_first(spark, tmp_path):
         str(worse / "portfolio_snapshots.parquet"))
     with pytest.raises(SchemaError, match="recon_24h is string"):
         tables.snapshots(spark, str(worse))
+
+
+def test_daily_run_fails_before_writing_when_a_column_is_missing(spark, tmp_path):
+    from filing_triage import jobs
+    good = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    bad = tmp_path / "inputs"
+    spark.read.parquet(tables.table_path(good, "portfolio_snapshots")).write.parquet(
+        str(bad / "portfolio_snapshots.parquet"))
+    spark.read.parquet(tables.table_path(good, "subscriptions")).drop("internalname").write.parquet(
+        str(bad / "subscriptions.parquet"))
+    out = tmp_path / "out"
+    with pytest.raises(SchemaError, match="subscriptions: missing column internalname"):
+        jobs.daily_run(spark, str(bad), out_dir=str(out))
+    assert not out.exists()
