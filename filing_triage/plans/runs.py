@@ -57,8 +57,8 @@ def backfill(snapshots: DataFrame, subscriptions: DataFrame, out_dir: str,
     for start in range(0, len(todo), days_per_batch):
         batch = todo[start:start + days_per_batch]
         rows = report.priority_report_by_day(snapshots, subscriptions, rules, days=_days(spark, batch))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of").parquet(report_dir))
+        (sinks.rebalanced(rows, ["as_of"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(report_dir))
         _days(spark, batch).write.mode("append").parquet(marks_dir)
     columns = ["as_of", *report.REPORT_COLUMNS]
     if not path_exists(spark, report_dir):

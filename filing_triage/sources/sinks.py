@@ -30,10 +30,21 @@ PRIORITY_ITEM = StructType([
 DOCUMENT = MapType(StringType(), ArrayType(PRIORITY_ITEM))
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by the partition columns for writing, split into advisory-sized tasks.
+
+    The rebalance hint lets adaptive execution split a large partition value
+    (a busy day or team) over several tasks and merge small ones, so each
+    partition folder gets a few files of sensible size, never one task per
+    value.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet (optionally partitioned) and read it back."""
-    writer = df.write.mode(mode)
+    writer = rebalanced(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
