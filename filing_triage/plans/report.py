@@ -102,5 +102,5 @@ def priority_report_by_day(snapshots: DataFrame, subscriptions: DataFrame,
 
 
 def as_written(rules: Rules = DEFAULT_RULES) -> Rules:
-    """The settings that reproduce the original scripts' behaviour."""
+    """The as-written settings: every dated row extended, missing text filled with '0'."""
     return rules.with_(extension="all", string_fill="0")

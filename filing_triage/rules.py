@@ -24,9 +24,9 @@ class Rules:
     # Activity window: months before as_of.
     recent_months: int = 2
     # 'matched': only rows holding an eligible extension take it.
-    # 'all': every dated row takes it, as the original scripts did.
+    # 'all': every dated row with a readable year end takes it.
     extension: str = "matched"
-    # Fill value for missing text; '0' reproduces the original CSV text.
+    # Fill value for missing text ('0' in the as-written settings).
     string_fill: str = ""
 
     # Subscription tier -> billing plan.
