@@ -85,13 +85,14 @@ def test_matches_reference_sql(spark, name, scale):
     assert_same(job(spark, source), duck(source), sql)
 
 
-def test_reply_and_request_sql(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reply_and_request_sql(spark, scale):
     """Reply parsing, template checks, CSV text and exports against their SQL."""
     import os
 
     from filing_triage.operators import replies_sql as QS
     from filing_triage.operators import requests_sql as RQ
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     con = duck(source)
     for job, sql in [
         (jobs.strip_code_fence, QS.STRIP_CODE_FENCE_SQL),
@@ -119,9 +120,10 @@ def test_ingest_sql(spark):
         assert_same(job(spark, source), con, sql)
 
 
-def test_run_sql(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_run_sql(spark, scale):
     import os
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     con = duck(source)
     for job, sql in [
         (jobs.priority_rank_changes, RS.PRIORITY_RANK_CHANGES_SQL),
