@@ -769,3 +769,20 @@ def report_stability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and team, how much of the top ten carries over from the day before."""
     return runs.report_stability(tables.snapshots(spark, source_dir),
                                  tables.subscriptions(spark, source_dir))
+
+
+# --- scans -------------------------------------------------------------------------
+
+def scan_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily snapshot table with its declared schema checked."""
+    return tables.snapshots(spark, source_dir)
+
+
+def scan_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The client attribute view with its declared schema checked."""
+    return tables.clients(spark, source_dir)
+
+
+def scan_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The subscription table with its declared schema checked."""
+    return tables.subscriptions(spark, source_dir)

@@ -108,3 +108,7 @@ FROM joined"""
 DROP_IF_PRESENT_SQL = f"""
 WITH {CURRENT_ROWS}
 SELECT day, loaded_at, uen, staff_grouping, companyname FROM current_rows"""
+
+SCAN_SNAPSHOTS_SQL = "SELECT * FROM portfolio_snapshots"
+SCAN_CLIENTS_SQL = "SELECT * FROM client_attributes"
+SCAN_SUBSCRIPTIONS_SQL = "SELECT * FROM subscriptions"
