@@ -72,3 +72,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.join("filing_triage", os.path.relpath(path, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]

@@ -1,11 +1,13 @@
 """Latest reconciliation day per registration number, kept current from the snapshot stream.
 
 A streaming aggregation keeps one ``max`` per ``uen`` in the state store;
-in update mode each micro-batch emits only the numbers it changed, and
-the batch writes them into the stored table under its batch id. The
-current value of a number is its newest (largest) stored value, so a
-late row for an old day still counts and a replayed batch overwrites
-itself.
+in update mode each micro-batch emits only the numbers it changed. The
+stored table holds one row per ``uen`` in numbered versions: batch ``n``
+reads the newest version not after ``n``, replaces the changed numbers and
+writes version ``n + 1``. A replayed batch rebuilds the same version from
+the same base, so restarts neither lose nor double count, and readers
+always see a complete table (the newest version). A late row for an old
+day still counts, since the state is a maximum over all days.
 """
 
 from __future__ import annotations
@@ -13,10 +15,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filing_triage.session import list_folders
 from filing_triage.sources import schemas
 from filing_triage.streaming import drain, read_exports
 
 
+def _version(spark: SparkSession, table: str, at_most: int | None = None) -> int | None:
+    """The newest version number (not after ``at_most``), from the folder names."""
+    versions = [int(name.split("=", 1)[1]) for name in list_folders(spark, table)
+                if name.startswith("version=")]
+    versions = [v for v in versions if at_most is None or v <= at_most]
+    return max(versions) if versions else None
+
+
+def _rows(spark: SparkSession, table: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{table}/version={version}")
+
+
 def start(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1,
           available_now: bool = True):
     stream = read_exports(spark, source, schemas.SNAPSHOTS, files_per_batch)
@@ -24,7 +39,16 @@ def start(spark: SparkSession, source: str, table: str, checkpoint: str, files_p
         F.max(F.when(F.col("recon_24h") > 0, F.col("day"))).alias("recon_xero"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        base_version = _version(batch.sparkSession, table, at_most=batch_id)
+        changed = batch.select("uen", "recon_xero")
+        if base_version is None:
+            merged = changed
+        else:
+            base = _rows(batch.sparkSession, table, base_version)
+            kept = base.join(changed.select(F.col("uen").alias("_changed")),
+                             base["uen"].eqNullSafe(F.col("_changed")), "left_anti")
+            merged = kept.unionByName(changed)
+        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id + 1}")
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(store)
               .option("checkpointLocation", checkpoint))
@@ -33,8 +57,11 @@ def start(spark: SparkSession, source: str, table: str, checkpoint: str, files_p
 
 
 def current(spark: SparkSession, table: str) -> DataFrame:
-    """The stored table's current rows: one per ``uen``, NULL included."""
-    return spark.read.parquet(table).groupBy("uen").agg(F.max("recon_xero").alias("recon_xero"))
+    """The stored table's newest version: one row per ``uen``, NULL included."""
+    version = _version(spark, table)
+    if version is None:
+        return spark.createDataFrame([], "uen string, recon_xero date")
+    return _rows(spark, table, version).select("uen", "recon_xero")
 
 
 def run(spark: SparkSession, source: str, table: str, checkpoint: str,
