@@ -526,7 +526,7 @@ def parse_model_replies(spark: SparkSession, source_dir: str, out_dir: str | Non
     """
     rep = tables.replies(spark, source_dir)
     out_dir = out_dir or run_folder(spark, "parse_model_replies")
-    replies.rejected_replies(rep).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    replies.rejected_replies(rep).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     return sinks.write_table(replies.parse_model_replies(rep), f"{out_dir}/items").select(
         *replies.PARSED_COLUMNS)
 

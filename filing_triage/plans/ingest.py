@@ -33,7 +33,7 @@ def ingest_snapshots(spark: SparkSession, source_dir: str, out_dir: str) -> Data
               .when(F.col("companyid").isNull(), "missing companyid"))
     flagged = snaps.withColumn("_reason", reason)
     (flagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
     distinct = with_copies(flagged.where(F.col("_reason").isNull()).drop("_reason"))
     stored = sinks.write_table(distinct, f"{out_dir}/portfolio_snapshots", partition_by=("day",))
     versions = Window.partitionBy("companyid", "day")
@@ -67,8 +67,8 @@ def ingest_subscriptions(spark: SparkSession, source_dir: str, out_dir: str) ->
              .when(F.col("_known").isNull(), "unknown_company").otherwise("ok"))
     labelled = rows.select(*subs.columns, check.alias("check_result"))
     stored = sinks.write_table(labelled, f"{out_dir}/checked")
-    stored.where(F.col("check_result") != "ok").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    stored.where(F.col("check_result") == "ok").drop("check_result").write.mode("overwrite").parquet(
+    stored.where(F.col("check_result") != "ok").write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    stored.where(F.col("check_result") == "ok").drop("check_result").write.mode("errorifexists").parquet(
         f"{out_dir}/subscriptions")
     return stored.select("subscription_id", "company", "check_result")
 
@@ -77,6 +77,6 @@ def ingest_model_replies(spark: SparkSession, source_dir: str, out_dir: str) ->
     """Model replies checked against the known templates, with retries linked."""
     checked = R.check_replies(tables.replies(spark, source_dir), tables.templates(spark, source_dir))
     stored = sinks.write_table(checked, f"{out_dir}/checked")
-    stored.where(F.col("check_result") != "ok").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    stored.where(F.col("check_result") == "ok").write.mode("overwrite").parquet(f"{out_dir}/model_replies")
+    stored.where(F.col("check_result") != "ok").write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    stored.where(F.col("check_result") == "ok").write.mode("errorifexists").parquet(f"{out_dir}/model_replies")
     return stored.select("reply_id", "check_result", "retry_of")

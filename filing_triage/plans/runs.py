@@ -10,6 +10,7 @@ written one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,32 +45,40 @@ def backfill(snapshots: DataFrame, subscriptions: DataFrame, out_dir: str,
              last: dt.date | None = None, days_per_batch: int = 31) -> DataFrame:
     """The priority report of every snapshot day in the range, written per day.
 
-    Days already recorded as complete are skipped; the others are
-    computed in batches, written partitioned by ``as_of`` (replacing any
-    partial output of those days) and then recorded.
+    Each batch of days is written, partitioned by ``as_of``, into a new
+    batch folder; only then are its days recorded in the table of complete
+    days, which names the batch. A restart skips recorded days and computes
+    the rest again into a new batch, so rows come only from recorded
+    batches: a day a stopped run wrote partly is replaced, and nothing is
+    deleted.
     """
     spark = snapshots.sparkSession
     report_dir, marks_dir = f"{out_dir}/report", f"{out_dir}/complete_days"
     done = set()
     if path_exists(spark, marks_dir):
-        done = {r["day"] for r in spark.read.parquet(marks_dir).collect()}
+        done = {r["day"] for r in spark.read.parquet(marks_dir).select("day").collect()}
     todo = [d for d in snapshot_days(snapshots, first, last) if d not in done]
     for start in range(0, len(todo), days_per_batch):
         batch = todo[start:start + days_per_batch]
+        batch_id = "b" + uuid.uuid4().hex
         rows = report.priority_report_by_day(snapshots, subscriptions, rules, days=_days(spark, batch))
-        (sinks.rebalanced(rows, ["as_of"]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(report_dir))
-        _days(spark, batch).write.mode("append").parquet(marks_dir)
+        (sinks.rebalanced(rows, ["as_of"]).write.mode("errorifexists")
+         .partitionBy("as_of").parquet(f"{report_dir}/batch={batch_id}"))
+        (_days(spark, batch).withColumn("batch", F.lit(batch_id))
+         .write.mode("append").parquet(marks_dir))
     columns = ["as_of", *report.REPORT_COLUMNS]
-    if not path_exists(spark, report_dir):
+    if not path_exists(spark, marks_dir) or not path_exists(spark, report_dir):
         empty = report.priority_report_by_day(snapshots, subscriptions, rules, days=_days(spark, []))
         return empty.select(*columns)
-    stored = spark.read.parquet(report_dir)
+    committed = (spark.read.parquet(marks_dir)
+                 .groupBy(F.col("day").alias("as_of")).agg(F.max("batch").alias("batch")))
     if first is not None:
-        stored = stored.where(F.col("as_of") >= F.lit(first))
+        committed = committed.where(F.col("as_of") >= F.lit(first))
     if last is not None:
-        stored = stored.where(F.col("as_of") <= F.lit(last))
-    return stored.select(*columns)
+        committed = committed.where(F.col("as_of") <= F.lit(last))
+    stored = spark.read.parquet(report_dir)
+    # The table of complete days has one row per day, a calendar-bounded size.
+    return stored.join(F.broadcast(committed), ["as_of", "batch"], "left_semi").select(*columns)
 
 
 def rank_changes(snapshots: DataFrame, subscriptions: DataFrame, before: dt.date, after: dt.date,
@@ -103,37 +112,64 @@ def worklist_diff(snapshots: DataFrame, subscriptions: DataFrame, as_of: dt.date
             .select("staff_grouping", "company_id", "change_kind"))
 
 
+def _commits(day_dir: str) -> str:
+    return f"{day_dir}/_runs"
+
+
+def current_run_dir(spark: SparkSession, out_dir: str, as_of: dt.date) -> str | None:
+    """The folder of the latest committed daily run of ``as_of``, if any."""
+    day_dir = f"{out_dir}/as_of={as_of.isoformat()}"
+    if not path_exists(spark, _commits(day_dir)):
+        return None
+    latest = (spark.read.parquet(_commits(day_dir)).orderBy(F.col("committed_at").desc(), "run")
+              .select("run").first())
+    return None if latest is None else f"{day_dir}/run={latest['run']}"
+
+
 def daily_run(snapshots: DataFrame, subscriptions: DataFrame, out_dir: str, as_of: dt.date,
               rules: Rules = DEFAULT_RULES, complete: Callable[..., str] | None = None,
               templates: DataFrame | None = None, template_id: str = "v1") -> DataFrame:
-    """Every output of one as-of date, written under its date; reruns replace them.
+    """Every output of one as-of date, written under its date; a rerun replaces them.
 
     Writes the prepared worklist (one partition per team), the report,
     the per-team CSV and the JSON document; with a model, also its
     replies and parsed lists. The prepared rows are stored first and
     every later output reads them back, so they are computed once.
+
+    Each run writes into a new run folder and, once everything is
+    written, appends a commit row for the date; the date's outputs are
+    those of its latest committed run (``current_run_dir``). A rerun thus
+    replaces the outputs without deleting anything, and a run that stops
+    half-way is never seen.
     """
     spark = snapshots.sparkSession
     day_dir = f"{out_dir}/as_of={as_of.isoformat()}"
+    run_dir = f"{day_dir}/run=r{uuid.uuid4().hex}"
     prepared = sinks.write_table(report.prepared_worklist(snapshots, subscriptions, as_of, rules),
-                                 f"{day_dir}/prepared_worklist", partition_by=("staff_grouping",))
+                                 f"{run_dir}/prepared_worklist", partition_by=("staff_grouping",))
     prepared = prepared.select(*report.PREPARED_COLUMNS)
-    ranked = sinks.write_table(report.report_rows(prepared, as_of, rules), f"{day_dir}/priority_report")
-    sinks.export_group_csv(prepared, f"{day_dir}/csv")
-    sinks.export_result_json(ranking.nest_priority_list(ranked, rules), f"{day_dir}/document")
+    ranked = sinks.write_table(report.report_rows(prepared, as_of, rules), f"{run_dir}/priority_report")
+    sinks.export_group_csv(prepared, f"{run_dir}/csv")
+    sinks.export_result_json(ranking.nest_priority_list(ranked, rules), f"{run_dir}/document")
     if complete is not None and templates is not None:
         csv = requests.group_csv_text(prepared, as_of, rules)
         reqs = requests.render_requests(csv, templates, as_of, template_id)
-        calls = sinks.write_table(requests.batch_inference(reqs, complete), f"{day_dir}/model_replies")
-        sinks.write_table(replies.with_status(calls).drop("_items"), f"{day_dir}/model_status")
+        calls = sinks.write_table(requests.batch_inference(reqs, complete), f"{run_dir}/model_replies")
+        sinks.write_table(replies.with_status(calls).drop("_items"), f"{run_dir}/model_status")
     counts = (ranking.group_list(spark, rules)
               .join(prepared.groupBy("staff_grouping").agg(F.count(F.lit(1)).alias("worklist_rows")),
                     "staff_grouping", "left")
               .join(ranked.groupBy("staff_grouping").agg(F.count(F.lit(1)).alias("ranked_rows")),
                     "staff_grouping", "left"))
-    return counts.select(F.lit(as_of).alias("as_of"), "staff_grouping",
-                         F.coalesce("worklist_rows", F.lit(0)).cast("bigint").alias("worklist_rows"),
-                         F.coalesce("ranked_rows", F.lit(0)).cast("bigint").alias("ranked_rows"))
+    out = sinks.write_table(counts.select(
+        F.lit(as_of).alias("as_of"), "staff_grouping",
+        F.coalesce("worklist_rows", F.lit(0)).cast("bigint").alias("worklist_rows"),
+        F.coalesce("ranked_rows", F.lit(0)).cast("bigint").alias("ranked_rows"), "position"),
+        f"{run_dir}/summary")
+    (spark.createDataFrame([(run_dir.rsplit("=", 1)[1],)], "run string")
+     .withColumn("committed_at", F.current_timestamp())
+     .write.mode("append").parquet(_commits(day_dir)))
+    return out.orderBy("position").drop("position")
 
 
 def report_stability(snapshots: DataFrame, subscriptions: DataFrame, rules: Rules = DEFAULT_RULES,

@@ -42,8 +42,12 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet (optionally partitioned) and read it back."""
+                mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet (optionally partitioned) and read it back.
+
+    By default the target must not exist yet: jobs write into folders of
+    their own run and never delete what is already there.
+    """
     writer = rebalanced(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -92,7 +96,7 @@ def export_group_csv(df: DataFrame, path: str, group: str = "staff_grouping",
              .agg(F.concat_ws("\n", F.lit(header), F.array_join(F.collect_list("_line"), "\n"))
                   .alias("value")))
     (files.select(group, "value")
-     .write.mode("overwrite").partitionBy(group).option("maxRecordsPerFile", 1)
+     .write.mode("errorifexists").partitionBy(group).option("maxRecordsPerFile", 1)
      .text(path))
 
 
@@ -125,7 +129,7 @@ def export_result_json(nested: DataFrame, path: str, group: str = "staff_groupin
     """
     doc = nested.agg(F.to_json(F.map_from_entries(F.collect_list(
         F.struct(F.col(group), F.col("priority_list"))))).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc.coalesce(1).write.mode("errorifexists").text(path)
 
 
 def read_result_json(spark: SparkSession, path: str, group: str = "staff_grouping") -> DataFrame:

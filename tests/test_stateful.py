@@ -81,10 +81,11 @@ def test_backfill_resumes_and_replaces_partial_days(spark):
     first, last = dt.date(2026, 4, 20), dt.date(2026, 4, 30)
     full = _sorted(jobs.priority_report_backfill(spark, src, first, last, out_dir=_fresh(spark, "b")))
     jobs.priority_report_backfill(spark, src, first, dt.date(2026, 4, 24), out_dir=out, days_per_batch=2)
-    # A stopped run left rows of an unfinished day behind.
-    partial = spark.read.parquet(f"{out}/report").where(F.col("as_of") == F.lit(dt.date(2026, 4, 24)))
-    (partial.withColumn("as_of", F.lit(dt.date(2026, 4, 27))).write.mode("append")
-     .partitionBy("as_of").parquet(f"{out}/report"))
+    # A stopped run left rows of an unfinished day behind, in a batch it never recorded.
+    partial = (spark.read.parquet(f"{out}/report").where(F.col("as_of") == F.lit(dt.date(2026, 4, 24)))
+               .drop("batch"))
+    (partial.withColumn("as_of", F.lit(dt.date(2026, 4, 27)))
+     .write.partitionBy("as_of").parquet(f"{out}/report/batch=bstopped"))
     resumed = _sorted(jobs.priority_report_backfill(spark, src, first, last, out_dir=out, days_per_batch=2))
     assert resumed == full
     marks = [r.day for r in spark.read.parquet(f"{out}/complete_days").collect()]
@@ -109,12 +110,19 @@ def test_upsert_keeps_newest_day_and_is_idempotent(spark):
 
 
 def test_daily_run_twice_leaves_the_same_outputs(spark):
+    from filing_triage.plans.runs import current_run_dir
     out = _fresh(spark, "daily")
+    day = dt.date(2026, 4, 30)
     first = _sorted(jobs.daily_run(spark, _source(), out_dir=out))
+    first_dir = current_run_dir(spark, out, day)
+    first_report = _sorted(spark.read.parquet(f"{first_dir}/priority_report"))
     second = _sorted(jobs.daily_run(spark, _source(), out_dir=out))
-    assert first == second
-    report = spark.read.parquet(f"{out}/as_of=2026-04-30/priority_report")
-    assert report.count() == sum(r.ranked_rows for r in first)
+    second_dir = current_run_dir(spark, out, day)
+    assert first == second and first_dir != second_dir
+    assert _sorted(spark.read.parquet(f"{second_dir}/priority_report")) == first_report
+    assert len(first_report) == sum(r.ranked_rows for r in first)
+    doc = spark.read.text(f"{second_dir}/document").collect()
+    assert len(doc) == 1
 
 
 def test_identity_clusters_match_union_find(spark):
