@@ -102,10 +102,10 @@ def daily_active(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     rows = latest_loads(extract.current_rows_by_day(snapshots, rules),
                         ["staff_grouping", *CLASS_COLUMNS])
     rows = C.with_classes(rows, F.col("day"), rules)
+    # One latest row per company-day, so counts are distinct companies.
     return rows.groupBy("day", "staff_grouping").agg(
-        F.countDistinct("companyid").alias("companies"),
-        F.countDistinct(F.when(F.col("active_or_not") == "Active", F.col("companyid")))
-        .alias("active"))
+        F.count(F.lit(1)).alias("companies"),
+        F.count(F.when(F.col("active_or_not") == "Active", True)).alias("active"))
 
 
 def backlog_trend(snapshots: DataFrame, days: int = 7) -> DataFrame:
@@ -124,7 +124,7 @@ def software_mix(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     rows = latest_loads(snapshots, ["accounting_software"])
     return (rows.select("day", "companyid",
                         C.software_label(F.col("accounting_software"), rules).alias("label"))
-            .groupBy("day", "label").agg(F.countDistinct("companyid").alias("companies")))
+            .groupBy("day", "label").agg(F.count(F.lit(1)).alias("companies")))
 
 
 def backlog_movers(snapshots: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES,

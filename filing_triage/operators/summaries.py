@@ -35,7 +35,11 @@ def latest_current(snapshots: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_
 
 
 def _companies() -> F.Column:
-    return F.countDistinct("companyid").alias("companies")
+    """Distinct companies of latest-load rows, which hold one row per company for the day.
+
+    A plain count is exact there and needs no second aggregation level.
+    """
+    return F.count(F.lit(1)).alias("companies")
 
 
 def team_scope(latest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -66,8 +70,8 @@ def extension_coverage(latest: DataFrame, subscriptions: DataFrame,
     rows = latest.join(held, latest["companyid"] == held["_company"], "left")
     return rows.groupBy("staff_grouping").agg(
         _companies(),
-        F.countDistinct(F.when(F.col("_held") >= 1, F.col("companyid"))).alias("with_extension"),
-        F.countDistinct(F.when(F.col("_held") >= 2, F.col("companyid"))).alias("several"))
+        F.count(F.when(F.col("_held") >= 1, True)).alias("with_extension"),
+        F.count(F.when(F.col("_held") >= 2, True)).alias("several"))
 
 
 def accountant_backlog(latest: DataFrame) -> DataFrame:
@@ -101,8 +105,9 @@ def missing_attributes(current: DataFrame, clients: DataFrame) -> DataFrame:
     cond = ((current["companyid"] == per_key["_client_companyid"])
             & (current["entity_code"] == per_key["entitycode"]))
     rows = current.join(per_key, cond, "left")
+    # Current rows keep repeats and re-loads, so companies are counted distinct here.
     return rows.groupBy("staff_grouping").agg(
-        _companies(),
+        F.countDistinct("companyid").alias("companies"),
         F.countDistinct(F.when(F.col("_versions").isNull(), F.col("companyid"))).alias("missing"),
         F.countDistinct(F.when(F.col("_versions") >= 2, F.col("companyid"))).alias("several"))
 
