@@ -167,3 +167,20 @@ def test_jobs_read_the_ingested_day_partitioned_store(spark):
     assert "PartitionFilters: [isnotnull(day" in plan
     raw = jobs.current_snapshot(spark, src).distinct()
     assert _sorted(stored) == _sorted(raw)
+
+
+def test_daily_counts_stream_resumes_with_new_files(spark):
+    snaps = tables.snapshots(spark, _source())
+    base = _fresh(spark, "counts_resume")
+    cut = F.lit(dt.datetime(2026, 4, 10))
+    _write_parts(snaps.where(F.col("loaded_at") < cut), "loaded_at", f"{base}/src", 2)
+    daily_team_counts.run(spark, f"{base}/src/part_*", f"{base}/out", f"{base}/ckpt", 3)
+    later = snaps.where(F.col("loaded_at") >= cut)
+    _write_parts(later, "loaded_at", f"{base}/more", 2)
+    for p in ["part_001", "part_002"]:
+        spark.read.parquet(f"{base}/more/{p}").coalesce(1).write.parquet(f"{base}/src/{p}b")
+    got = daily_team_counts.run(spark, f"{base}/src/part_*", f"{base}/out", f"{base}/ckpt", 3)
+    kept = snaps.where(F.col("loaded_at") < F.date_add("day", 3).cast("timestamp_ntz"))
+    want = kept.groupBy("day", "staff_grouping").agg(
+        F.countDistinct("companyid").alias("companies"), F.count(F.lit(1)).alias("row_count"))
+    assert _sorted(got) == _sorted(want)
