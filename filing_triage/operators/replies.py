@@ -23,10 +23,17 @@ PLACEHOLDERS = ["today_date", "json_format", "csv_data"]
 
 
 def _single_value(cleaned: Column) -> Column:
-    """The JSON value the text consists of, or NULL when it is not exactly one value."""
+    """The JSON value the text consists of, or NULL when it is not exactly one value.
+
+    The variant parser stops after the first value and ignores what
+    follows, so the text is parsed twice, as ``[text]`` and as
+    ``{"v":text}``: any trailing text makes one of them fail, since it
+    cannot close both an array and an object.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit("]")))
+    boxed = F.try_parse_json(F.concat(F.lit('{"v":'), cleaned, F.lit("}")))
     values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(values) == 1, F.element_at(values, 1))
+    return F.when((F.size(values) == 1) & boxed.isNotNull(), F.element_at(values, 1))
 
 
 def _is_object(v: Column) -> Column:
@@ -78,12 +85,9 @@ def template_check(templates: DataFrame) -> DataFrame:
     tmpl = F.col("user_template")
     found = F.array_distinct(F.regexp_extract_all(tmpl, F.lit(r"\{([\p{L}\p{Nd}_]+)\}"), 1))
     others = F.array_sort(F.filter(found, lambda p: ~p.isin(*PLACEHOLDERS)))
-    value = F.try_parse_json(F.concat(F.lit("["), F.col("json_format"), F.lit("]")))
-    values = F.try_variant_get(value, "$", "array<variant>")
-    first = F.element_at(values, 1)
+    first = _single_value(F.col("json_format"))
     json_ok = F.coalesce(
-        (F.size(values) == 1) & _is_object(first)
-        & F.try_variant_get(first, "$.priority_list", "array<variant>").isNotNull(),
+        _is_object(first) & F.try_variant_get(first, "$.priority_list", "array<variant>").isNotNull(),
         F.lit(False))
     checks = [F.coalesce(tmpl.contains("{" + p + "}"), F.lit(False)).alias(f"has_{p}")
               for p in PLACEHOLDERS]

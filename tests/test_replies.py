@@ -28,6 +28,10 @@ CASES = [
     (11, None, "call_failed"),
     (12, json.dumps({"priority_list": []}), "ok"),
     (13, "", "invalid_json"),
+    (14, '1],[2', "invalid_json"),
+    (15, '{"priority_list": []}]{"x": 1', "invalid_json"),
+    (16, '{"priority_list": []}}{"x": 1', "invalid_json"),
+    (17, '"just text"', "wrong_shape"),
 ]
 
 
@@ -50,6 +54,7 @@ def test_items_and_failures_stay_visible(spark):
         by_reply.setdefault(r.reply_id, []).append(r)
     assert all(len(by_reply[i]) == 1 and by_reply[i][0].item_no is None
                for i, _, s in CASES if s != "ok" or i == 12)
+    assert set(by_reply) == {i for i, _, _ in CASES}
     items = sorted(by_reply[1], key=lambda r: r.item_no)
     assert [(r.item_no, r.company_name, r.priority, r.priority_reason) for r in items] == [
         (1, "Made Up One Pte. Ltd.", "1", "due soon"), (2, "Made Up Two LLP", "2", None)]
