@@ -81,8 +81,18 @@ def accountant_backlog(latest: DataFrame) -> DataFrame:
 
 
 def invoice_totals(latest: DataFrame) -> DataFrame:
+    """Invoice amounts summed per team, exactly: added as decimals, returned as doubles.
+
+    Adding doubles one by one drifts in the last digits with the order of
+    addition. Each amount is taken as the decimal it prints as (40082.15,
+    not its binary neighbour) and the decimal sum, which does not depend
+    on the order, is returned as the nearest double.
+    """
+    def exact_sum(c: str) -> F.Column:
+        amount = F.col(c).cast("string").try_cast("decimal(38,18)")
+        return F.sum(amount).cast("double").alias(c)
     return latest.groupBy("staff_grouping").agg(
-        *[F.sum(c).alias(c) for c in INVOICES], F.count(F.lit(1)).alias("row_count"))
+        *[exact_sum(c) for c in INVOICES], F.count(F.lit(1)).alias("row_count"))
 
 
 def document_ages(latest: DataFrame) -> DataFrame:

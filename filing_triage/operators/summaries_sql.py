@@ -57,7 +57,9 @@ FROM latest_current GROUP BY a_tl_name"""
 
 INVOICE_TOTALS_BY_GROUP_SQL = f"""
 WITH {LATEST_CURRENT_ROWS}
-SELECT staff_grouping, {', '.join(f'sum({c}) AS {c}' for c in INVOICES)}, count(*) AS row_count
+SELECT staff_grouping,
+  {', '.join(f'CAST(CAST(sum(TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,18))) AS VARCHAR) AS DOUBLE) AS {c}' for c in INVOICES)},
+  count(*) AS row_count
 FROM latest_current GROUP BY staff_grouping"""
 
 DOCUMENT_AGE_SUMMARY_SQL = f"""
