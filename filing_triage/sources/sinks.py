@@ -78,20 +78,23 @@ def csv_line(df: DataFrame, columns: Sequence[str]):
 
 
 def export_group_csv(df: DataFrame, path: str, group: str = "staff_grouping",
-                     blocks: int | None = None) -> None:
+                     lines_per_file: int = 100_000) -> None:
     """Write each team's rows as CSV with a header, one folder per team.
 
     Rows are rendered to CSV lines in the JVM (quoted only when a field
-    holds a comma, quote, CR or LF; NULL empty), spread by hash over
-    ``blocks`` blocks per team (default: the shuffle partition count),
-    and each block is written as one file starting with the header. Text
-    is kept byte for byte, and no file or task holds more than a block.
+    holds a comma, quote, CR or LF; NULL empty). Each team's lines are
+    spread by hash over as many blocks as it needs for about
+    ``lines_per_file`` lines each (from a per-team count, one row per
+    team), and each block is written as one file starting with the header.
+    Text is kept byte for byte, and no file or task holds more than a block.
     """
     columns = [c for c in df.columns if c != group]
     header = ",".join(columns)
     lines = df.select(group, csv_line(df, columns).alias("_line"))
-    blocks = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    files = (lines.withColumn("_block", F.pmod(F.xxhash64("_line"), F.lit(blocks)))
+    per_team = lines.groupBy(group).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(lines_per_file))).alias("_blocks"))
+    files = (lines.join(per_team, group)
+             .withColumn("_block", F.pmod(F.xxhash64("_line"), F.col("_blocks")))
              .groupBy(group, "_block")
              .agg(F.concat_ws("\n", F.lit(header), F.array_join(F.collect_list("_line"), "\n"))
                   .alias("value")))

@@ -22,7 +22,7 @@ def test_csv_keeps_text_byte_for_byte(spark):
          for i, n in enumerate(names)],
         "staff_grouping string, company_name string, n bigint, ts timestamp_ntz, d date")
     path = run_folder(spark, "csv_test")
-    sinks.export_group_csv(df, path, blocks=3)
+    sinks.export_group_csv(df, path, lines_per_file=3)
     back = sinks.read_group_csv(spark, path, ["company_name", "n", "ts", "d"]).collect()
     got = sorted((r.company_name, r.n, r.ts, r.d) for r in back)
     want = sorted(("" if n is None else n, str(i), "2026-01-02 03:04:05.000006", "2026-05-31")
