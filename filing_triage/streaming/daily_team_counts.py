@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filing_triage.sources import schemas
-from filing_triage.streaming import drain, read_exports
+from filing_triage.streaming import drain, read_exports, stream_partitions
 
 
 def too_late(lateness_days: int = 3):
@@ -22,7 +22,8 @@ def too_late(lateness_days: int = 3):
 
 
 def start(spark: SparkSession, source: str, out_dir: str, checkpoint: str, lateness_days: int = 3,
-          files_per_batch: int = 1, available_now: bool = True):
+          files_per_batch: int = 1, available_now: bool = True,
+          shuffle_partitions: int | None = None):
     stream = read_exports(spark, source, schemas.SNAPSHOTS, files_per_batch).withColumn(
         "_late", too_late(lateness_days))
 
@@ -37,7 +38,8 @@ def start(spark: SparkSession, source: str, out_dir: str, checkpoint: str, laten
 
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with stream_partitions(spark, shuffle_partitions):
+        return writer.start()
 
 
 def counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -53,6 +55,7 @@ def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str, lateness_days: int = 3,
-        files_per_batch: int = 1) -> DataFrame:
-    drain(start(spark, source, out_dir, checkpoint, lateness_days, files_per_batch))
+        files_per_batch: int = 1, shuffle_partitions: int | None = None) -> DataFrame:
+    drain(start(spark, source, out_dir, checkpoint, lateness_days, files_per_batch,
+                shuffle_partitions=shuffle_partitions))
     return counts(spark, out_dir)

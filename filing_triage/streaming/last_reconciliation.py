@@ -1,13 +1,13 @@
 """Latest reconciliation day per registration number, kept current from the snapshot stream.
 
-A streaming aggregation keeps one ``max`` per ``uen`` in the state store;
-in update mode each micro-batch emits only the numbers it changed. The
-stored table holds one row per ``uen`` in numbered versions: batch ``n``
-reads the newest version not after ``n``, replaces the changed numbers and
-writes version ``n + 1``. A replayed batch rebuilds the same version from
-the same base, so restarts neither lose nor double count, and readers
-always see a complete table (the newest version). A late row for an old
-day still counts, since the state is a maximum over all days.
+A streaming aggregation keeps one ``max`` per ``uen`` in the state store.
+In complete mode each micro-batch emits the whole current table (one row
+per ``uen``, a size bounded by the registration numbers, not by the rows
+read), which is written as the next numbered version: batch ``n`` writes
+version ``n + 1``. A replayed batch rewrites the same version from the
+same state, so restarts neither lose nor double count, and readers always
+see a complete table (the newest version). A late row for an old day
+still counts, since the state is a maximum over all days.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from filing_triage.session import list_folders
 from filing_triage.sources import schemas
-from filing_triage.streaming import drain, read_exports
+from filing_triage.streaming import drain, read_exports, stream_partitions
 
 
-def _version(spark: SparkSession, table: str, at_most: int | None = None) -> int | None:
-    """The newest version number (not after ``at_most``), from the folder names."""
+def _version(spark: SparkSession, table: str) -> int | None:
+    """The newest version number, from the folder names."""
     versions = [int(name.split("=", 1)[1]) for name in list_folders(spark, table)
                 if name.startswith("version=")]
-    versions = [v for v in versions if at_most is None or v <= at_most]
     return max(versions) if versions else None
 
 
@@ -33,27 +32,21 @@ def _rows(spark: SparkSession, table: str, version: int) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1,
-          available_now: bool = True):
+          available_now: bool = True,
+          shuffle_partitions: int | None = None):
     stream = read_exports(spark, source, schemas.SNAPSHOTS, files_per_batch)
     latest = stream.groupBy("uen").agg(
         F.max(F.when(F.col("recon_24h") > 0, F.col("day"))).alias("recon_xero"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        base_version = _version(batch.sparkSession, table, at_most=batch_id)
-        changed = batch.select("uen", "recon_xero")
-        if base_version is None:
-            merged = changed
-        else:
-            base = _rows(batch.sparkSession, table, base_version)
-            kept = base.join(changed.select(F.col("uen").alias("_changed")),
-                             base["uen"].eqNullSafe(F.col("_changed")), "left_anti")
-            merged = kept.unionByName(changed)
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id + 1}")
-
-    writer = (latest.writeStream.outputMode("update").foreachBatch(store)
+        batch.select("uen", "recon_xero").write.mode("overwrite").parquet(
+            f"{table}/version={batch_id + 1}")
+
+    writer = (latest.writeStream.outputMode("complete").foreachBatch(store)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with stream_partitions(spark, shuffle_partitions):
+        return writer.start()
 
 
 def current(spark: SparkSession, table: str) -> DataFrame:
@@ -65,7 +58,8 @@ def current(spark: SparkSession, table: str) -> DataFrame:
 
 
 def run(spark: SparkSession, source: str, table: str, checkpoint: str,
-        files_per_batch: int = 1) -> DataFrame:
+        files_per_batch: int = 1, shuffle_partitions: int | None = None) -> DataFrame:
     """Process every file available now, then return the current rows."""
-    drain(start(spark, source, table, checkpoint, files_per_batch))
+    drain(start(spark, source, table, checkpoint, files_per_batch,
+                shuffle_partitions=shuffle_partitions))
     return current(spark, table)
