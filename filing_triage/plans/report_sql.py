@@ -283,3 +283,10 @@ SELECT t.staff_grouping,
            FILTER (WHERE r.priority IS NOT NULL), []) AS priority_list
 FROM teams t LEFT JOIN report r ON t.staff_grouping = r.staff_grouping
 GROUP BY t.staff_grouping"""
+
+PRIORITY_REASON_SQL = f"""
+{PREPARED_WITH},
+{ranked_ctes()}
+SELECT staff_grouping, priority, date_diff('day', {AS_OF}, filing_deadline) AS days_left,
+  {reason()} AS priority_reason
+FROM ranked WHERE priority <= {R.k}"""
