@@ -57,3 +57,22 @@ def test_model_options_come_from_the_template(spark):
     for r in rows:
         seen.append(json.loads(r.content))
     assert {(s["model"], s["temperature"]) for s in seen} == {("chat-large", 0.01)}
+
+
+def test_daily_run_stores_the_model_stage_only_when_a_model_is_given(spark):
+    import datetime as dt
+    import uuid
+
+    from filing_triage.plans.runs import current_run_dir
+    from filing_triage.session import path_exists, shared_folder
+    day = dt.date(2026, 4, 30)
+    with_model = f"{shared_folder(spark)}/tests/daily_model/{uuid.uuid4().hex}"
+    jobs.daily_run(spark, _source(), out_dir=with_model, complete=fenced_model)
+    run_dir = current_run_dir(spark, with_model, day)
+    calls = spark.read.parquet(f"{run_dir}/model_replies").collect()
+    statuses = {r.staff_grouping: r.status for r in spark.read.parquet(f"{run_dir}/model_status").collect()}
+    assert len(calls) == len(statuses) == 5
+    assert set(statuses.values()) <= {"ok", "call_failed"}
+    without = f"{shared_folder(spark)}/tests/daily_plain/{uuid.uuid4().hex}"
+    jobs.daily_run(spark, _source(), out_dir=without)
+    assert not path_exists(spark, f"{current_run_dir(spark, without, day)}/model_replies")
