@@ -786,3 +786,12 @@ def scan_clients(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The subscription table with its declared schema checked."""
     return tables.subscriptions(spark, source_dir)
+
+
+def extension_expiry(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                     max_age_days: int = 365) -> DataFrame:
+    """Current companies whose newest eligible filing extension is more than a year old."""
+    rules = _rules(None, as_of=as_of)
+    return summaries.stale_extensions(_latest_current(spark, source_dir, rules, []),
+                                      tables.subscriptions(spark, source_dir), rules.as_of, rules,
+                                      max_age_days)

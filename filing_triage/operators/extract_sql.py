@@ -16,7 +16,7 @@ from filing_triage.functions.classify_sql import (
 from filing_triage.rules import DEFAULT_RULES as R
 
 ELIGIBLE = f"""eligible AS (
-  SELECT subscription_id, company, internalname FROM subscriptions
+  SELECT subscription_id, company, internalname, created_at FROM subscriptions
   WHERE type = '{R.extension_type}' AND internalname = '{R.extension_product}'
     AND original_status NOT IN ({_lits(R.dead_original_statuses)})
     AND company_status NOT IN ({_lits(R.dead_company_statuses)}))"""

@@ -148,3 +148,21 @@ def deadline_alerts(prepared: DataFrame, as_of, horizon_days: int = 30) -> DataF
         F.countDistinct("company_id").alias("due_companies"),
         F.countDistinct(F.when(ext.isNotNull() & (ext != ""), F.col("company_id"))).alias("with_extension"),
         F.min("filing_deadline").alias("next_deadline"))
+
+
+def stale_extensions(latest: DataFrame, subscriptions: DataFrame, as_of,
+                     rules: Rules = DEFAULT_RULES, max_age_days: int = 365) -> DataFrame:
+    """Current companies whose newest eligible extension is older than ``max_age_days``.
+
+    An extension of time covers one filing year; a company whose latest
+    one was created more than a year before ``as_of`` probably should not
+    get the extra months, so this lists them for review. Extensions are
+    aggregated per company before the join.
+    """
+    held = (extract.eligible_extensions(subscriptions, rules)
+            .groupBy(F.col("company").alias("_company"))
+            .agg(F.count(F.lit(1)).alias("extensions"), F.max("created_at").alias("newest_extension")))
+    rows = latest.join(held, latest["companyid"] == held["_company"], "inner")
+    age = F.datediff(C.as_date(as_of), F.to_date(F.col("newest_extension"))).cast("bigint")
+    return (rows.withColumn("age_days", age).where(F.col("age_days") > max_age_days)
+            .select("staff_grouping", "companyid", "extensions", "newest_extension", "age_days"))

@@ -93,3 +93,12 @@ r AS (SELECT *, row_number() OVER (PARTITION BY staff_grouping ORDER BY backlog
       AS backlog_rank FROM b)
 SELECT staff_grouping, backlog_rank, companyid, backlog FROM r WHERE backlog_rank <= 20"""
 
+
+EXTENSION_EXPIRY_SQL = f"""
+WITH {LATEST_CURRENT_ROWS}, {ELIGIBLE},
+held AS (SELECT company, count(*) AS extensions, max(created_at) AS newest_extension
+         FROM eligible GROUP BY company)
+SELECT l.staff_grouping, l.companyid, h.extensions, h.newest_extension,
+  date_diff('day', CAST(h.newest_extension AS DATE), {AS_OF}) AS age_days
+FROM latest_current l JOIN held h ON l.companyid = h.company
+WHERE date_diff('day', CAST(h.newest_extension AS DATE), {AS_OF}) > 365"""

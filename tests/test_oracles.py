@@ -74,6 +74,7 @@ CASES = {
     "report_stability": (jobs.report_stability, RS.REPORT_STABILITY_SQL),
     "nest_priority_list": (jobs.nest_priority_list, RS.NEST_PRIORITY_LIST_SQL),
     "priority_reason": (jobs.priority_reason, RS.PRIORITY_REASON_SQL),
+    "extension_expiry": (jobs.extension_expiry, SS.EXTENSION_EXPIRY_SQL),
     "scan_snapshots": (jobs.scan_snapshots, ES.SCAN_SNAPSHOTS_SQL),
     "scan_clients": (jobs.scan_clients, ES.SCAN_CLIENTS_SQL),
     "scan_subscriptions": (jobs.scan_subscriptions, ES.SCAN_SUBSCRIPTIONS_SQL),
