@@ -119,3 +119,11 @@ def test_audit_sample_is_seeded_and_complete(spark):
         picked.setdefault(r.staff_grouping, set()).add(r.companyid)
     for team, members in pool.items():
         assert picked[team] <= members and len(picked[team]) == min(25, len(members))
+
+
+def test_multi_day_report_limits_per_day_and_team_before_the_shuffle(spark):
+    src = _source()
+    rows = report.priority_report_by_day(tables.snapshots(spark, src), tables.subscriptions(spark, src))
+    plan = _plan(rows)
+    assert "WindowGroupLimit" in plan and "Python" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
