@@ -63,3 +63,25 @@ def test_daily_run_fails_before_writing_when_a_column_is_missing(spark, tmp_path
     with pytest.raises(SchemaError, match="subscriptions: missing column internalname"):
         jobs.daily_run(spark, str(bad), out_dir=str(out))
     assert not out.exists()
+
+
+def test_ingest_splits_rows_between_table_and_quarantine(spark):
+    import uuid
+
+    from filing_triage import jobs
+    from filing_triage.session import shared_folder
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for job, table in [(jobs.ingest_subscriptions, "subscriptions"),
+                       (jobs.ingest_model_replies, "model_replies")]:
+        out = f"{shared_folder(spark)}/tests/ingest/{uuid.uuid4().hex}"
+        checked = job(spark, odd, out_dir=out)
+        bad = checked.where(F.col("check_result") != "ok").count()
+        good = checked.where(F.col("check_result") == "ok").count()
+        assert spark.read.parquet(f"{out}/quarantine").count() == bad
+        assert spark.read.parquet(f"{out}/{table}").count() == good
+        assert bad + good == spark.read.parquet(tables.table_path(odd, table)).count()
+    out = f"{shared_folder(spark)}/tests/ingest/{uuid.uuid4().hex}"
+    stored = jobs.ingest_snapshots(spark, odd, out_dir=out)
+    raw = spark.read.parquet(tables.table_path(odd, "portfolio_snapshots"))
+    assert stored.agg(F.sum("copies")).first()[0] == raw.count()
+    assert spark.read.parquet(f"{out}/portfolio_snapshots").count() == raw.distinct().count()
