@@ -2,12 +2,9 @@
 
 Companies are linked through shared keys: a non-NULL registration number
 or an identical normalised name. A key held by more than ``max_holders``
-companies is a placeholder and links nothing, so no key ever fans out
-beyond that bound and no pairs are materialised: each company is linked
-to its keys only (a bipartite graph). Clusters are its connected
-components, found by propagating the smallest company id through the
-keys until nothing changes; each round's labels are checkpointed to cut
-the lineage.
+companies is a placeholder and links nothing. No pairs are made: each
+company is linked with the smallest company that holds the same key.
+Clusters are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -16,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filing_triage.functions import text
-from filing_triage.session import ship_package, shared_folder
+from filing_triage.operators.components import connected_components
+from filing_triage.session import ship_package
 
 
 def identity_keys(snapshots: DataFrame, max_holders: int = 20) -> DataFrame:
@@ -33,34 +31,18 @@ def identity_keys(snapshots: DataFrame, max_holders: int = 20) -> DataFrame:
     return (links.join(holders.where(F.col("_holders") <= max_holders), "key", "left_semi"))
 
 
-def connected_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Per node, the smallest node id of its component in the node-key graph."""
-    shared_folder(nodes.sparkSession)
-    labels = nodes.select("companyid", F.col("companyid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = (links.join(labels, "companyid").groupBy("key")
-                   .agg(F.min("label").alias("_key_label")))
-        offered = (links.join(key_min, "key").groupBy("companyid")
-                   .agg(F.min("_key_label").alias("_offer")))
-        updated = (labels.join(offered, "companyid", "left")
-                   .select("companyid", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                           (F.col("_offer") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+def identity_links(snapshots: DataFrame, max_holders: int = 20) -> DataFrame:
+    """(companyid, other): each company with the smallest one that shares a key with it."""
+    keys = identity_keys(snapshots, max_holders)
+    smallest = keys.groupBy("key").agg(F.min("companyid").alias("other"))
+    return keys.join(smallest, "key").select("companyid", "other")
 
 
 def identity_clusters(snapshots: DataFrame, max_holders: int = 20) -> DataFrame:
     """One row per company: its cluster's smallest company id and the cluster's size."""
-    shared_folder(snapshots.sparkSession)
-    nodes = snapshots.select("companyid").distinct()
-    # Every round reads the links; storing them once keeps the scan and the
-    # name normaliser out of the loop.
-    links = identity_keys(snapshots, max_holders).checkpoint()
-    labels = connected_labels(nodes, links)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "companyid", F.col("label").alias("cluster_id"), "cluster_size")
+    groups = connected_components(identity_links(snapshots, max_holders))
+    labels = (snapshots.select(F.col("companyid").alias("node")).distinct()
+              .join(groups, "node", "left")
+              .select(F.col("node").alias("companyid"), F.coalesce("component", "node").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("companyid", "cluster_id", "cluster_size")
