@@ -4,10 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filing_triage.llm import near_dedup
+from filing_triage.llm import decontaminate, graph_dedup, mixing, near_dedup, suffix_dedup, url_filter
 from filing_triage.llm.stage import table
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the group of near-duplicates it belongs to and whether it stays."""
     return near_dedup.near_duplicates(table(spark, source_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how many of its words are benchmark text and from how many items."""
+    return decontaminate.find_contamination(table(spark, source_dir, "documents"),
+                                            table(spark, source_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how many of its words a weighted mix of the sources takes."""
+    return mixing.mix_sources(table(spark, source_dir, "documents")).drop("times")
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page, the address rule that holds for it and whether it may be used."""
+    return url_filter.judge_urls(table(spark, source_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how many bytes repeat an earlier document's and a digest of the rest."""
+    return suffix_dedup.kept_digests(table(spark, source_dir, "documents"))
+
+
+def repeated_word_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how many words repeat earlier text and a digest of the rest."""
+    return graph_dedup.kept_digests(table(spark, source_dir, "documents"))

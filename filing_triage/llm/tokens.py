@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -92,6 +93,11 @@ class Spans:
         self._sums = np.zeros(len(data) + 1, U64)
         np.cumsum(values[data] * powers[:len(data)], out=self._sums[1:])
 
+    def every(self, k: int) -> np.ndarray:
+        """The hash of every ``k`` consecutive bytes."""
+        n = max(0, len(self._sums) - k)
+        return mix((self._sums[k:] - self._sums[:n]) * self._inverse[:n] + U64(k))
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         h = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
         return mix(h + (ends - starts).astype(U64))
@@ -143,21 +149,31 @@ def whole_grams(firsts: np.ndarray, k: int) -> np.ndarray:
 
 
 def window_min(values: np.ndarray, w: int) -> np.ndarray:
-    """The place of the smallest of each ``w`` consecutive values, leftmost on ties."""
-    n = len(values) - w + 1
-    if n <= 0:
+    """The place of the smallest of each ``w`` consecutive values, leftmost on ties.
+
+    Values are compared in their upper bits; the lower ones give way to the place.
+    """
+    n = len(values)
+    if n < w:
         return np.zeros(0, np.int64)
-    best, at, have = values, np.arange(len(values)), 1
+    places = U64((1 << n.bit_length()) - 1)
+    best, have = (values & ~places) | np.arange(n, dtype=U64), 1
     while have < w:
         step = min(have, w - have)
-        m = len(best) - step
-        right = best[step:] < best[:m]
-        at = np.where(right, at[step:], at[:m])
-        best = np.where(right, best[step:], best[:m])
+        best = np.minimum(best[:-step], best[step:])
         have += step
-    return at
+    return (best & places).view(np.int64)
 
 
 def signed(h: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's long."""
     return h.view(np.int64)
+
+
+def texts_of(data: np.ndarray, sizes: np.ndarray, like: pa.ChunkedArray) -> pa.Array:
+    """Consecutive pieces of ``data`` as binary values, NULL where ``like`` is."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(sizes),
+                                   [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+    missing = like.is_null().combine_chunks()
+    return pc.if_else(missing, pa.scalar(None, pa.large_binary()), pieces).cast(pa.binary())
