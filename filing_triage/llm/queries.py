@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from filing_triage.llm import decontaminate, graph_dedup, mixing, near_dedup, suffix_dedup, url_filter
+from filing_triage.llm import (
+    decontaminate,
+    fertility,
+    graph_dedup,
+    language,
+    mixing,
+    near_dedup,
+    suffix_dedup,
+    url_filter,
+)
 from filing_triage.llm.stage import table
 
 
@@ -37,3 +48,17 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_word_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, how many words repeat earlier text and a digest of the rest."""
     return graph_dedup.kept_digests(table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its language as learned from the labelled four fifths."""
+    docs = table(spark, source_dir, "documents")
+    known = language.learn_languages(docs.where(~language.held_out()), "doc_id", "text", "lang")
+    return (language.identify_languages(docs, known)
+            .select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score"))
+
+
+def document_quality(spark: SparkSession, source_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Per document, length and repetition counts, tokenizer measures and whether it stays."""
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return fertility.judge_quality(table(spark, source_dir, "documents"), ranks_path)
