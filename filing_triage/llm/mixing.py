@@ -59,23 +59,15 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, share
                     F.least("limit", F.col("_level") * F.col("weight")).alias("target")))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE,
-                max_epochs: float = MAX_EPOCHS, seed: int = 17, doc_id: str = "doc_id",
-                source: str = "source", text: str = "text") -> DataFrame:
-    """How often the mix takes each document.
-
-    Returns one row per row of ``docs``: doc_id, size (words), source_size,
-    target (words due from its source), taken (words the mix takes from the
-    document) and times (repetitions). The same documents and seed give the
-    same mix. Documents without a source form a source of their own, last in
-    order; documents without words have size 0 and are taken with the others.
-    """
+def _measured(docs: DataFrame, seed: int, doc_id: str, source: str, text: str, kept: Column) -> DataFrame:
     order = F.xxhash64(F.lit(seed), F.col(doc_id))
-    sized = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                               word_count(F.col(text)).alias("size"),
-                               F.shiftrightunsigned(order, 52).alias("_range"), order.alias("_order"))
-                   .withColumn("_row", F.monotonically_increasing_id()), "mixing_sizes")
-    place = F.struct("_order", "size", "_row")
+    return docs.select(kept.alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+                       F.shiftrightunsigned(order, 52).alias("_range"), order.alias("_order"))
+
+
+def _plan(sized: DataFrame, weights: Sequence[float], share: float, max_epochs: float) -> DataFrame:
+    """One row per source: its target and which of its documents the mix takes how often."""
+    place = F.struct("_order", "size")
     ranges = sized.groupBy("source", "_range").agg(F.sum("size").alias("size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, share, max_epochs)
@@ -94,26 +86,60 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
         F.coalesce(F.col("_part") - F.col("_last._start"), F.lit(0.0)).alias("_left")), "mixing_plan")
 
     # Inside that range, documents are taken in order as long as they fit.
-    in_order = Window.partitionBy("source").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("source").orderBy(place).rangeBetween(Window.unboundedPreceding, 0)
     fitting = (_with(sized, plan).where(F.col("_range") == F.col("_end"))
                .withColumn("_sum", F.sum("size").over(in_order)).where(F.col("_sum") <= F.col("_left"))
                .groupBy("source").agg(F.max("_sum").alias("_sum"), F.max(place).alias("_until")))
-    plan = stored(_with(plan, fitting).withColumn(
-        "_gap", F.col("_left") - F.coalesce("_sum", F.lit(0))), "mixing_plan")
+    plan = stored(_with(plan, fitting).withColumn("_gap", F.col("_left") - F.coalesce("_sum", F.lit(0))),
+                  "mixing_plan")
 
     # The document that best fills what is still open.
-    taken = (F.col("_range") < F.col("_end")) | (
-        (F.col("_range") == F.col("_end")) & F.coalesce(place <= F.col("_until"), F.lit(False)))
     off = F.abs(F.col("size") - F.col("_gap"))
-    fillers = (_with(sized, plan).where(~taken & (off < F.col("_gap")))
-               .groupBy("source").agg(F.min(F.struct(off, place)).alias("_filler"))
-               .select("source", F.col("_filler.col2._row").alias("_filler")))
-    times = F.col("_whole") + (taken | F.coalesce(F.col("_row") == F.col("_filler"), F.lit(False))).cast("int")
-    return (_with(sized, _with(plan, fillers)).withColumn("times", times.cast("int"))
-            .select("doc_id", "size", "source_size", "target",
+    fillers = (_with(sized, plan).where(~_in_part() & (off < F.col("_gap")))
+               .groupBy("source").agg(F.min(F.struct(off.alias("off"), place.alias("place"))).alias("_filler"))
+               .select("source", F.col("_filler.place").alias("_filler")))
+    return stored(_with(plan, fillers), "mixing_plan")
+
+
+def _in_part() -> Column:
+    """Whether the partial repetition reaches a document."""
+    last = (F.col("_range") == F.col("_end")) & (F.struct("_order", "size") <= F.col("_until"))
+    return (F.col("_range") < F.col("_end")) | F.coalesce(last, F.lit(False))
+
+
+def _times() -> Column:
+    filler = F.coalesce(F.struct("_order", "size") == F.col("_filler"), F.lit(False))
+    return (F.col("_whole") + (_in_part() | filler).cast("int")).cast("int")
+
+
+def mix_sizes(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE,
+              max_epochs: float = MAX_EPOCHS, seed: int = 17, doc_id: str = "doc_id",
+              source: str = "source", text: str = "text") -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns one row per row of ``docs``: doc_id, size (words), source_size,
+    target (words due from its source), taken (words the mix takes from the
+    document) and times (repetitions). The same documents and seed give the
+    same mix. Documents without a source form a source of their own, last in
+    order; documents without words have size 0 and are taken with the others.
+    """
+    sized = stored(_measured(docs, seed, doc_id, source, text, F.col(doc_id)), "mixing_sizes")
+    return (_with(sized, _plan(sized, weights, share, max_epochs)).withColumn("times", _times())
+            .select(F.col("doc").alias("doc_id"), "size", "source_size", "target",
                     (F.col("size") * F.col("times")).alias("taken"), "times"))
 
 
+def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE,
+                max_epochs: float = MAX_EPOCHS, seed: int = 17, doc_id: str = "doc_id",
+                source: str = "source", text: str = "text") -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sizes`` says, with its own columns."""
+    sized = stored(_measured(docs, seed, doc_id, source, text, F.lit(None).cast("int")), "mixing_sizes")
+    rows = _measured(docs, seed, doc_id, source, text, F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
+    return (_with(rows, _plan(sized, weights, share, max_epochs)).withColumn("times", _times())
+            .where(F.col("times") > 0)
+            .select("doc", F.explode(F.sequence(F.lit(1), "times")).alias("_time")).select("doc.*"))
+
+
 def _with(rows: DataFrame, by_source: DataFrame) -> DataFrame:
     """Rows with what a table of one row per source says of theirs; NULL is a source too."""
     other = by_source.withColumnRenamed("source", "_key")

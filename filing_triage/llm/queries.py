@@ -11,9 +11,11 @@ from filing_triage.llm import (
     fertility,
     graph_dedup,
     language,
+    licences,
     mixing,
     near_dedup,
     suffix_dedup,
+    toxicity,
     url_filter,
 )
 from filing_triage.llm.stage import table
@@ -32,7 +34,7 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, how many of its words a weighted mix of the sources takes."""
-    return mixing.mix_sources(table(spark, source_dir, "documents")).drop("times")
+    return mixing.mix_sizes(table(spark, source_dir, "documents")).drop("times")
 
 
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,3 +64,24 @@ def document_quality(spark: SparkSession, source_dir: str, ranks_path: str | Non
     """Per document, length and repetition counts, tokenizer measures and whether it stays."""
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return fertility.judge_quality(table(spark, source_dir, "documents"), ranks_path)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Toxicity:
+    """Learn from the labelled documents that are not held out."""
+    labelled = (docs.where(~language.held_out()).select("doc_id", "text")
+                .join(labels.select("doc_id", "toxic").dropDuplicates(["doc_id"]), "doc_id"))
+    return toxicity.learn_toxicity(labelled, "doc_id", "text", "toxic")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic."""
+    docs = table(spark, source_dir, "documents")
+    model = toxicity_model(docs, table(spark, source_dir, "labels"))
+    return (toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc.doc_id", language.held_out("doc.doc_id").alias("held_out"), "score", "predicted"))
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the licence families that its paragraphs state."""
+    docs = table(spark, source_dir, "documents")
+    return licences.find_licences(docs, licences.learn_licences(docs))
