@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from filing_triage.llm import stage
 from filing_triage.llm import tokens as T
 
-QUESTIONS = "part int, grp int, keys binary, note binary"
+QUESTIONS = "part int, grp int, n long, keys binary, note binary"
 ANSWERS = "grp int, part int, bits binary, note binary"
 _LAST = (1 << 63) - 1
 
@@ -58,17 +58,18 @@ def in_groups(docs: DataFrame, doc_id: str, text: str, per_partition: int = 2) -
 def ask(group: int, keys: np.ndarray, parts: int, note: bytes = b"") -> pa.Table:
     """A group's sorted distinct hashes as packed rows; ``note`` comes back with the answer.
 
-    Hashes are stored as steps from one to the next, byte by byte in planes,
-    which leaves planes of zeros for Spark to compress.
+    Hashes are stored as steps from one to the next, byte by byte in planes, of
+    which the upper ones compress to almost nothing.
     """
     borders = np.arange(1, parts, dtype=T.U64) * T.U64((1 << 64) // parts)
     cuts = np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]])
     packed = []
     for a, z in zip(cuts[:-1], cuts[1:]):
         steps = np.diff(keys[a:z], prepend=T.U64(0))
-        packed.append(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes())
+        planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T)
+        packed.append(pa.compress(planes, codec="zstd", asbytes=True))
     return pa.table({"part": pa.array(range(parts), pa.int32()), "grp": pa.array([group] * parts, pa.int32()),
-                     "keys": pa.array(packed, pa.binary()),
+                     "n": pa.array(np.diff(cuts)), "keys": pa.array(packed, pa.binary()),
                      "note": pa.array([note] + [b""] * (parts - 1), pa.binary())})
 
 
@@ -77,20 +78,21 @@ def answer(questions: DataFrame, earlier: bool) -> DataFrame:
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("grp")
-        each = []
-        for packed in rows["keys"].to_pylist():
-            steps = np.frombuffer(packed, np.uint8).reshape(8, -1).T
-            each.append(np.cumsum(np.ascontiguousarray(steps).view(T.U64).ravel(), dtype=T.U64))
-        keys = np.concatenate(each)
+        sizes = rows["n"].to_numpy()
+        cuts = np.cumsum(sizes)
+        keys = np.empty(cuts[-1], T.U64)
+        for packed, end, n in zip(rows["keys"], cuts, sizes):
+            planes = pa.decompress(packed.as_buffer(), 8 * int(n), codec="zstd")
+            planes = np.frombuffer(planes, np.uint8).reshape(8, n)
+            np.cumsum(np.ascontiguousarray(planes.T).view(T.U64).ravel(), out=keys[end - n:end])
         order = np.argsort(keys, kind="stable")
-        in_order = keys[order]
+        keys = keys[order]
         same = np.zeros(len(keys) + 1, bool)
-        same[1:-1] = in_order[1:] == in_order[:-1]
+        same[1:-1] = keys[1:] == keys[:-1]
         found = np.empty(len(keys), bool)
         found[order] = same[:-1] if earlier else same[:-1] | same[1:]
-        cuts = np.cumsum([len(k) for k in each])[:-1]
         return pa.table({"grp": rows["grp"], "part": rows["part"],
-                         "bits": pa.array([np.packbits(b).tobytes() for b in np.split(found, cuts)], pa.binary()),
+                         "bits": pa.array([np.packbits(b).tobytes() for b in np.split(found, cuts[:-1])], pa.binary()),
                          "note": rows["note"]})
 
     return questions.groupBy("part").applyInArrow(compare, ANSWERS)
@@ -143,7 +145,7 @@ def remove_earlier(docs: DataFrame, doc_id: str, text: str, read: Callable[[pa.T
     group has. All three passes over the texts read one shuffle of them.
     """
     texts = in_groups(docs, doc_id, text)
-    parts = stage.groups(docs.sparkSession, 2)
+    parts = stage.groups(docs.sparkSession)
 
     def ask_anchors(rows: pa.Table) -> pa.Table:
         return ask(rows["grp"][0].as_py(), np.unique(read(rows).anchors()[2]), parts)

@@ -87,7 +87,7 @@ def sketches(items: np.ndarray, firsts: np.ndarray, t: int = COORDINATES) -> np.
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in T.blocks(batch.column(1), 1 << 21):
+        for block in T.blocks(batch.column(1), 1 << 20):
             items, firsts = shingle_sets(block, SHINGLE_WORDS)
             bands = sketches(items, firsts).view(np.int64)
             sums = [np.concatenate([np.zeros(1, T.U64), np.cumsum(T.mix(items ^ T.U64(seed)))])
@@ -104,7 +104,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in T.blocks(batch.column(1), 1 << 21):
+        for block in T.blocks(batch.column(1), 1 << 20):
             items, firsts = shingle_sets(block, SHINGLE_WORDS)
             sketch = sketches(items, firsts)
             yield pa.record_batch([

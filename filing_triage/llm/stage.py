@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from filing_triage.session import run_folder, ship_package
 
 
+#: Bytes of a batch that goes to a Python worker; texts are long, and both sides hold it.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A table of the folder; readies the executors for the package's Python steps."""
     ship_package(spark)
+    if int(spark.conf.get(_BATCH_SETTING).rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -1,8 +1,8 @@
 """Remove passages of 50 bytes or more that an earlier document also has.
 
-Suffixes are only sorted where a repeat is possible. Of the 20-byte grams in
+Suffixes are only sorted where a repeat is possible. Of the 32-byte grams in
 a 50-byte string, the one with the smallest hash is its anchor; equal strings
-have equal anchors, and about one byte in sixteen is an anchor. An exchange
+have equal anchors, and about one byte in ten is an anchor. An exchange
 of anchor hashes between groups of documents finds the anchors that occur
 again. The suffixes that begin a string with such an anchor are sorted inside
 each group: by two passes over eight bytes each, which set apart most of
@@ -23,7 +23,7 @@ from filing_triage.llm import tokens as T
 
 #: Bytes from which a repeat is removed.
 LENGTH = 50
-GRAM = 20
+GRAM = 32
 #: Anchor hashes are compared in their upper 44 bits; a chance match only costs work.
 _COARSE = ~T.U64((1 << 20) - 1)
 
@@ -72,8 +72,8 @@ class _ByteTexts:
             at = at[own]
             new = np.ones(len(at), bool)
             new[1:] = at[1:] != at[:-1]
-            starts.append(own + begin)
-            places.append(np.cumsum(new) - 1 + n)
+            starts.append((own + begin).astype(np.int32))
+            places.append((np.cumsum(new) - 1 + n).astype(np.int32))
             hashes.append(grams[at[new]] & _COARSE)
             n += len(hashes[-1])
         return np.concatenate(starts), np.concatenate(places), np.concatenate(hashes)
@@ -104,19 +104,21 @@ class _ByteTexts:
         change = np.zeros(n + 1, np.int32)
         np.add.at(change, starts, 1)
         np.add.at(change, starts + LENGTH, -1)
-        gone = np.cumsum(change[:n]) > 0
-        before = np.concatenate([[0], np.cumsum(gone)])
-        n_removed = np.diff(before[self.offsets])
+        gone = np.cumsum(change[:n], dtype=np.int32) > 0
+        n_removed = self._by_text(gone)
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         borders = self.offsets[:-1][np.diff(self.offsets) > 0]
         begins[borders] = gone[borders]
-        n_spans = np.diff(np.concatenate([[0], np.cumsum(begins)])[self.offsets])
+        n_spans = self._by_text(begins)
         return pa.table({
             "doc": self.rows["doc"], "n_bytes": pa.array(np.diff(self.offsets)),
             "n_removed": pa.array(n_removed), "n_spans": pa.array(n_spans),
             "kept": T.texts_of(self.data[~gone], np.diff(self.offsets) - n_removed, self.rows["text"])})
 
+    def _by_text(self, flags: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(flags), self.offsets))
+
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut out of each text every byte inside a 50-byte string that an earlier document has.

@@ -43,7 +43,7 @@ class Block(NamedTuple):
     offsets: np.ndarray
 
 
-def blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[Block]:
+def blocks(texts: pa.Array, size: int = 1 << 18) -> Iterator[Block]:
     """The texts in blocks of about ``size`` bytes; a null text counts as empty."""
     if len(texts) == 0:
         return
@@ -75,12 +75,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the base and of its inverse, at least ``n`` of each."""
     have = _POWERS.get(0)
     if have is None or len(have[0]) < n:
-        size = max(1 << 21, n)
+        size = max(1 << 19, n)
         have = tuple(np.full(size, b, U64) for b in (_BASE, _INVERSE))
         for p in have:
             p[0] = 1
             np.multiply.accumulate(p, out=p)
-        if size == 1 << 21:
+        if size == 1 << 19:
             _POWERS[0] = have
     return have
 
