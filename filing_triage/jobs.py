@@ -543,16 +543,24 @@ def template_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reply_company_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Company names in parsed replies matched to the team's companies on the run date."""
-    parsed = replies.parse_model_replies(tables.replies(spark, source_dir))
-    return replies.reply_company_match(parsed, tables.snapshots(spark, source_dir))
+    answers = tables.replies(spark, source_dir)
+    return replies.reply_company_match(replies.parse_model_replies(answers),
+                                       _on_run_dates(tables.snapshots(spark, source_dir), answers))
+
+
+def _on_run_dates(snapshots: DataFrame, answers: DataFrame) -> DataFrame:
+    """Snapshot rows of the days on which a model was asked, a calendar-bounded list."""
+    days = [r["run_date"] for r in answers.select("run_date").distinct().collect() if r["run_date"]]
+    return runs.on_days(snapshots, days)
 
 
 def reply_rank_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each parsed model list compared with the deterministic top k of its day and team."""
-    snaps = tables.snapshots(spark, source_dir)
+    answers = tables.replies(spark, source_dir)
+    snaps = _on_run_dates(tables.snapshots(spark, source_dir), answers)
     shared_folder(spark)
     # The parse feeds three branches; checkpointing it once keeps them consistent and cheap.
-    parsed = replies.parse_model_replies(tables.replies(spark, source_dir)).checkpoint()
+    parsed = replies.parse_model_replies(answers).checkpoint()
     matched = replies.reply_company_match(parsed, snaps)
     days = parsed.where(F.col("status") == "ok").select(F.col("run_date").alias("day"))
     top = report.priority_report_by_day(snaps, tables.subscriptions(spark, source_dir),
@@ -704,19 +712,9 @@ def daily_run(spark: SparkSession, source_dir: str, as_of: dt.date | None = None
 
 
 def company_profile_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The current profile table, one row per company, after merging every snapshot row.
-
-    The rows are merged in two batches by load time, the second applied
-    twice, which leaves the same table as one merge of all rows.
-    """
-    snaps = tables.snapshots(spark, source_dir)
+    """The current profile table, one row per company, after merging every snapshot row."""
     table = f"{out_dir or run_folder(spark, 'company_profile_upsert')}/profiles"
-    cut = snaps.agg(F.percentile_approx(F.unix_micros(F.col("loaded_at").cast("timestamp")), 0.5)).first()[0]
-    early = snaps.where(F.unix_micros(F.col("loaded_at").cast("timestamp")) <= F.lit(cut))
-    late = snaps.where(F.unix_micros(F.col("loaded_at").cast("timestamp")) > F.lit(cut))
-    upsert.upsert(late, table)
-    upsert.upsert(early, table)
-    stored = upsert.upsert(early, table)
+    stored = upsert.upsert(tables.snapshots(spark, source_dir), table)
     return stored.select("companyid", "day", "loaded_at", "first_seen_day", "companyname", "uen",
                          "entity_code", "staff_grouping", "companystatus", "tier",
                          "accounting_software", "next_fye_to_file", "sb_stock_l_3mos",

@@ -56,6 +56,13 @@ def with_status(replies: DataFrame, content: str = "content") -> DataFrame:
             .drop("_value"))
 
 
+def with_lists(replies: DataFrame) -> DataFrame:
+    """Raw replies with their status and, where it is ``ok``, the parsed ``priority_list``."""
+    items = F.transform("_items", lambda item: F.struct(
+        *[F.try_variant_get(item, f"$.{f}", "string").alias(f) for f in ITEM_FIELDS]))
+    return with_status(replies).withColumn("priority_list", items).drop("_items")
+
+
 def parse_model_replies(replies: DataFrame) -> DataFrame:
     """One row per item of each well-formed reply, one NULL-item row for every other reply."""
     rows = with_status(replies)

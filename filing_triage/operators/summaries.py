@@ -81,18 +81,20 @@ def accountant_backlog(latest: DataFrame) -> DataFrame:
 
 
 def invoice_totals(latest: DataFrame) -> DataFrame:
-    """Invoice amounts summed per team, exactly: added as decimals, returned as doubles.
+    """Invoice amounts summed per team.
 
     Adding doubles one by one drifts in the last digits with the order of
-    addition. Each amount is taken as the decimal it prints as (40082.15,
-    not its binary neighbour) and the decimal sum, which does not depend
-    on the order, is returned as the nearest double.
+    addition. Amounts below 10^12 are therefore added as the decimals they
+    print as (40082.15, not its binary neighbour). Larger ones, infinities
+    and NaN are added as doubles.
     """
-    def exact_sum(c: str) -> F.Column:
-        amount = F.col(c).cast("string").try_cast("decimal(38,18)")
-        return F.sum(amount).cast("double").alias(c)
+    def total(c: str) -> F.Column:
+        usual = F.abs(c) < 1e12
+        exact = F.sum(F.when(usual, F.col(c).cast("string").cast("decimal(38,18)"))).cast("double")
+        rest = F.sum(F.when(~usual, F.col(c)))
+        return F.coalesce(exact + rest, exact, rest).alias(c)
     return latest.groupBy("staff_grouping").agg(
-        *[exact_sum(c) for c in INVOICES], F.count(F.lit(1)).alias("row_count"))
+        *[total(c) for c in INVOICES], F.count(F.lit(1)).alias("row_count"))
 
 
 def document_ages(latest: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def _days(spark: SparkSession, days) -> DataFrame:
     return spark.createDataFrame([(d,) for d in days], _DAYS)
 
 
+def on_days(snapshots: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Rows of the given days; as literals, the dates prune files and partitions in the scan."""
+    return snapshots.where(F.col("day").isin(days))
+
+
 def snapshot_days(snapshots: DataFrame, first: dt.date | None, last: dt.date | None) -> list[dt.date]:
     """The days in the range that have snapshot rows (a calendar-bounded list)."""
     rows = snapshots.select("day")
@@ -61,7 +66,8 @@ def backfill(snapshots: DataFrame, subscriptions: DataFrame, out_dir: str,
     for start in range(0, len(todo), days_per_batch):
         batch = todo[start:start + days_per_batch]
         batch_id = "b" + uuid.uuid4().hex
-        rows = report.priority_report_by_day(snapshots, subscriptions, rules, days=_days(spark, batch))
+        rows = report.priority_report_by_day(on_days(snapshots, batch), subscriptions, rules,
+                                             days=_days(spark, batch))
         (sinks.rebalanced(rows, ["as_of"]).write.mode("errorifexists")
          .partitionBy("as_of").parquet(f"{report_dir}/batch={batch_id}"))
         (_days(spark, batch).withColumn("batch", F.lit(batch_id))
@@ -85,8 +91,8 @@ def rank_changes(snapshots: DataFrame, subscriptions: DataFrame, before: dt.date
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How each team's top k moved between two as-of dates, in one aggregation."""
     spark = snapshots.sparkSession
-    rows = report.priority_report_by_day(snapshots, subscriptions, rules,
-                                         days=_days(spark, sorted({before, after})))
+    days = sorted({before, after})
+    rows = report.priority_report_by_day(on_days(snapshots, days), subscriptions, rules, days=_days(spark, days))
     per = rows.groupBy("staff_grouping", "company_id").agg(
         F.min(F.when(F.col("as_of") == F.lit(before), F.col("priority"))).alias("prev_priority"),
         F.min(F.when(F.col("as_of") == F.lit(after), F.col("priority"))).alias("curr_priority"))
@@ -102,7 +108,8 @@ def worklist_diff(snapshots: DataFrame, subscriptions: DataFrame, as_of: dt.date
     spark = snapshots.sparkSession
     before = as_of - dt.timedelta(days=1)
     # Team-company pairs do not depend on extensions, so no subscription is joined.
-    rows = (extract.current_rows_by_day(snapshots, rules, days=_days(spark, [before, as_of]))
+    days = [before, as_of]
+    rows = (extract.current_rows_by_day(on_days(snapshots, days), rules, days=_days(spark, days))
             .select("as_of", "staff_grouping", F.col("companyid").alias("company_id")))
     per = rows.groupBy("staff_grouping", "company_id").agg(
         F.max(F.col("as_of") == F.lit(as_of)).alias("_now"),
@@ -154,8 +161,10 @@ def daily_run(snapshots: DataFrame, subscriptions: DataFrame, out_dir: str, as_o
     if complete is not None and templates is not None:
         csv = requests.group_csv_text(prepared, as_of, rules)
         reqs = requests.render_requests(csv, templates, as_of, template_id)
-        calls = sinks.write_table(requests.batch_inference(reqs, complete), f"{run_dir}/model_replies")
-        sinks.write_table(replies.with_status(calls).drop("_items"), f"{run_dir}/model_status")
+        template = requests.template_row(templates, template_id)
+        options = {"model": template["model_name"], "temperature": template["temperature"]}
+        calls = sinks.write_table(requests.batch_inference(reqs, complete, options), f"{run_dir}/model_replies")
+        sinks.write_table(replies.with_lists(calls), f"{run_dir}/model_status")
     counts = (ranking.group_list(spark, rules)
               .join(prepared.groupBy("staff_grouping").agg(F.count(F.lit(1)).alias("worklist_rows")),
                     "staff_grouping", "left")

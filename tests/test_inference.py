@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import tempfile
 
 from filing_triage import jobs
+from filing_triage.plans import runs
+from filing_triage.rules import DEFAULT_RULES
 
 
 def _source():
@@ -76,3 +79,18 @@ def test_daily_run_stores_the_model_stage_only_when_a_model_is_given(spark):
     without = f"{shared_folder(spark)}/tests/daily_plain/{uuid.uuid4().hex}"
     jobs.daily_run(spark, _source(), out_dir=without)
     assert not path_exists(spark, f"{current_run_dir(spark, without, day)}/model_replies")
+
+
+def test_daily_run_passes_the_templates_options_and_stores_the_lists(spark):
+    def telling_model(messages, **options):
+        # A made-up reply that repeats the options it was called with.
+        return json.dumps({"priority_list": [{"company_name": options["model"], "priority": "1",
+                                              "priority_reason": str(options["temperature"])}]})
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.daily_run(spark, _source(), out_dir=out, complete=telling_model)
+    run_dir = runs.current_run_dir(spark, out, DEFAULT_RULES.as_of)
+    template = spark.read.parquet(f"{_source()}/prompt_templates.parquet").where("template_id = 'v1'").first()
+    lists = [r.priority_list for r in spark.read.parquet(f"{run_dir}/model_status").collect()]
+    assert lists and all([tuple(i) for i in items] == [(template.model_name, "1", str(template.temperature))]
+                         for items in lists)

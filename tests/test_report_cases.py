@@ -79,3 +79,14 @@ def test_team_without_rows_gets_empty_list(spark):
     assert set(nested) == set(DEFAULT_RULES.groups)
     assert nested["ampoc 1"][0] == ["A"] and nested["ampoc 1"][1][0].priority == "1"
     assert nested["ampoc 2"] == ([], [])
+
+
+def test_very_large_and_undefined_invoices_count(spark):
+    from filing_triage.operators import summaries
+
+    rows = [("a", 1e21), ("a", 5.0), ("b", float("nan")), ("b", 7.0), ("c", 0.1), ("c", 0.2), ("d", None)]
+    amounts = spark.createDataFrame(rows, "staff_grouping string, x double")
+    for c in summaries.INVOICES:
+        amounts = amounts.withColumn(c, amounts["x"])
+    got = {r[0]: r[1] for r in summaries.invoice_totals(amounts).collect()}
+    assert got["a"] == 1e21 + 5.0 and got["b"] != got["b"] and got["c"] == 0.3 and got["d"] is None
