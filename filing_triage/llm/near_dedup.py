@@ -189,14 +189,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     first = classes.select(*sets, F.col("representative").alias("doc_id"))
     members = stored(_buckets(signed.join(first, ["doc_id", *sets], "left_semi").distinct()),
                      "near_dedup_buckets")
-    full = (texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    # The members grow with the documents, so they are sorted and merged at every size.
+    full = (texts.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
             .mapInArrow(_sets, "doc_id long, shingles binary, sketch binary"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = (members.withColumn("part", part).withColumn("_other", other)
              .select("band", "value", "doc_id", "part", F.least("part", "_other").alias("first"),
                      F.greatest("part", "_other").alias("second")))
-    links = (dealt.join(full, "doc_id").groupBy("band", "value", "first", "second")
+    links = (dealt.hint("merge").join(full, "doc_id").groupBy("band", "value", "first", "second")
              .applyInArrow(_link, "a long, b long"))
     # A document that has several texts also links their classes.
     repeated = signed.groupBy("doc_id").count().where("count > 1")
