@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
 # Unicode white space at either end of the text.
@@ -43,3 +46,58 @@ def normalise_name(name: str | None) -> str | None:
 def name_key(names: pd.Series) -> pd.Series:
     """The comparison key of company names, computed in Arrow batches."""
     return names.map(normalise_name, na_action="ignore")
+
+
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _json_text(value: object) -> str | None:
+    """A string as it is, a number as written, NULL for null, anything else as compact JSON."""
+    if value is None:
+        return None
+    # Half of a surrogate pair is valid in JSON but not in UTF-8.
+    return (value if isinstance(value, str) else _compact(value)).encode(
+        "utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _compact(value: object) -> str:
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+ITEM_FIELDS = ["company_name", "priority", "priority_reason"]
+_REPLY = pa.struct([("is_json", pa.bool_()), ("has_list", pa.bool_()),
+                    ("items", pa.list_(pa.struct([(f, pa.string()) for f in ITEM_FIELDS])))])
+
+
+def read_priority_list(text: str | None) -> dict:
+    """Whether a text is one strict JSON value, has a ``priority_list``, and the list's items.
+
+    ``items`` is None unless all of them are objects. Of a repeated key the
+    last value counts. A value nested too deeply for the parser is not JSON.
+    """
+    try:
+        value = json.loads(text or "", parse_int=_Number, parse_float=_Number, parse_constant=_no_constant)
+        found = value.get("priority_list") if isinstance(value, dict) else None
+        items = None
+        if isinstance(found, list) and all(isinstance(item, dict) for item in found):
+            items = [{f: _json_text(item.get(f)) for f in ITEM_FIELDS} for item in found]
+    except (ValueError, RecursionError):
+        return {"is_json": False, "has_list": False, "items": None}
+    return {"is_json": True, "has_list": isinstance(found, list), "items": items}
+
+
+@arrow_udf(from_arrow_type(_REPLY))
+def priority_list(texts: pa.Array) -> pa.Array:
+    """``read_priority_list`` of each text, computed in Arrow batches."""
+    return pa.array([read_priority_list(t) for t in texts.to_pylist()], _REPLY)

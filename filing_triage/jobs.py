@@ -612,9 +612,7 @@ def llm_priority_report(spark: SparkSession, source_dir: str, complete: requests
     stored = batch_inference(spark, source_dir, complete, rules.as_of, template_id, candidates)
     parsed = replies.with_status(stored)
     items = parsed.select("staff_grouping", "status", "content", "error",
-                          F.transform(F.coalesce("_items", F.array()), lambda x: F.struct(
-                              *[F.try_variant_get(x, f"$.{f}", "string").alias(f)
-                                for f in replies.ITEM_FIELDS])).alias("priority_list"))
+                          F.coalesce("priority_list", F.array()).alias("priority_list"))
     teams = ranking.group_list(spark, rules)
     out = teams.join(items, "staff_grouping", "left")
     return out.select(

@@ -92,8 +92,9 @@ def late_rows(snapshots: DataFrame, late_after_days: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count(F.when(F.col("loaded_at") >= cutoff, True)).alias("late"),
         F.max("loaded_at").alias("_latest"))
-    delay = (F.unix_micros(F.col("_latest").cast("timestamp"))
-             - F.unix_micros(midnight.cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # Wall-clock times are subtracted as they are, whatever the session's time zone.
+    seconds = (F.col("_latest") - midnight).cast("interval second").cast("decimal(18,6)")
+    delay = (seconds * 1_000_000).cast("long") / F.lit(3_600_000_000.0)
     return per_day.select("day", "row_count", "late", delay.alias("max_delay_hours"))
 
 

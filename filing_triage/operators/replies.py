@@ -1,14 +1,12 @@
 """Model replies: cleaning, strict parsing, monitoring and checks.
 
-Parsing stays in the JVM: the cleaned text is wrapped as ``[text]`` and
-parsed as a variant, which succeeds only when the text is exactly one
-JSON value (the variant parser alone would accept trailing prose). The
-shape is then checked with typed ``try_variant_get`` casts.
+Python's JSON parser reads the cleaned texts in Arrow batches: it accepts
+exactly one strict JSON value and keeps numbers as they were written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filing_triage.functions import text
@@ -16,62 +14,33 @@ from filing_triage.operators import extract
 from filing_triage.rules import DEFAULT_RULES, Rules
 from filing_triage.session import ship_package
 
-ITEM_FIELDS = ["company_name", "priority", "priority_reason"]
 PARSED_COLUMNS = ["reply_id", "staff_grouping", "run_date", "status", "item_no",
                   "company_name", "priority", "priority_reason"]
 PLACEHOLDERS = ["today_date", "json_format", "csv_data"]
 
 
-def _single_value(cleaned: Column) -> Column:
-    """The JSON value the text consists of, or NULL when it is not exactly one value.
-
-    The variant parser stops after the first value and ignores what
-    follows, so the text is parsed twice, as ``[text]`` and as
-    ``{"v":text}``: any trailing text makes one of them fail, since it
-    cannot close both an array and an object.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit("]")))
-    boxed = F.try_parse_json(F.concat(F.lit('{"v":'), cleaned, F.lit("}")))
-    values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when((F.size(values) == 1) & boxed.isNotNull(), F.element_at(values, 1))
-
-
-def _is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-
-
 def with_status(replies: DataFrame, content: str = "content") -> DataFrame:
-    """Adds ``cleaned``, ``status`` and the parsed ``_items`` array to raw replies."""
-    cleaned = text.strip_code_fence(F.col(content))
-    rows = replies.withColumn("cleaned", cleaned).withColumn("_value", _single_value(F.col("cleaned")))
-    items = F.try_variant_get(F.col("_value"), "$.priority_list", "array<variant>")
-    shape_ok = (_is_object(F.col("_value")) & items.isNotNull()
-                & F.forall(items, lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNotNull()))
+    """Adds ``cleaned``, ``status`` and, where it is ``ok``, the parsed ``priority_list`` to raw replies."""
+    ship_package(replies.sparkSession)
+    rows = (replies.withColumn("cleaned", text.strip_code_fence(F.col(content)))
+            .withColumn("_reply", text.priority_list("cleaned")))
     status = (F.when(F.col(content).isNull(), "call_failed")
-              .when(F.col("_value").isNull(), "invalid_json")
-              .when(~F.coalesce(shape_ok, F.lit(False)), "wrong_shape")
+              .when(~F.col("_reply.is_json"), "invalid_json")
+              .when(F.col("_reply.items").isNull(), "wrong_shape")
               .otherwise("ok"))
     return (rows.withColumn("status", status)
-            .withColumn("_items", F.when(F.col("status") == "ok", items))
-            .drop("_value"))
-
-
-def with_lists(replies: DataFrame) -> DataFrame:
-    """Raw replies with their status and, where it is ``ok``, the parsed ``priority_list``."""
-    items = F.transform("_items", lambda item: F.struct(
-        *[F.try_variant_get(item, f"$.{f}", "string").alias(f) for f in ITEM_FIELDS]))
-    return with_status(replies).withColumn("priority_list", items).drop("_items")
+            .withColumn("priority_list", F.col("_reply.items"))
+            .drop("_reply"))
 
 
 def parse_model_replies(replies: DataFrame) -> DataFrame:
     """One row per item of each well-formed reply, one NULL-item row for every other reply."""
-    rows = with_status(replies)
-    exploded = rows.select("reply_id", "staff_grouping", "run_date", "status",
-                           F.posexplode_outer("_items").alias("_pos", "_item"))
+    exploded = with_status(replies).select("reply_id", "staff_grouping", "run_date", "status",
+                                           F.posexplode_outer("priority_list").alias("_pos", "_item"))
     return exploded.select(
         "reply_id", "staff_grouping", "run_date", "status",
         (F.col("_pos") + 1).cast("bigint").alias("item_no"),
-        *[F.try_variant_get(F.col("_item"), f"$.{f}", "string").alias(f) for f in ITEM_FIELDS])
+        *[F.col(f"_item.{f}").alias(f) for f in text.ITEM_FIELDS])
 
 
 def rejected_replies(replies: DataFrame) -> DataFrame:
@@ -92,10 +61,8 @@ def template_check(templates: DataFrame) -> DataFrame:
     tmpl = F.col("user_template")
     found = F.array_distinct(F.regexp_extract_all(tmpl, F.lit(r"\{([\p{L}\p{Nd}_]+)\}"), 1))
     others = F.array_sort(F.filter(found, lambda p: ~p.isin(*PLACEHOLDERS)))
-    first = _single_value(F.col("json_format"))
-    json_ok = F.coalesce(
-        _is_object(first) & F.try_variant_get(first, "$.priority_list", "array<variant>").isNotNull(),
-        F.lit(False))
+    ship_package(templates.sparkSession)
+    json_ok = text.priority_list("json_format")["has_list"]
     checks = [F.coalesce(tmpl.contains("{" + p + "}"), F.lit(False)).alias(f"has_{p}")
               for p in PLACEHOLDERS]
     rows = templates.select("template_id", *checks, others.alias("other_placeholders"),

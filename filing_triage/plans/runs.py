@@ -164,7 +164,7 @@ def daily_run(snapshots: DataFrame, subscriptions: DataFrame, out_dir: str, as_o
         template = requests.template_row(templates, template_id)
         options = {"model": template["model_name"], "temperature": template["temperature"]}
         calls = sinks.write_table(requests.batch_inference(reqs, complete, options), f"{run_dir}/model_replies")
-        sinks.write_table(replies.with_lists(calls), f"{run_dir}/model_status")
+        sinks.write_table(replies.with_status(calls), f"{run_dir}/model_status")
     counts = (ranking.group_list(spark, rules)
               .join(prepared.groupBy("staff_grouping").agg(F.count(F.lit(1)).alias("worklist_rows")),
                     "staff_grouping", "left")

@@ -59,7 +59,11 @@ def csv_text(c, kind) -> object:
     """One CSV field: dates as yyyy-MM-dd, timestamps with microseconds, NULL empty."""
     if isinstance(kind, DateType):
         return F.date_format(c, "yyyy-MM-dd")
-    if isinstance(kind, (TimestampNTZType, TimestampType)):
+    if isinstance(kind, TimestampNTZType):
+        # As text it keeps its wall-clock time; date_format would pass through the session's time zone.
+        parts = F.split(c.cast("string"), "[.]")
+        return F.concat(parts[0], F.lit("."), F.rpad(F.coalesce(F.get(parts, F.lit(1)), F.lit("")), 6, "0"))
+    if isinstance(kind, TimestampType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return c.cast("string")
 

@@ -32,6 +32,8 @@ CASES = [
     (15, '{"priority_list": []}]{"x": 1', "invalid_json"),
     (16, '{"priority_list": []}}{"x": 1', "invalid_json"),
     (17, '"just text"', "wrong_shape"),
+    (18, '{"priority_list": [], "priority_list": [{"priority": 1}]}', "ok"),
+    (19, '{"priority_list": [{"priority": NaN}]}', "invalid_json"),
 ]
 
 
@@ -61,6 +63,16 @@ def test_items_and_failures_stay_visible(spark):
     assert [r.company_name for r in by_reply[2]] == [r.company_name for r in by_reply[1]]
 
 
+def test_numbers_keep_their_text(spark):
+    # Invented values: numbers as a model may write them, and half of a surrogate pair.
+    written = ["1.0", "1.50", "1e2", "-0", "1" * 41, "true", '{"a":1.50}']
+    items = ", ".join(f'{{"priority": {n}}}' for n in [*written, '"\\ud800"', "null"])
+    df = spark.createDataFrame([(1, "t", None, '{"priority_list": [' + items + "]}")],
+                               "reply_id long, staff_grouping string, run_date date, content string")
+    rows = replies.parse_model_replies(df).orderBy("item_no").collect()
+    assert [r.priority for r in rows] == [*written, "\ufffd", None]
+
+
 def test_fence_keeps_inner_text(spark):
     df = spark.createDataFrame([("　```json\n{\"a\": \" x \"}\n``` ",)], "content string")
     from filing_triage.functions.text import strip_code_fence

@@ -85,3 +85,19 @@ def test_ingest_splits_rows_between_table_and_quarantine(spark):
     raw = spark.read.parquet(tables.table_path(odd, "portfolio_snapshots"))
     assert stored.agg(F.sum("copies")).first()[0] == raw.count()
     assert spark.read.parquet(f"{out}/portfolio_snapshots").count() == raw.distinct().count()
+
+
+def test_wall_clock_times_ignore_the_session_time_zone(spark):
+    """Over the night on which New York skips the hour from two to three."""
+    from filing_triage.operators import history
+    rows = spark.sql("""SELECT DATE'2026-03-08' AS day, TIMESTAMP_NTZ'2026-03-09 02:30:00.5' AS loaded_at
+                        UNION ALL SELECT DATE'2026-03-07', TIMESTAMP_NTZ'2026-03-08 02:30:00'""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        delays = {str(r.day): r.max_delay_hours for r in history.late_rows(rows).collect()}
+        lines = {r[0] for r in rows.select(sinks.csv_line(rows, ["day", "loaded_at"])).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert delays == {"2026-03-07": 26.5, "2026-03-08": (26.5 * 3600 + 0.5) / 3600}
+    assert lines == {"2026-03-07,2026-03-08 02:30:00.000000", "2026-03-08,2026-03-09 02:30:00.500000"}
