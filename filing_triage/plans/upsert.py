@@ -1,9 +1,9 @@
 """A current profile table with one row per company, upserted from snapshot rows.
 
-The table is stored as numbered versions (a ``version`` partition
-column); a merge reads the latest version, combines it with the new rows
-in one aggregation per company and writes the next version, so readers
-never see a half-written table and re-applying a batch changes nothing.
+The table is stored as numbered versions, each in a folder of its own; a
+merge reads the latest finished version, combines it with the new rows in
+one aggregation per company and writes the next version, so readers never
+see a half-written table and re-applying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -11,18 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filing_triage.session import path_exists
+from filing_triage.session import versions
 
 
-def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
-    """The newest version number and its rows, or (0, None) for a new table."""
-    if not path_exists(spark, table):
-        return 0, None
-    stored = spark.read.parquet(table)
-    newest = stored.agg(F.max("version")).first()[0]
-    if newest is None:
-        return 0, None
-    return int(newest), stored.where(F.col("version") == newest).drop("version")
+def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows of the newest finished version, or None for a new table."""
+    finished = versions(spark, table)
+    return spark.read.parquet(f"{table}/version={finished[-1]}") if finished else None
 
 
 def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
@@ -43,7 +38,6 @@ def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
 def upsert(rows: DataFrame, table: str) -> DataFrame:
     """Merge ``rows`` into the profile table at ``table``; returns the new version."""
     spark = rows.sparkSession
-    version, current = latest_version(spark, table)
-    merged = merge(current, rows).withColumn("version", F.lit(version + 1))
-    merged.write.mode("append").partitionBy("version").parquet(table)
-    return latest_version(spark, table)[1]
+    number = max(versions(spark, table, finished=False), default=0) + 1
+    merge(latest_version(spark, table), rows).write.parquet(f"{table}/version={number}")
+    return latest_version(spark, table)

@@ -82,3 +82,14 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def versions(spark: SparkSession, table: str, finished: bool = True) -> list[int]:
+    """Numbers of a table's ``version=N`` folders, in order.
+
+    Spark marks a folder with ``_SUCCESS`` once all of it is written; others
+    are still being written, or were left by a run that stopped.
+    """
+    names = [name for name in list_folders(spark, table) if name.startswith("version=")]
+    return sorted(int(name.split("=", 1)[1]) for name in names
+                  if not finished or path_exists(spark, f"{table}/{name}/_SUCCESS"))

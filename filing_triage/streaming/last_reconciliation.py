@@ -6,7 +6,7 @@ per ``uen``, a size bounded by the registration numbers, not by the rows
 read), which is written as the next numbered version: batch ``n`` writes
 version ``n + 1``. A replayed batch rewrites the same version from the
 same state, so restarts neither lose nor double count, and readers always
-see a complete table (the newest version). A late row for an old day
+see a complete table (the newest finished version). A late row for an old day
 still counts, since the state is a maximum over all days.
 """
 
@@ -15,18 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filing_triage.session import list_folders
+from filing_triage.session import versions
 from filing_triage.sources import schemas
 from filing_triage.streaming import drain, read_exports, stream_partitions
 
 
-def _version(spark: SparkSession, table: str) -> int | None:
-    """The newest version number, from the folder names."""
-    versions = [int(name.split("=", 1)[1]) for name in list_folders(spark, table)
-                if name.startswith("version=")]
-    return max(versions) if versions else None
-
-
 def _rows(spark: SparkSession, table: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{table}/version={version}")
 
@@ -51,10 +44,10 @@ def start(spark: SparkSession, source: str, table: str, checkpoint: str, files_p
 
 def current(spark: SparkSession, table: str) -> DataFrame:
     """The stored table's newest version: one row per ``uen``, NULL included."""
-    version = _version(spark, table)
-    if version is None:
+    finished = versions(spark, table)
+    if not finished:
         return spark.createDataFrame([], "uen string, recon_xero date")
-    return _rows(spark, table, version).select("uen", "recon_xero")
+    return _rows(spark, table, finished[-1]).select("uen", "recon_xero")
 
 
 def run(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -109,6 +109,21 @@ def test_upsert_keeps_newest_day_and_is_idempotent(spark):
     assert rows["B"].day == dt.date(2026, 4, 20)
 
 
+def test_unfinished_versions_are_not_read(spark):
+    table = _fresh(spark, "unfinished")
+    rows = snapshots(spark, [snapshot(companyid="A"), snapshot(companyid="B")])
+    upsert.upsert(rows, table)
+    # A stopped run leaves some rows behind, without the mark that ends a write.
+    (rows.where("companyid = 'A'").withColumn("recon_xero", F.col("day"))
+     .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/version=2"))
+    assert upsert.latest_version(spark, table).count() == 2
+    assert upsert.upsert(rows, table).count() == 2
+    half = _fresh(spark, "half")
+    spark.range(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{half}/version=1")
+    assert last_reconciliation.current(spark, half).count() == 0
+
+
 def test_daily_run_twice_leaves_the_same_outputs(spark):
     from filing_triage.plans.runs import current_run_dir
     out = _fresh(spark, "daily")
