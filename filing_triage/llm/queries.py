@@ -68,8 +68,7 @@ def document_quality(spark: SparkSession, source_dir: str, ranks_path: str | Non
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Toxicity:
     """Learn from the labelled documents that are not held out."""
-    labelled = (docs.where(~language.held_out()).select("doc_id", "text")
-                .join(labels.select("doc_id", "toxic").dropDuplicates(["doc_id"]), "doc_id"))
+    labelled = toxicity.labelled_texts(docs.where(~language.held_out()), labels)
     return toxicity.learn_toxicity(labelled, "doc_id", "text", "toxic")
 
 

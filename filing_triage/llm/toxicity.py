@@ -164,6 +164,25 @@ def _vectors(features: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """About ``LEARN_DOCS`` documents (doc_id, text) with their label (doc_id, toxic).
+
+    Ids are matched and chosen first, so that only the chosen texts are read
+    on; the choice is bounded and can be sent to every executor. Where labels
+    of one id differ, the highest counts.
+    """
+    known = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
+    known = stored(known, "toxicity_labels")
+    return docs.select("doc_id", "text").join(F.broadcast(_chosen(known, "doc_id")), "doc_id")
+
+
+def _chosen(rows: DataFrame, doc_id: str) -> DataFrame:
+    """About ``LEARN_DOCS`` of the rows, by a hash of their id."""
+    share = min(1.0, LEARN_DOCS / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < 1_000_000 * share)
+
+
 def learn_toxicity(labelled: DataFrame, doc_id: str, text: str, toxic: str) -> Toxicity:
     """Learn from labelled texts (0 or 1), at most about ``LEARN_DOCS`` of them.
 
@@ -172,9 +191,7 @@ def learn_toxicity(labelled: DataFrame, doc_id: str, text: str, toxic: str) -> T
     calibration. Without texts of both labels every score is 0.
     """
     labelled = labelled.where(F.col(toxic).isin(0, 1) & F.col(text).isNotNull())
-    share = min(1.0, LEARN_DOCS / max(1, labelled.count()))
-    order = F.pmod(F.xxhash64(doc_id), F.lit(1_000_000))
-    rows = stored(labelled.where(order < 1_000_000 * share)
+    rows = stored(_chosen(labelled, doc_id)
                   .select(F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text"),
                           F.pmod(F.xxhash64(F.lit("fold"), doc_id), F.lit(10)).cast("int").alias("fold")),
                   "toxicity_labelled")
