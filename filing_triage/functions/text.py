@@ -31,6 +31,11 @@ def strip_code_fence(content: Column) -> Column:
     return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
+def plain(value: Column) -> Column:
+    """Lower-case text without outer white space."""
+    return F.lower(F.regexp_replace(value, _OUTER_SPACE, ""))
+
+
 _SPACES = re.compile(r"\s+")
 
 

@@ -19,6 +19,7 @@ from filing_triage.functions import text
 from filing_triage.operators import (
     clean,
     extract,
+    filings,
     history,
     identity,
     ranking,
@@ -27,7 +28,7 @@ from filing_triage.operators import (
     sampling,
     summaries,
 )
-from filing_triage.plans import ingest, report, runs, upsert
+from filing_triage.plans import ingest, report, report_checks, runs, upsert
 from filing_triage.rules import DEFAULT_RULES, Rules
 from filing_triage.session import run_folder, shared_folder
 from filing_triage.sources import sinks, tables
@@ -363,13 +364,13 @@ def nest_priority_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every change of a company's status between consecutive present days."""
-    latest = history.latest_loads(tables.snapshots(spark, source_dir), ["companystatus"])
+    latest = history.company_days(tables.snapshots(spark, source_dir), ["companystatus"])
     return history.changes(latest, "companystatus", "from_status", "to_status")
 
 
 def team_reassignments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every move of a company between teams over the snapshot history."""
-    latest = history.latest_loads(tables.snapshots(spark, source_dir), ["staff_grouping"])
+    latest = history.company_days(tables.snapshots(spark, source_dir), ["staff_grouping"])
     return history.changes(latest, "staff_grouping", "from_group", "to_group")
 
 
@@ -767,6 +768,94 @@ def report_stability(spark: SparkSession, source_dir: str) -> DataFrame:
                                  tables.subscriptions(spark, source_dir))
 
 
+# --- checks on past reports ---------------------------------------------------------
+
+def report_coverage(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """For every company of the day, its place in the report or why it has none."""
+    rules = _rules(None, as_of=as_of)
+    return report_checks.coverage(tables.snapshots(spark, source_dir),
+                                  tables.subscriptions(spark, source_dir), rules.as_of, rules)
+
+
+def report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places in past daily reports that late or corrected snapshot rows have changed."""
+    return report_checks.restatements(tables.snapshots(spark, source_dir),
+                                      tables.subscriptions(spark, source_dir))
+
+
+def report_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the companies of the daily top tens went on to file, and how soon."""
+    return filings.report_outcomes(priority_report_backfill(spark, source_dir),
+                                   filing_outcomes(spark, source_dir))
+
+
+# --- company history and filings ----------------------------------------------------
+
+def company_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The periods in which each company's master data stayed the same, stored as a table."""
+    out_dir = out_dir or run_folder(spark, "company_history")
+    return sinks.write_table(history.company_periods(tables.snapshots(spark, source_dir)),
+                             f"{out_dir}/periods")
+
+
+def gap_filled_snapshots(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The snapshot history with the days that companies skip filled in, stored by day."""
+    out_dir = out_dir or run_folder(spark, "gap_filled_snapshots")
+    stored = sinks.write_table(history.gap_filled(tables.snapshots(spark, source_dir)),
+                               f"{out_dir}/snapshots", partition_by=("day",))
+    return stored.select("companyid", "day", "source_day", "filled", "loaded_at", "entity_code",
+                         "staff_grouping", "companystatus", "next_fye_to_file", *history.STOCK_COLUMNS)
+
+
+def filing_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every filing seen in the snapshot history and whether it met its deadline."""
+    return filings.filing_outcomes(tables.snapshots(spark, source_dir),
+                                   tables.subscriptions(spark, source_dir))
+
+
+def filing_forecast(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2026, 4, 16),
+                    horizon_days: int = 14) -> DataFrame:
+    """How likely each current company is to file within the next two weeks."""
+    return filings.filing_forecast(tables.snapshots(spark, source_dir), as_of, horizon_days)
+
+
+def full_company_profile(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """The complete profile of today's companies for dashboards, stored as a table."""
+    rules = _rules(None, as_of=as_of)
+    out_dir = out_dir or run_folder(spark, "full_company_profile")
+    rows = extract.full_company_profile(tables.snapshots(spark, source_dir),
+                                        tables.clients(spark, source_dir), rules.as_of, rules)
+    return sinks.write_table(rows, f"{out_dir}/profiles")
+
+
+def plan_subscription_audit(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Products in a current company's plan without a live subscription, and the reverse."""
+    rules = _rules(None, as_of=as_of)
+    latest = _latest_current(spark, source_dir, rules, ["tier"])
+    return extract.plan_audit(latest, tables.subscriptions(spark, source_dir), rules)
+
+
+# --- model calls -------------------------------------------------------------------
+
+def delivered_priority_lists(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The list the model delivered for each scheduled day and team.
+
+    Stored by run date, with one JSON document per run date keyed by team;
+    teams without a usable list stay in the table but not in the document.
+    """
+    out_dir = out_dir or run_folder(spark, "delivered_priority_lists")
+    lists = sinks.write_table(replies.delivered_lists(tables.calls(spark, source_dir)), f"{out_dir}/lists",
+                              partition_by=("run_date",))
+    sinks.export_daily_json(lists.where(F.col("call_id").isNotNull()), f"{out_dir}/documents", "run_date")
+    return replies.delivered_items(lists)
+
+
+def model_reply_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and template, how long replies took after the scheduled run and how many calls failed."""
+    return replies.reply_latency(tables.calls(spark, source_dir))
+
+
 # --- scans -------------------------------------------------------------------------
 
 def scan_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:

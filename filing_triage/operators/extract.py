@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filing_triage.functions import classify as C
+from filing_triage.functions import text
 from filing_triage.rules import DEFAULT_RULES, Rules
 
 WORKLIST_COLUMNS = [
@@ -113,18 +114,28 @@ def client_defaults(joined: DataFrame) -> DataFrame:
             .withColumn("cessation_date", F.to_date(F.col("cessation_date"))))
 
 
-def eligible_extensions(subscriptions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Live filing-extension subscriptions (exact text, NULL statuses rejected)."""
+def live_subscriptions(subscriptions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Subscriptions neither of whose statuses is dead (exact text, NULL statuses rejected)."""
     return subscriptions.where(
-        (F.col("type") == rules.extension_type)
-        & (F.col("internalname") == rules.extension_product)
-        & F.col("original_status").isNotNull()
+        F.col("original_status").isNotNull()
         & ~F.col("original_status").isin(*rules.dead_original_statuses)
         & F.col("company_status").isNotNull()
         & ~F.col("company_status").isin(*rules.dead_company_statuses)
     )
 
 
+def eligible_extensions(subscriptions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Live filing-extension subscriptions (exact text)."""
+    return live_subscriptions(subscriptions, rules).where(
+        (F.col("type") == rules.extension_type) & (F.col("internalname") == rules.extension_product))
+
+
+def extension_holders(subscriptions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each company with an eligible extension once, as ``_ext_company``."""
+    return (eligible_extensions(subscriptions, rules)
+            .select(F.col("company").alias("_ext_company")).distinct())
+
+
 def join_extension(current: DataFrame, subscriptions: DataFrame,
                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each current row paired with every eligible extension of its company, or once without."""
@@ -170,8 +181,7 @@ def distinct_worklist(current: DataFrame, subscriptions: DataFrame, rules: Rules
     """
     rows = worklist_projection(current.withColumn("eot_extension", F.lit(None).cast("string")),
                                rules, keys).drop("eot_extension").dropDuplicates()
-    holders = (eligible_extensions(subscriptions, rules)
-               .select(F.col("company").alias("_ext_company")).distinct())
+    holders = extension_holders(subscriptions, rules)
     joined = rows.join(holders, rows["company_id"] == holders["_ext_company"], "left")
     eot = F.when(F.col("_ext_company").isNotNull(), F.lit(rules.extension_product))
     return joined.select(*keys, *[eot.alias(c) if c == "eot_extension" else F.col(c)
@@ -210,30 +220,79 @@ def extract_by_group(snapshots: DataFrame, subscriptions: DataFrame, as_of: dt.d
     return rows.select(F.concat(F.lit("df_"), position.cast("string")).alias("frame"), "*")
 
 
-def company_profile(snapshots: DataFrame, clients: DataFrame, as_of: dt.date,
-                    rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The classified profile of today's companies, before the worklist projection."""
+# Snapshot columns that the full profile repeats under the names dashboards use.
+LATEST_ACTIVITY = {
+    "latest_created_receipt_creation_dt": "r_max_createdat",
+    "latest_bank_statement_bsm_creation_dt": "bsm_createdat",
+    "latest_bank_transaction_sb_transaction_dt": "sb_max_trans_dt",
+    "latest_reconciliation_sb_transaction_dt": "sb_max_recon_trans_dt",
+    "latest_bank_transaction_xero_account_transaction": "transactiondate",
+    "latest_bank_transaction_xero_ui_path": "max_statement",
+}
+PROFILE_COLUMNS = ["company_id", "loaded_at", "staff_grouping", "status", "exemption",
+                   "is_core_client", "cessation_date", "plan", "nd", "accounting_clients_software",
+                   "company_accounting_status", "active_or_not", "active_category_breakdown",
+                   "not_active_category_breakdown", "invoice_amount_re_nonacc", "accountant",
+                   "latest_reconciliation_date_xero_xero_client"]
+FULL_PROFILE_COLUMNS = [
+    "company_id", "loaded_at", "staff_grouping", "companyname", "exemption", "reason_exemption",
+    "is_core_client", "entity_code", "uen", "status", "plan", "accounting_client_status", "createdat",
+    "incorporation_date", "last_filed_fye", "next_fye_to_file", "invoice_amount_re",
+    "invoice_amount_re_nonacc", "invoice_amount_ot", "invoice_amount_ot_disc",
+    "receipts_in_inbox_coding_engine", "receipts_in_inbox_dext", "receipts_in_inbox_hubdoc",
+    "doc_count", "l_1_month_bucket", "b_1_3_months_bucket", "b_3_6_months_bucker",
+    "b_6_12_months_bucket", "m_12_months_bucket", "sb_stock_l_3mos", "xero_stock_l_3mos", "nd",
+    "cessation_date", "ptf_lead_name", "accountant", "accounting_clients_software",
+    "company_accounting_status", "accounting_software", "r_max_createdat", "bsm_createdat",
+    "transactiondate", "max_statement", "sb_max_trans_dt", "sb_stock_m_3mos", "xero_stock_m_3mos",
+    *LATEST_ACTIVITY, "latest_reconciliation_date_xero_xero_client", "active_or_not",
+    "active_category_breakdown", "not_active_category_breakdown"]
+
+
+def full_company_profile(snapshots: DataFrame, clients: DataFrame, as_of: dt.date,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Everything known of today's companies: classes, dates, documents, amounts, latest activity.
+
+    Repeated snapshot rows and repeated client attributes each give rows of their own.
+    """
     current = current_rows(snapshots, as_of, rules)
     rows = client_defaults(join_client_attributes(current, clients))
     rows = join_last_reconciliation(rows, snapshots)
     rows = C.with_classes(rows, as_of, rules)
-    on_day = F.col("day") == C.as_date(as_of)
-    return rows.select(
-        F.col("companyid").alias("company_id"),
-        "loaded_at",
-        "staff_grouping",
-        F.col("companystatus").alias("status"),
-        "exemption",
-        "is_core_client",
-        "cessation_date",
-        C.billing_plan(F.col("tier"), rules).alias("plan"),
-        C.nd_flag(F.col("nd_cnt_active")).alias("nd"),
-        C.software_label(F.col("accounting_software"), rules).alias("accounting_clients_software"),
-        "company_accounting_status",
-        "active_or_not",
-        "active_category_breakdown",
-        "not_active_category_breakdown",
-        F.when(on_day, F.col("invoice_amount_re_acc")).alias("invoice_amount_re_nonacc"),
-        F.col("a_tl_name").alias("accountant"),
-        "latest_reconciliation_date_xero_xero_client",
-    )
+    return rows.withColumns({
+        "company_id": F.col("companyid"),
+        "status": F.col("companystatus"),
+        "plan": C.billing_plan(F.col("tier"), rules),
+        "nd": C.nd_flag(F.col("nd_cnt_active")),
+        "accounting_clients_software": C.software_label(F.col("accounting_software"), rules),
+        "invoice_amount_re_nonacc": F.col("invoice_amount_re_acc"),
+        "accountant": F.col("a_tl_name"),
+        **{name: F.col(source) for name, source in LATEST_ACTIVITY.items()},
+    }).select(*FULL_PROFILE_COLUMNS)
+
+
+def company_profile(snapshots: DataFrame, clients: DataFrame, as_of: dt.date,
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The classified profile of today's companies, before the worklist projection."""
+    return full_company_profile(snapshots, clients, as_of, rules).select(*PROFILE_COLUMNS)
+
+
+def plan_audit(latest: DataFrame, subscriptions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Products that only a company's plan has, or only its live subscriptions.
+
+    ``latest`` holds one row per current company. Names are compared without
+    outer white space and case.
+    """
+    products = [*rules.tier_yearly, *rules.tier_monthly]
+    parts = F.transform(F.split("tier", ","), text.plain)
+    planned = latest.select("companyid", "staff_grouping", parts.alias("_parts"),
+                            F.explode(F.array(*[F.lit(p) for p in products])).alias("product"))
+    held = (live_subscriptions(subscriptions, rules)
+            .select(F.col("company").alias("companyid"), text.plain(F.col("internalname")).alias("product"))
+            .where(F.col("product").isin(products)).distinct().withColumn("_held", F.lit(True)))
+    in_plan = F.coalesce(F.array_contains("_parts", F.col("product")), F.lit(False))
+    finding = (F.when(in_plan & F.col("_held").isNull(), "not_subscribed")
+               .when(~in_plan & F.col("_held"), "not_planned"))
+    return (planned.join(held, ["companyid", "product"], "left").withColumn("finding", finding)
+            .where(F.col("finding").isNotNull())
+            .select("companyid", "product", "staff_grouping", "finding"))

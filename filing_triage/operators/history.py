@@ -3,9 +3,11 @@
 The snapshot holds exact repeats and re-loads of a company-day with a
 later ``loaded_at``. ``latest_loads`` keeps one row per (company, day):
 an aggregation with ``max_by``, which combines map-side, so repeats
-collapse before the shuffle. Per-company windows (transitions, trailing
-averages) partition by company, whose history is bounded by the number
-of days, never by a team or a placeholder value.
+collapse before the shuffle. Per-company windows (transitions, periods,
+trailing averages) partition by company, whose history is bounded by the
+number of days, never by a team or a placeholder value; ``company_days``
+gives them the same rows already partitioned that way, so that one shuffle
+and one sort serve both steps.
 """
 
 from __future__ import annotations
@@ -32,6 +34,18 @@ CLASS_COLUMNS = ["companystatus", "incorp_l_6mos", "dormant", "adhoc", "accounti
 STOCK_COLUMNS = ["sb_stock_l_3mos", "sb_stock_m_3mos", "xero_stock_l_3mos", "xero_stock_m_3mos"]
 
 
+# Values whose changes end a period of a company's history.
+MASTER_DATA = ["companyname", "uen", "entity_code", "staff_grouping", "companystatus", "tier",
+               "accounting_software", "a_tl_name"]
+
+
+def _only(snapshots: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    if columns is None:
+        return snapshots
+    return snapshots.select(*DAY_KEY, "loaded_at",
+                            *[c for c in columns if c not in (*DAY_KEY, "loaded_at")])
+
+
 def latest_loads(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (companyid, day): the one with the latest ``loaded_at``.
 
@@ -39,15 +53,54 @@ def latest_loads(snapshots: DataFrame, columns: Sequence[str] | None = None) ->
     ``loaded_at``); the projection comes before the aggregation, so the
     scan reads nothing else.
     """
-    if columns is not None:
-        keep = [*DAY_KEY, "loaded_at", *[c for c in columns if c not in (*DAY_KEY, "loaded_at")]]
-        snapshots = snapshots.select(*keep)
+    snapshots = _only(snapshots, columns)
     others = [c for c in snapshots.columns if c not in DAY_KEY]
     latest = snapshots.groupBy(*DAY_KEY).agg(
         F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row"))
     return latest.select(*DAY_KEY, "_row.*").select(*snapshots.columns)
 
 
+def company_days(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``latest_loads`` for use in per-company windows: partitioned by company from the start."""
+    return latest_loads(_only(snapshots, columns).repartition("companyid"))
+
+
+def company_periods(snapshots: DataFrame) -> DataFrame:
+    """One row per period in which a company's master data stayed the same.
+
+    A period starts at a company's first day and at each present day whose
+    values differ from the previous present day's, NULL being a value. It
+    ends the day before the next one starts; the last has no end.
+    """
+    by_day = Window.partitionBy("companyid").orderBy("day")
+    values = F.struct(*MASTER_DATA)
+    rows = (company_days(snapshots, MASTER_DATA)
+            .withColumn("_starts", ~values.eqNullSafe(F.lag(values).over(by_day)))
+            .withColumn("_nth", F.row_number().over(by_day))
+            .withColumn("_days", F.count(F.lit(1)).over(Window.partitionBy("companyid"))))
+    next_nth = F.coalesce(F.lead("_nth").over(by_day), F.col("_days") + 1)
+    return rows.where("_starts").select(
+        "companyid", F.col("day").alias("valid_from"),
+        F.date_sub(F.lead("day").over(by_day), 1).alias("valid_to"),
+        (next_nth - F.col("_nth")).cast("bigint").alias("days_present"), *MASTER_DATA)
+
+
+def gap_filled(snapshots: DataFrame) -> DataFrame:
+    """Every calendar day from a company's first to its last, absent days taken from the day before.
+
+    ``source_day`` is the day a row was copied from and ``filled`` whether
+    that is an earlier one. NULLs of a present day stay NULL.
+    """
+    following = F.lead("day").over(Window.partitionBy("companyid").orderBy("day"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("day"))
+    rows = company_days(snapshots).withColumn("_until", last)
+    others = [c for c in snapshots.columns if c not in DAY_KEY]
+    days = rows.select("companyid", F.explode(F.sequence("day", "_until")).alias("_day"),
+                       F.col("day").alias("source_day"), *others)
+    return days.select("companyid", F.col("_day").alias("day"), "source_day",
+                       (F.col("source_day") < F.col("_day")).alias("filled"), *others)
+
+
 def changes(latest: DataFrame, column: str, from_name: str, to_name: str) -> DataFrame:
     """Days on which a company's ``column`` differs from its previous present day.
 
@@ -75,8 +128,15 @@ def day_gaps(snapshots: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(snapshots: DataFrame) -> DataFrame:
-    """Company-days held more than once: rows, distinct rows and distinct loads."""
-    copies = snapshots.groupBy(*snapshots.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Company-days held more than once: rows, distinct rows and distinct loads.
+
+    Rows of one company-day are told apart by their ``loaded_at`` and a hash
+    of all values, so only these few columns are shuffled.
+    """
+    # The hash skips NULLs, so it also covers which values are missing.
+    missing = [F.col(c).isNull() for c in snapshots.columns]
+    rows = snapshots.select(*DAY_KEY, "loaded_at", F.xxhash64(*snapshots.columns, *missing).alias("_hash"))
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_day = copies.groupBy(*DAY_KEY).agg(
         F.sum("_copies").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -111,7 +171,7 @@ def daily_active(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def backlog_trend(snapshots: DataFrame, days: int = 7) -> DataFrame:
     """Trailing average of each company's combined backlog over ``days`` calendar days."""
-    rows = latest_loads(snapshots, STOCK_COLUMNS).select(
+    rows = company_days(snapshots, STOCK_COLUMNS).select(
         "companyid", "day", C.four_stock_backlog().alias("backlog"))
     w = (Window.partitionBy("companyid").orderBy(F.unix_date(F.col("day")))
          .rangeBetween(-(days - 1), 0))

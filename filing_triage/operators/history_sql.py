@@ -95,3 +95,31 @@ r AS (
   FROM g WHERE backlog_now - backlog_then > 0)
 SELECT staff_grouping, mover_rank, companyid, backlog_then, backlog_now, growth FROM r
 WHERE mover_rank <= 10"""
+
+_MASTER = ("companyname, uen, entity_code, staff_grouping, companystatus, tier, accounting_software, "
+           "a_tl_name")
+
+COMPANY_HISTORY_SQL = f"""
+WITH {LATEST},
+marked AS (
+  SELECT companyid, day, {_MASTER},
+    coalesce(row({_MASTER}) IS DISTINCT FROM lag(row({_MASTER})) OVER w, true) AS starts
+  FROM latest WINDOW w AS (PARTITION BY companyid ORDER BY day)),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY companyid ORDER BY day) AS period
+             FROM marked),
+periods AS (SELECT companyid, period, min(day) AS valid_from, count(*) AS days_present, {_MASTER}
+            FROM numbered GROUP BY ALL)
+SELECT companyid, valid_from,
+  CAST(lead(valid_from) OVER (PARTITION BY companyid ORDER BY valid_from) - INTERVAL 1 DAY AS DATE) AS valid_to,
+  days_present, {_MASTER}
+FROM periods"""
+
+GAP_FILLED_SNAPSHOTS_SQL = f"""
+WITH {LATEST},
+calendar AS (
+  SELECT companyid, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM latest GROUP BY companyid)
+SELECT c.companyid, c.day, l.day AS source_day, l.day < c.day AS filled, l.loaded_at, l.entity_code,
+  l.staff_grouping, l.companystatus, l.next_fye_to_file, l.sb_stock_l_3mos, l.sb_stock_m_3mos,
+  l.xero_stock_l_3mos, l.xero_stock_m_3mos
+FROM calendar c ASOF JOIN latest l ON c.companyid = l.companyid AND c.day >= l.day"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filing_triage.functions import text
-from filing_triage.operators import extract
+from filing_triage.operators import extract, ranking
 from filing_triage.rules import DEFAULT_RULES, Rules
 from filing_triage.session import ship_package
 
@@ -43,6 +43,54 @@ def parse_model_replies(replies: DataFrame) -> DataFrame:
         *[F.col(f"_item.{f}").alias(f) for f in text.ITEM_FIELDS])
 
 
+def delivered_lists(calls: DataFrame) -> DataFrame:
+    """Per run date and team, its number of calls and the list of the last call that gave one.
+
+    The last call is the one scheduled latest, then the one with the largest
+    id. ``call_id`` and ``priority_list`` are NULL when no call gave a list.
+    """
+    ok = F.col("status") == "ok"
+    per_team = with_status(calls).groupBy("run_date", "staff_grouping").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.max_by(F.struct("call_id", "priority_list"),
+                 F.when(ok, F.struct("scheduled_at", "call_id"))).alias("_last"))
+    return per_team.select("run_date", "staff_grouping", "calls", "_last.call_id", "_last.priority_list")
+
+
+def delivered_items(lists: DataFrame) -> DataFrame:
+    """One row per item of each delivered list; one without an item for an empty or missing list."""
+    rows = lists.select("run_date", "staff_grouping", "calls", "call_id",
+                        F.posexplode_outer("priority_list").alias("_pos", "_item"))
+    return rows.select("run_date", "staff_grouping", "calls", "call_id",
+                       (F.col("_pos") + 1).cast("bigint").alias("item_no"),
+                       *[F.col(f"_item.{f}").alias(f) for f in text.ITEM_FIELDS])
+
+
+def reply_latency(calls: DataFrame) -> DataFrame:
+    """Per run date and template: calls, failures, and median and longest time to a reply.
+
+    The time runs from when the run was due, in seconds; failed calls and
+    calls without a reply time have none. The median is exact: the times are
+    numbered in order without gathering a template's calls in one task.
+    """
+    keys = ["run_date", "template_id"]
+    waited = (F.col("replied_at") - F.col("scheduled_at")).cast("interval second").cast("decimal(18,6)")
+    rows = calls.select(*keys, F.col("content").isNull().alias("_failed"),
+                        F.when(F.col("content").isNotNull(), waited.cast("double")).alias("_seconds"))
+    sizes = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if("_failed").alias("failed"),
+        F.count("_seconds").alias("timed"), F.max("_seconds").alias("max_seconds"))
+    timed = rows.where(F.col("_seconds").isNotNull()).select(*keys, "_seconds")
+    nth = ranking.positions(timed, [F.col("_seconds").asc()], keys, "_nth")
+    # Twice the position is the size, the size + 1 or the size + 2 for the middle one or two.
+    middle = (nth.join(sizes.select(*keys, "timed"), keys)
+              .where((2 * F.col("_nth")).between(F.col("timed"), F.col("timed") + 2))
+              .groupBy(*keys).agg(F.avg("_seconds").alias("median_seconds")))
+    return sizes.join(middle, keys, "left").select(
+        *keys, "calls", "failed", (F.col("failed") / F.col("calls")).alias("failed_share"), "timed",
+        "median_seconds", "max_seconds")
+
+
 def rejected_replies(replies: DataFrame) -> DataFrame:
     """Replies that did not parse to a priority list, with their raw text."""
     rows = with_status(replies).where(F.col("status") != "ok")

@@ -75,3 +75,32 @@ SELECT c.reply_id, c.check_result,
    WHERE e.run_date = c.run_date AND e.staff_grouping = c.staff_grouping
      AND e.content = c.content AND e.requested_at < c.requested_at) AS retry_of
 FROM checked c"""
+
+DELIVERED_PRIORITY_LISTS_SQL = f"""
+WITH cleaned AS (SELECT *, {strip('content')} AS cleaned FROM model_calls),
+statuses AS (SELECT *, {STATUS} AS status FROM cleaned),
+teams AS (SELECT run_date, staff_grouping, count(*) AS calls FROM statuses GROUP BY ALL),
+last_ok AS (
+  SELECT * FROM statuses WHERE status = 'ok'
+  QUALIFY row_number() OVER (PARTITION BY run_date, staff_grouping
+                             ORDER BY scheduled_at DESC, call_id DESC) = 1),
+items AS (
+  SELECT call_id, i AS item_no, json_extract(cleaned, '$.priority_list[' || (i - 1) || ']') AS item
+  FROM last_ok, range(1, CAST(json_array_length(cleaned, '$.priority_list') AS BIGINT) + 1) AS t(i))
+SELECT t.run_date, t.staff_grouping, t.calls, l.call_id, i.item_no,
+  json_extract_string(item, '$.company_name') AS company_name,
+  json_extract_string(item, '$.priority') AS priority,
+  json_extract_string(item, '$.priority_reason') AS priority_reason
+FROM teams t
+LEFT JOIN last_ok l ON t.run_date = l.run_date AND t.staff_grouping = l.staff_grouping
+LEFT JOIN items i ON l.call_id = i.call_id"""
+
+MODEL_REPLY_LATENCY_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN content IS NOT NULL
+    THEN (epoch_us(replied_at) - epoch_us(scheduled_at)) / 1000000.0 END AS seconds
+  FROM model_calls)
+SELECT run_date, template_id, count(*) AS calls, count(*) FILTER (WHERE content IS NULL) AS failed,
+  count(*) FILTER (WHERE content IS NULL) / count(*) AS failed_share, count(seconds) AS timed,
+  median(seconds) AS median_seconds, max(seconds) AS max_seconds
+FROM t GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Declared schemas of the five input tables.
+"""Declared schemas of the input tables.
 
 Columns are checked against these before any job writes anything; a
 missing or mistyped column fails the job up front.
@@ -111,10 +111,23 @@ REPLIES = _struct(
     ("error", S),
 )
 
+CALLS = _struct(
+    ("call_id", L),
+    ("run_date", D),
+    ("staff_grouping", S),
+    ("template_id", S),
+    ("scheduled_at", T),
+    ("requested_at", T),
+    ("replied_at", T),
+    ("content", S),
+    ("error", S),
+)
+
 TABLES = {
     "portfolio_snapshots": SNAPSHOTS,
     "client_attributes": CLIENTS,
     "subscriptions": SUBSCRIPTIONS,
     "prompt_templates": TEMPLATES,
     "model_replies": REPLIES,
+    "model_calls": CALLS,
 }

@@ -139,6 +139,16 @@ def export_result_json(nested: DataFrame, path: str, group: str = "staff_groupin
     doc.coalesce(1).write.mode("errorifexists").text(path)
 
 
+def export_daily_json(lists: DataFrame, path: str, day: str, group: str = "staff_grouping") -> None:
+    """Write one JSON object per day, mapping each team to its priority list.
+
+    ``lists`` has one row per day and team; each day's object is the only line in its folder.
+    """
+    docs = lists.groupBy(day).agg(F.to_json(F.map_from_entries(F.array_sort(F.collect_list(
+        F.struct(F.col(group), F.col("priority_list"))))), {"ignoreNullFields": "false"}).alias("value"))
+    docs.write.mode("errorifexists").partitionBy(day).text(path)
+
+
 def read_result_json(spark: SparkSession, path: str, group: str = "staff_grouping") -> DataFrame:
     """The JSON document read back: one row per list item, or one NULL row per empty team."""
     doc = spark.read.text(path).select(F.from_json("value", DOCUMENT).alias("doc"))

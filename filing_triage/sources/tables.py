@@ -88,3 +88,7 @@ def templates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replies(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "model_replies")
+
+
+def calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "model_calls")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["portfolio_snapshots", "client_attributes", "subscriptions", "prompt_templates",
-          "model_replies"]
+          "model_replies", "model_calls"]
 
 
 def data_dir(scale: str) -> str:

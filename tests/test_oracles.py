@@ -7,8 +7,11 @@ import pytest
 from filing_triage import jobs
 from filing_triage.functions import classify_sql as CS
 from filing_triage.operators import extract_sql as ES
+from filing_triage.operators import filings_sql as FS
 from filing_triage.operators import history_sql as HS
+from filing_triage.operators import replies_sql as QS
 from filing_triage.operators import summaries_sql as SS
+from filing_triage.plans import report_checks_sql as KS
 from filing_triage.plans import report_sql as RS
 from tests.conftest import assert_same, duck
 
@@ -78,6 +81,16 @@ CASES = {
     "scan_snapshots": (jobs.scan_snapshots, ES.SCAN_SNAPSHOTS_SQL),
     "scan_clients": (jobs.scan_clients, ES.SCAN_CLIENTS_SQL),
     "scan_subscriptions": (jobs.scan_subscriptions, ES.SCAN_SUBSCRIPTIONS_SQL),
+    "company_history": (jobs.company_history, HS.COMPANY_HISTORY_SQL),
+    "gap_filled_snapshots": (jobs.gap_filled_snapshots, HS.GAP_FILLED_SNAPSHOTS_SQL),
+    "filing_outcomes": (jobs.filing_outcomes, FS.FILING_OUTCOMES_SQL),
+    "report_outcomes": (jobs.report_outcomes, FS.REPORT_OUTCOMES_SQL),
+    "report_coverage": (jobs.report_coverage, KS.REPORT_COVERAGE_SQL),
+    "report_restatements": (jobs.report_restatements, KS.REPORT_RESTATEMENTS_SQL),
+    "full_company_profile": (jobs.full_company_profile, ES.FULL_COMPANY_PROFILE_SQL),
+    "plan_subscription_audit": (jobs.plan_subscription_audit, ES.PLAN_SUBSCRIPTION_AUDIT_SQL),
+    "delivered_priority_lists": (jobs.delivered_priority_lists, QS.DELIVERED_PRIORITY_LISTS_SQL),
+    "model_reply_latency": (jobs.model_reply_latency, QS.MODEL_REPLY_LATENCY_SQL),
 }
 
 
@@ -95,7 +108,6 @@ def test_reply_and_request_sql(spark, scale):
     """Reply parsing, template checks, CSV text and exports against their SQL."""
     import os
 
-    from filing_triage.operators import replies_sql as QS
     from filing_triage.operators import requests_sql as RQ
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     con = duck(source)
