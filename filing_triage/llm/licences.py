@@ -1,12 +1,14 @@
 """Find licence notices in documents and name their family.
 
-Every line of a text is a paragraph. A logistic regression over hashed word
-pairs and words gives it the probability of each family or of none. It learns
-from pieces of the families' notices and from paragraphs of the corpus, and a
-family is accepted from the probability that nearly all unseen pieces of its
-notices reach. A paragraph that looks like a notice without reaching it is
-``unknown``. An accepted family is confirmed by comparison: the paragraph's
-word triples must be those of the family's notices.
+Every line of a text is a paragraph. Notices are looked for in whole paragraphs
+and in stretches of them, since one may stand in the middle of a long line: a
+stretch is as long as most of its word triples are those of one family's
+notices. A logistic regression over hashed word pairs and words gives each the
+probability of every family or of none. It learns from pieces of the families'
+notices and from paragraphs of the corpus, and a family is accepted from the
+probability that nearly all unseen pieces of its notices reach. What looks like
+a notice without reaching it is ``unknown``. An accepted family is confirmed by
+comparison: the word triples must be those of the family's notices.
 """
 
 from __future__ import annotations
@@ -25,33 +27,69 @@ from pyspark.sql import functions as F
 
 from filing_triage.llm import tokens as T
 
-#: Usual notices of common licence families.
+#: The notices of common licence families, whole, by paragraph, and their usual short forms.
 NOTICES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at apache.org/licenses/LICENSE-2.0"],
+        "compliance with the License. You may obtain a copy of the License at apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. "
+        "See the License for the specific language governing permissions and limitations under the License."],
     "bsd": [
         "Released under the BSD License.", "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met"],
+        "provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED "
+        "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+        "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR "
+        "ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED "
+        "TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+        "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+        "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
+        "POSSIBILITY OF SUCH DAMAGE."],
     "cc-by": [
         "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. To view a "
+        "copy of this license, visit creativecommons.org/licenses/by-sa/4.0"],
     "cc-by-nc": [
         "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. To view "
+        "a copy of this license, visit creativecommons.org/licenses/by-nc/4.0"],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-        "or (at your option) any later version."],
+        "or (at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License "
+        "for more details.",
+        "You should have received a copy of the GNU General Public License along with this program. If not, see "
+        "gnu.org/licenses"],
     "mit": [
         "Released under the MIT License.", "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files, to deal in the Software without restriction"],
+        "associated documentation files (the Software), to deal in the Software without restriction, including "
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software.",
+        "THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT "
+        "SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN "
+        "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR "
+        "OTHER DEALINGS IN THE SOFTWARE."],
     "mpl": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at mozilla.org/MPL/2.0",
         "Licensed under the Mozilla Public License 2.0."],
 }
 NONE, UNKNOWN = "none", "unknown"
@@ -63,6 +101,11 @@ BACKGROUND_DOCS = 500
 PIECES = 60
 #: Part of a paragraph's word triples that must be its family's.
 CONFIRMED = 0.5
+#: Known triples from which a stretch of a line is a notice without naming a licence.
+LONG = 6
+#: Words that name a family, and words that speak of a licence.
+NAMES = "apache bsd cc creative gnu gpl mit mozilla mpl"
+LICENSED = "licence licenced license licensed"
 
 
 class Licences(NamedTuple):
@@ -117,7 +160,7 @@ def learn_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     families = [*NOTICES, NONE]
     lines = (docs.where(F.col(text).isNotNull()).orderBy(F.xxhash64(doc_id), text).limit(BACKGROUND_DOCS)
              .select(F.explode(F.slice(F.split(text, "\n"), 1, 20)).alias("line")).distinct().toPandas()["line"])
-    telling = re.compile("licen[sc]e|redistribut|permission", re.IGNORECASE)
+    telling = re.compile("licen[sc]e|redistribut|permission|warrant|liab", re.IGNORECASE)
     pieces = [(families.index(f), p) for f, notices in NOTICES.items() for n in notices for p in _pieces(n, chance)]
     pieces += [(len(families) - 1, x[:2000]) for x in lines if not telling.search(x)]
     chance.shuffle(pieces)
@@ -141,6 +184,107 @@ def learn_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return Licences(families, weights.astype(np.float32), bias, accept, triples)
 
 
+def _stretches(hits: np.ndarray) -> list[tuple[int, int, int]]:
+    """Where most places are hits: begin, end and hits of each such stretch, as long as can be.
+
+    A hit counts 1 and any other place -1; a stretch is one of the greatest sum, then
+    one of the greatest sum in what is left, and so on, found in one pass.
+    """
+    found: list[tuple[int, int, int, int, int]] = []
+    for i, at in enumerate(hits.tolist()):
+        before, begin, first = 2 * i - at, at, i
+        while True:
+            j = len(found) - 1
+            while j >= 0 and found[j][0] >= before:
+                j = found[j][4]
+            if j < 0 or found[j][1] >= 2 * i - at + 1:
+                break
+            before, _, begin, first, _ = found[j]
+            del found[j:]
+        found.append((before, 2 * i - at + 1, begin, first, j))
+    firsts = [f[3] for f in found] + [len(hits)]
+    return [(f[2], int(hits[z - 1]) + 1, z - a) for f, a, z in zip(found, firsts[:-1], firsts[1:])]
+
+
+class _Reader:
+    """Judges the paragraphs of blocks of texts."""
+
+    def __init__(self, known: Licences):
+        self.families, weights, self.bias, self.accept, self.triples = known
+        self.weights = np.concatenate([weights, np.zeros((1, len(self.families)), np.float32)])
+        self.every = np.unique(np.concatenate(self.triples))
+        self.maybe = np.zeros(1 << 16, bool)
+        self.maybe[self.every & T.U64(0xFFFF)] = True
+        self.names, self.licensed = (_paragraphs(next(T.blocks(pa.array([w]))))[0] for w in (NAMES, LICENSED))
+
+    def _odds(self, sums: np.ndarray, n: np.ndarray) -> np.ndarray:
+        logits = sums / np.sqrt(n)[:, None] + self.bias
+        odds = np.exp(logits - logits.max(1, keepdims=True))
+        return odds / odds.sum(1, keepdims=True)
+
+    def _whole(self, grams: np.ndarray, odds: np.ndarray) -> str | None:
+        """The family of a paragraph that is a notice from begin to end."""
+        best = int(odds[:-1].argmax())
+        alike = [np.isin(grams, t).mean() if len(grams) else 0.0 for t in self.triples]
+        if odds[best] >= self.accept[best] and alike[best] >= CONFIRMED:
+            return self.families[best]
+        return UNKNOWN if max(alike) > 0 else None
+
+    def _inside(self, words: np.ndarray, single: np.ndarray, pairs: np.ndarray, grams: np.ndarray,
+                hits: np.ndarray) -> Iterator[tuple[str, float]]:
+        """The notices in stretches of a paragraph whose known triples are at ``hits``.
+
+        Where stretches overlap, the one with the most known triples is judged.
+        """
+        found = []
+        for family, triples in enumerate(self.triples):
+            for a, z, n in _stretches(hits[np.isin(grams[hits], triples)]):
+                z += 2
+                own = words[a:z]
+                named, licensed = np.isin(own, self.names).any(), np.isin(own, self.licensed).any()
+                if n >= LONG or named or licensed:
+                    sums = self.weights[single[a:z]].sum(0) + self.weights[pairs[a:z - 1]].sum(0)
+                    odds = self._odds(sums[None], np.array([z - a]))[0]
+                    sure = odds[family] >= self.accept[family] and (n >= LONG or named)
+                    found.append((n, float(odds[family]), a, z, family if sure else None, float(odds[-1])))
+        taken = np.zeros(len(words), bool)
+        for _, score, a, z, family, none in sorted(found, key=lambda f: f[:4], reverse=True):
+            if not taken[a:z].any():
+                taken[a:z] = True
+                if family is not None:
+                    yield self.families[family], score
+                elif none < 0.5:
+                    yield UNKNOWN, score
+
+    def notices(self, block: T.Block) -> list[dict[str, float]]:
+        """The families found in each text, with the probability of the surest notice."""
+        words, firsts, owner = _paragraphs(block)
+        found: list[dict[str, float]] = [{} for _ in range(block.hi - block.lo)]
+        full = np.flatnonzero(np.diff(firsts) > 0)
+        if not len(full):
+            return found
+        single, pairs = _features(words, firsts)
+        begins, n = firsts[full], np.diff(firsts)[full]
+        odds = self._odds(np.add.reduceat(self.weights[single] + self.weights[pairs], begins, axis=0), n)
+        grams = T.grams(words, 3)
+        hits = np.flatnonzero(self.maybe[grams & T.U64(0xFFFF)] & T.whole_grams(firsts, 3))
+        hits = hits[np.isin(grams[hits], self.every)]
+        cuts = np.searchsorted(hits, np.append(begins, len(words)))
+        telling = np.isin(words[hits[:, None] + np.arange(3)], np.concatenate([self.names, self.licensed])).any(1)
+        told = np.diff(np.concatenate([[0], np.cumsum(telling)])[cuts])
+        for i in np.flatnonzero((np.diff(cuts) >= LONG) | (told > 0) | (odds[:, -1] < 0.5)):
+            a, z = begins[i], begins[i] + n[i]
+            inside = hits[cuts[i]:cuts[i + 1]] - a
+            names = list(self._inside(words[a:z], single[a:z], pairs[a:z], grams[a:max(a, z - 2)], inside))
+            if all(name == UNKNOWN for name, _ in names) and odds[i, -1] < 0.5:
+                name = self._whole(grams[a:max(a, z - 2)], odds[i])
+                names = [(name, float(odds[i, :-1].max()))] if name else []
+            own = found[owner[full[i]]]
+            for name, score in names:
+                own[name] = max(own.get(name, 0.0), score)
+        return found
+
+
 def find_licences(docs: DataFrame, known: Licences, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The licence notices of every row of ``docs``.
 
@@ -151,32 +295,10 @@ def find_licences(docs: DataFrame, known: Licences, doc_id: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        families, weights, bias, accept, triples = shared.value
-        weights = np.concatenate([weights, np.zeros((1, len(families)), np.float32)])
+        reader = _Reader(shared.value)
         for batch in batches:
             for block in T.blocks(batch.column(1)):
-                words, firsts, owner = _paragraphs(block)
-                found: list[dict[str, float]] = [{} for _ in range(block.hi - block.lo)]
-                full = np.flatnonzero(np.diff(firsts) > 0)
-                if len(full):
-                    single, pairs = _features(words, firsts)
-                    begins, n = firsts[full], np.diff(firsts)[full]
-                    logits = np.add.reduceat(weights[single] + weights[pairs], begins, axis=0)
-                    logits = logits / np.sqrt(n)[:, None] + bias
-                    odds = np.exp(logits - logits.max(1, keepdims=True))
-                    odds /= odds.sum(1, keepdims=True)
-                    for i in np.flatnonzero(odds[:, -1] < 0.5):
-                        best = int(odds[i, :-1].argmax())
-                        grams = T.grams(words[begins[i]:begins[i] + n[i]], 3)
-                        alike = [np.isin(grams, t).mean() if len(grams) else 0.0 for t in triples]
-                        if odds[i, best] >= accept[best] and alike[best] >= CONFIRMED:
-                            name = families[best]
-                        elif max(alike) > 0:
-                            name = UNKNOWN
-                        else:
-                            continue
-                        own = found[owner[full[i]]]
-                        own[name] = max(own.get(name, 0.0), float(odds[i, best]))
+                found = reader.notices(block)
                 surest = [max(f, key=lambda k: (k != UNKNOWN, f[k], k)) if f else None for f in found]
                 yield pa.record_batch(
                     [batch.column(0).slice(block.lo, block.hi - block.lo), pa.array(surest, pa.string()),

@@ -53,6 +53,22 @@ def test_licence_notices(spark, sf001):
     assert (got[10], got[11], got[12], got[1], got[2]) == ("mit", None, "gpl", None, None)
 
 
+def test_licence_notices_inside_long_lines(spark, sf001):
+    known = licences.learn_licences(spark.read.parquet(f"{sf001}/documents.parquet"))
+    prose = "The river ran high that spring and nobody in the village had seen such a flood before. "
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+             'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+             "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
+             "the following conditions:")
+    texts = [(1, grant), (2, prose + "Released under the MIT License."), (3, prose * 50 + grant + prose * 50),
+             (4, prose + "Released under the MIT License. " + prose + "Licensed under CC BY-NC 4.0. " + prose),
+             (5, prose * 3 + "The talks are subject to the following conditions: nobody may shout."),
+             (6, prose + "Licensed under the Snorfle Terms. " + prose)]
+    got = {r.doc_id: r.licences for r in licences.find_licences(R.documents(spark, texts), known).collect()}
+    assert got == {1: ["mit"], 2: ["mit"], 3: ["mit"], 4: ["cc-by-nc", "mit"], 5: [], 6: ["unknown"]}
+
+
 def test_quality_counts_and_verdicts(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     line = "the quick brown fox jumps over the lazy dog near a quiet river bank today "
