@@ -154,15 +154,26 @@ def _pieces(notice: str, chance: random.Random) -> list[str]:
     return found
 
 
-def learn_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Licences:
-    """Train on pieces of the notices and on a bounded sample of the corpus's paragraphs."""
+def background(docs: DataFrame, doc_id: str, text: str, n_lines: int) -> list[str]:
+    """Up to ``n_lines`` different lines, whole and from anywhere in ``BACKGROUND_DOCS`` documents."""
+    lines = (docs.where(F.col(text).isNotNull()).orderBy(F.xxhash64(doc_id), text).limit(BACKGROUND_DOCS)
+             .select(F.explode(F.split(text, "\n")).alias("line")).distinct())
+    return [r.line for r in lines.orderBy(F.xxhash64("line"), "line").limit(n_lines).collect()]
+
+
+def learn_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   background_lines: int = 10_000) -> Licences:
+    """Train on pieces of the notices and on a sample of the corpus's paragraphs.
+
+    ``background_lines`` bounds how many paragraphs show what is no notice;
+    they are drawn by hash from all lines of the sampled documents.
+    """
     spark, chance = docs.sparkSession, random.Random(11)
     families = [*NOTICES, NONE]
-    lines = (docs.where(F.col(text).isNotNull()).orderBy(F.xxhash64(doc_id), text).limit(BACKGROUND_DOCS)
-             .select(F.explode(F.slice(F.split(text, "\n"), 1, 20)).alias("line")).distinct().toPandas()["line"])
+    lines = background(docs, doc_id, text, background_lines)
     telling = re.compile("licen[sc]e|redistribut|permission|warrant|liab", re.IGNORECASE)
     pieces = [(families.index(f), p) for f, notices in NOTICES.items() for n in notices for p in _pieces(n, chance)]
-    pieces += [(len(families) - 1, x[:2000]) for x in lines if not telling.search(x)]
+    pieces += [(len(families) - 1, x) for x in lines if not telling.search(x)]
     chance.shuffle(pieces)
     vectors = [(float(k), _vector(p)) for k, p in pieces if p.strip()]
     model = LogisticRegression(maxIter=60, regParam=1e-4, family="multinomial").fit(

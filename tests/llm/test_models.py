@@ -69,6 +69,14 @@ def test_licence_notices_inside_long_lines(spark, sf001):
     assert got == {1: ["mit"], 2: ["mit"], 3: ["mit"], 4: ["cc-by-nc", "mit"], 5: [], 6: ["unknown"]}
 
 
+def test_background_lines_come_from_whole_texts(spark):
+    long = "word " * 1000
+    docs = R.documents(spark, [(1, "\n".join([*(f"line {i}" for i in range(100)), long])), (2, None)])
+    assert set(licences.background(docs, "doc_id", "text", 1000)) == {long, *(f"line {i}" for i in range(100))}
+    some = licences.background(docs, "doc_id", "text", 30)
+    assert len(some) == 30 and not set(some) <= {f"line {i}" for i in range(20)}
+
+
 def test_quality_counts_and_verdicts(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     line = "the quick brown fox jumps over the lazy dog near a quiet river bank today "
