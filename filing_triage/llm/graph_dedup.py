@@ -52,10 +52,11 @@ class _WordTexts:
         new[1:] = at[1:] != at[:-1]
         return starts, np.cumsum(new) - 1, grams[at[new]] & _COARSE
 
-    def distinct(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def distinct(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         edges = T.grams(self.words, EDGE_WORDS)[starts]
         keys, first, which = np.unique(edges, return_index=True, return_inverse=True)
-        return keys, which, np.arange(len(starts)) > first[which]
+        return (keys, which, np.arange(len(starts)) > first[which],
+                np.zeros(len(keys), bool), np.zeros(len(starts), bool))
 
     def without(self, starts: np.ndarray) -> pa.Table:
         n = len(self.words)
@@ -88,7 +89,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Earlier means in a document with a smaller ``doc_id`` or before it in the
     same document; a missing id counts as the largest, and rows with the same
-    id count as one document, in order of their texts. Sequences are judged on
+    id count as one document, in an order of their own. Sequences are judged on
     the texts as given. Returns one row per row of ``docs``: doc (its other
     columns), n_words, n_removed and kept (the remaining words, joined by
     single spaces). A NULL text has no words and stays NULL.

@@ -62,6 +62,7 @@ class _ByteTexts:
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts, places, hashes, n = [], [], [], 0
+        kind = np.int32 if len(self.data) < 1 << 31 else np.int64
         for block, begin in zip(self.blocks, self.begins):
             grams = T.Spans(block.data).every(GRAM)
             at = T.window_min(grams, LENGTH - GRAM + 1)
@@ -72,13 +73,13 @@ class _ByteTexts:
             at = at[own]
             new = np.ones(len(at), bool)
             new[1:] = at[1:] != at[:-1]
-            starts.append((own + begin).astype(np.int32))
-            places.append((np.cumsum(new) - 1 + n).astype(np.int32))
+            starts.append((own + begin).astype(kind))
+            places.append((np.cumsum(new) - 1 + n).astype(kind))
             hashes.append(grams[at[new]] & _COARSE)
             n += len(hashes[-1])
         return np.concatenate(starts), np.concatenate(places), np.concatenate(hashes)
 
-    def distinct(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def distinct(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         hashes = np.empty(len(starts), T.U64)
         cuts = np.searchsorted(starts, self.begins)
         for block, begin, a, z in zip(self.blocks, self.begins, cuts[:-1], cuts[1:]):
@@ -97,7 +98,7 @@ class _ByteTexts:
         place[by_key] = np.arange(len(keys))
         which = np.empty(len(starts), np.int64)
         which[order] = place[string]
-        return keys[by_key], which, repeated
+        return keys[by_key], which, repeated, (owner[firsts] == ids[-1])[by_key], owner == ids[0]
 
     def without(self, starts: np.ndarray) -> pa.Table:
         n = len(self.data)

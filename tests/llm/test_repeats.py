@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from filing_triage.llm import decontaminate, graph_dedup, near_dedup, suffix_dedup
+from filing_triage.llm import decontaminate, graph_dedup, groups, near_dedup, suffix_dedup
 from tests.llm import rows as R
 
 
@@ -66,6 +68,37 @@ def test_benchmark_text_matches_brute_force(spark):
             assert (r.n_hit, r.n_items, r.items_sha256, r.contaminated) == (n_hit, len(ids), digest, n_hit > 0)
 
 
+def _uneven(n: int = 60) -> tuple[list[tuple[int | None, str]], list[str]]:
+    """Rows of which a third has one id and a third none, one run of ids with long texts, and shared passages."""
+    chance = random.Random(5)
+    one, two, three = (" ".join(str(chance.random()) for _ in range(25)) for _ in range(3))
+    own = [" ".join(str(chance.random()) for _ in range(30)) for _ in range(3 * n)]
+    rows = [(i, own[i] * (20 if i < 6 else 1) + (one if i == 3 else "")) for i in range(n)]
+    rows += [(1000, f"{own[n + i]}|{one}|{two}|") for i in range(n)]
+    rows += [(None, f"{own[2 * n + i]}|{two}|{three}|") for i in range(n)]
+    return rows, [one, two, three]
+
+
+def test_groups_have_even_shares_of_the_text(spark):
+    docs = R.documents(spark, _uneven()[0])
+    sizes = [r.n for r in groups.in_groups(docs, "doc_id", "text").groupBy("grp")
+             .agg(F.sum(F.octet_length("text")).alias("n")).collect()]
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
+def test_rows_of_one_id_in_several_groups(spark):
+    rows, (one, two, three) = _uneven()
+    got = suffix_dedup.remove_repeats(R.documents(spark, rows)).collect()
+    assert len(got) == len(rows)
+    kept = {i: [r.kept.decode() for r in got if r.doc.doc_id == i] for i in (3, 1000, None)}
+    assert one in kept[3][0]
+    assert all(two in k and one[:50] not in k for k in kept[1000]) and len(kept[1000]) == 60
+    assert all(three in k and two[:50] not in k for k in kept[None]) and len(kept[None]) == 60
+    words = [r.kept for r in graph_dedup.remove_repeats(R.documents(spark, rows)).collect()]
+    inner = [" ".join(p.split()[1:-1]) for p in (one, two, three)]
+    assert [sum(p in w for w in words) for p in inner] == [1, 1, 1]
+
+
 @pytest.mark.parametrize("job", [near_dedup.near_duplicates, suffix_dedup.remove_repeats, graph_dedup.remove_repeats])
 def test_empty_table(spark, job):
     assert job(R.documents(spark, [])).collect() == []
