@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from filing_triage.llm import (
+    collocations,
     decontaminate,
     fertility,
     graph_dedup,
@@ -14,6 +15,7 @@ from filing_triage.llm import (
     licences,
     mixing,
     near_dedup,
+    simhash_dedup,
     suffix_dedup,
     toxicity,
     url_filter,
@@ -26,6 +28,16 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(table(spark, source_dir, "documents"))
 
 
+def documents_by_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its fingerprint and the group of documents with almost the same one."""
+    return simhash_dedup.near_duplicates(table(spark, source_dir, "documents"))
+
+
+def language_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per language, the phrases that stand together more often than their parts suggest."""
+    return collocations.find_collocations(table(spark, source_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, how many of its words are benchmark text and from how many items."""
     return decontaminate.find_contamination(table(spark, source_dir, "documents"),
