@@ -22,6 +22,9 @@ from filing_triage.operators import (
     filings,
     history,
     identity,
+    input_age,
+    levels,
+    near_names,
     ranking,
     replies,
     requests,
@@ -813,6 +816,23 @@ def filing_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
                                    tables.subscriptions(spark, source_dir))
 
 
+def filing_time_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per plan, the share of companies that have filed by each number of days after the year end."""
+    return filings.filing_time_curve(tables.snapshots(spark, source_dir))
+
+
+def backlog_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a team's unreconciled backlog moved to a new level and stayed there."""
+    return levels.backlog_shifts(tables.snapshots(spark, source_dir))
+
+
+def portfolio_cube(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Companies and backlog by team, plan, software and scope with all subtotals, stored by day."""
+    out_dir = out_dir or run_folder(spark, "portfolio_cube")
+    cube = summaries.portfolio_cube(tables.snapshots(spark, source_dir))
+    return sinks.write_table(cube, f"{out_dir}/cube", partition_by=("day",)).select(*cube.columns)
+
+
 def filing_forecast(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2026, 4, 16),
                     horizon_days: int = 14) -> DataFrame:
     """How likely each current company is to file within the next two weeks."""
@@ -856,6 +876,21 @@ def model_reply_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     return replies.reply_latency(tables.calls(spark, source_dir))
 
 
+def call_input_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per scheduled model call, how old the client data was that the tables held when it was due."""
+    return input_age.call_input_age(tables.calls(spark, source_dir), tables.snapshots(spark, source_dir))
+
+
+def near_name_matches(spark: SparkSession, source_dir: str, max_distance: int = near_names.MAX_DISTANCE) -> DataFrame:
+    """The likeliest company for each name in the model's replies that matches none exactly."""
+    answers = tables.replies(spark, source_dir)
+    # The parsed items are used twice, so they are stored.
+    parsed = sinks.write_table(replies.parse_model_replies(answers), run_folder(spark, "near_name_matches"))
+    snaps = _on_run_dates(tables.snapshots(spark, source_dir), answers)
+    return near_names.near_name_matches(parsed, replies.reply_company_match(parsed, snaps), snaps,
+                                        max_distance=max_distance)
+
+
 # --- scans -------------------------------------------------------------------------
 
 def scan_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from filing_triage.functions import classify as C
 from filing_triage.functions import dates as D
 from filing_triage.operators import extract, history
 from filing_triage.rules import DEFAULT_RULES, Rules
@@ -87,3 +88,37 @@ def filing_forecast(snapshots: DataFrame, as_of: dt.date, horizon_days: int = 14
     seen = F.coalesce("_n", F.lit(0))
     chance = (F.coalesce("_filed", F.lit(0)) + prior_weight * overall.scalar()) / (seen + prior_weight)
     return rows.select("companyid", chance.alias("probability"))
+
+
+def filing_time_curve(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per plan, the share of companies that have filed by each number of days after the year end.
+
+    A case is a company's year end, watched from the first day that shows it
+    until it is filed or last seen. Companies that have not filed yet count for
+    as long as they are watched (the Kaplan-Meier estimate). A case's plan is
+    that of its first day.
+    """
+    days = _with_filed(history.company_days(snapshots, ["last_filed_fye", "next_fye_to_file", "tier"]))
+    seen = F.explode(F.array(
+        F.struct(D.lenient_date(F.col("next_fye_to_file")).alias("year_end"), F.lit(False).alias("filed")),
+        F.struct(F.when(F.col("filed"), F.col("last_filed_fye")).alias("year_end"), F.lit(True).alias("filed"))))
+    open_day = F.when(~F.col("_seen.filed"), F.col("day"))
+    cases = (days.select("companyid", "day", "tier", seen.alias("_seen")).where("_seen.year_end is not null")
+             .groupBy("companyid", F.col("_seen.year_end").alias("year_end"))
+             .agg(F.min(open_day).alias("_first"), F.max(open_day).alias("_last"),
+                  F.min_by("tier", open_day).alias("_tier"),
+                  F.min(F.when(F.col("_seen.filed"), F.col("day"))).alias("_filed")))
+    start, end = (F.datediff(day, F.col("year_end")).cast("bigint")
+                  for day in (F.col("_first"), F.coalesce("_filed", "_last")))
+    watched = cases.select(C.billing_plan(F.col("_tier"), rules).alias("plan"), start.alias("_start"),
+                           end.alias("_end"), F.col("_filed").isNotNull().alias("_done")).where("_start < _end")
+    changes = watched.select("plan", F.explode(F.array(
+        F.struct(F.col("_start").alias("days"), F.lit(1).alias("n"), F.lit(False).alias("done")),
+        F.struct(F.col("_end").alias("days"), F.lit(-1).alias("n"), F.col("_done").alias("done")))).alias("_at"))
+    per_day = changes.groupBy("plan", F.col("_at.days").alias("days")).agg(
+        F.sum("_at.n").alias("_n"), F.count_if("_at.done").alias("filed"))
+    by_day = Window.partitionBy("plan").orderBy("days")
+    rows = (per_day.withColumn("at_risk", F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+            .where("filed > 0 and days >= 1"))
+    left = F.product(1 - F.col("filed") / F.col("at_risk")).over(by_day)
+    return rows.select("plan", "days", "at_risk", "filed", (1 - left).alias("share_filed"))

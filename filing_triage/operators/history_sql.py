@@ -43,10 +43,12 @@ SELECT day, count(*) AS row_count,
   (epoch_us(max(loaded_at)) - epoch_us(CAST(day AS TIMESTAMP))) / 3600000000.0 AS max_delay_hours
 FROM portfolio_snapshots GROUP BY day"""
 
-DAILY_ACTIVE_TREND_SQL = f"""
-WITH cur AS (
+CURRENT_ROWS_BY_DAY = f"""
   SELECT * FROM portfolio_snapshots
-  WHERE entity_code = '{R.entity}' AND staff_grouping IN ({_lits(R.groups)})),
+  WHERE entity_code = '{R.entity}' AND staff_grouping IN ({_lits(R.groups)})"""
+
+DAILY_ACTIVE_TREND_SQL = f"""
+WITH cur AS ({CURRENT_ROWS_BY_DAY}),
 latest AS (
   SELECT DISTINCT * FROM cur QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY companyid, day))
 SELECT day, staff_grouping, count(DISTINCT companyid) AS companies,

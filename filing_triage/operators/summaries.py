@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filing_triage.functions import classify as C
 from filing_triage.operators import extract
-from filing_triage.operators.history import latest_loads
+from filing_triage.operators.history import STOCK_COLUMNS, latest_loads
 from filing_triage.operators.ranking import top_k
 from filing_triage.rules import DEFAULT_RULES, Rules
 
@@ -168,3 +169,27 @@ def stale_extensions(latest: DataFrame, subscriptions: DataFrame, as_of,
     age = F.datediff(C.as_date(as_of), F.to_date(F.col("newest_extension"))).cast("bigint")
     return (rows.withColumn("age_days", age).where(F.col("age_days") > max_age_days)
             .select("staff_grouping", "companyid", "extensions", "newest_extension", "age_days"))
+
+
+CUBE_COLUMNS = ["staff_grouping", "plan", "software", "scope"]
+
+
+def portfolio_cube(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Companies and backlog of every day by team, plan, software and scope, with all subtotals.
+
+    ``grouped_by`` names the columns that a row is grouped by, so that a missing
+    value and a subtotal can be told apart. Companies are first counted by
+    all four columns; the subtotals then add up these few rows.
+    """
+    rows = latest_loads(extract.current_rows_by_day(snapshots, rules),
+                        ["staff_grouping", "tier", "accounting_software", "companystatus", "incorp_l_6mos",
+                         "dormant", "adhoc", *STOCK_COLUMNS])
+    values = rows.select("day", "staff_grouping", C.billing_plan(F.col("tier"), rules).alias("plan"),
+                         C.software_label(F.col("accounting_software"), rules).alias("software"),
+                         C.scope_status(rules).alias("scope"), C.four_stock_backlog().alias("backlog"))
+    base = values.groupBy("day", *CUBE_COLUMNS).agg(_companies().alias("companies"), F.sum("backlog").alias("backlog"))
+    subsets = [["day", *chosen] for n in range(len(CUBE_COLUMNS) + 1) for chosen in combinations(CUBE_COLUMNS, n)]
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS])
+    return base.groupingSets(subsets, "day", *CUBE_COLUMNS).agg(
+        names.alias("grouped_by"), F.sum("companies").alias("companies"), F.sum("backlog").alias("backlog")
+    ).select("day", "grouped_by", *CUBE_COLUMNS, "companies", "backlog")

@@ -8,11 +8,13 @@ from filing_triage.functions.classify_sql import (
     LATEST_CURRENT_ROWS,
     PLAN,
     SCOPE,
+    SOFTWARE,
     active_breakdown,
     activity,
     inactive_breakdown,
 )
 from filing_triage.operators.extract_sql import ELIGIBLE, LAST_RECONCILIATION_SQL
+from filing_triage.operators.history_sql import CURRENT_ROWS_BY_DAY
 
 BACKLOG = ("coalesce(sb_stock_l_3mos, 0) + coalesce(sb_stock_m_3mos, 0)"
            " + coalesce(xero_stock_l_3mos, 0) + coalesce(xero_stock_m_3mos, 0)")
@@ -102,3 +104,17 @@ SELECT l.staff_grouping, l.companyid, h.extensions, h.newest_extension,
   date_diff('day', CAST(h.newest_extension AS DATE), {AS_OF}) AS age_days
 FROM latest_current l JOIN held h ON l.companyid = h.company
 WHERE date_diff('day', CAST(h.newest_extension AS DATE), {AS_OF}) > 365"""
+
+PORTFOLIO_CUBE_SQL = f"""
+WITH cur AS ({CURRENT_ROWS_BY_DAY}),
+latest AS (
+  SELECT DISTINCT * FROM cur QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY companyid, day)),
+valued AS (
+  SELECT day, companyid, staff_grouping, {PLAN} AS plan, {SOFTWARE} AS software, {SCOPE} AS scope,
+    {BACKLOG} AS backlog FROM latest)
+SELECT day,
+  concat_ws(',', CASE WHEN grouping(staff_grouping) = 0 THEN 'staff_grouping' END,
+            CASE WHEN grouping(plan) = 0 THEN 'plan' END, CASE WHEN grouping(software) = 0 THEN 'software' END,
+            CASE WHEN grouping(scope) = 0 THEN 'scope' END) AS grouped_by,
+  staff_grouping, plan, software, scope, count(DISTINCT companyid) AS companies, sum(backlog) AS backlog
+FROM valued GROUP BY day, CUBE (staff_grouping, plan, software, scope)"""

@@ -14,7 +14,7 @@ from filing_triage.operators import extract, identity, replies
 from filing_triage.plans import upsert
 from filing_triage.session import shared_folder
 from filing_triage.sources import tables
-from filing_triage.streaming import daily_team_counts, last_reconciliation, reply_parsing
+from filing_triage.streaming import daily_team_counts, last_reconciliation, missing_companies, reply_parsing
 from tests.rows import snapshot, snapshots
 
 
@@ -199,3 +199,30 @@ def test_daily_counts_stream_resumes_with_new_files(spark):
     want = kept.groupBy("day", "staff_grouping").agg(
         F.countDistinct("companyid").alias("companies"), F.count(F.lit(1)).alias("row_count"))
     assert _sorted(got) == _sorted(want)
+
+
+def _alerts(snaps) -> set:
+    """Company, last day and team of each absence of three days, from all rows at once."""
+    counted = snaps.where(F.col("loaded_at") < F.date_add("day", 3).cast("timestamp_ntz")).collect()
+    present = {}
+    for row in sorted(counted, key=lambda r: r.loaded_at):
+        present[row.companyid, row.day] = row.staff_grouping
+    newest = max(day for _, day in present)
+    return {(c, day, team) for (c, day), team in present.items() if day + dt.timedelta(5) <= newest
+            and not any((c, day + dt.timedelta(i)) in present for i in (1, 2, 3))}
+
+
+def test_missing_company_alerts_across_a_restart(spark):
+    snaps = tables.snapshots(spark, _source("odd"))
+    base = _fresh(spark, "missing")
+    args = spark, f"{base}/src/part_*", f"{base}/alerts", f"{base}/ckpt"
+    half = dt.datetime(2026, 4, 3)
+    for name, part in [("part_1", F.col("loaded_at") < half), ("part_2", F.col("loaded_at") >= half)]:
+        early = missing_companies.run(*args, shuffle_partitions=4).collect() if name == "part_2" else []
+        rows = snaps.where(part)
+        _write_parts(rows, "loaded_at", f"{base}/{name}", 5)
+        for i in range(1, 6):
+            spark.read.parquet(f"{base}/{name}/part_{i:03d}").coalesce(1).write.parquet(f"{base}/src/{name}_{i}")
+    got = [tuple(r) for r in missing_companies.run(*args, shuffle_partitions=4).collect()]
+    assert early and len(got) == len(set(got)) > len(early) and set(got) == _alerts(snaps)
+    assert {tuple(r) for r in early} == _alerts(snaps.where(F.col("loaded_at") < half))
