@@ -7,10 +7,11 @@ occurs in a document has the same fingerprint there, and every shared span
 of ten words or more is found. An item with fewer words is one window and
 its own fingerprint.
 
-The items' fingerprints set bits in a filter of fixed size, which is sent to
-the executors whatever the number of items. Only document windows whose
-fingerprint is in the filter are joined with the items' windows; runs of
-windows that match extend to the whole shared span.
+The items' fingerprints set bits in a filter, which grows with their number
+up to a limit and is sent to the executors. Only document windows whose
+fingerprint may be in it are joined with the items' windows; runs of
+windows that match extend to the whole shared span. Windows that the same items
+have, such as those of a template line, are joined with the items once.
 """
 
 from __future__ import annotations
@@ -23,12 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filing_triage.llm import tokens as T
+from filing_triage.llm.hash_filter import build_filter
 from filing_triage.llm.stage import stored
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
-#: Bits of the filter, a power of two: 2^23 bits are 1 MB.
-FILTER_BITS = 1 << 23
 
 
 def _windows(words: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,23 +58,14 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 item = item[own]
                 yield pa.record_batch(
                     [batch.column(0).take(pa.array(item + block.lo)), pa.array(T.signed(keys[own])),
-                     pa.array((prints[own] & T.U64(FILTER_BITS - 1)).astype(np.int64)),
+                     pa.array(T.signed(prints[own])),
                      pa.array(np.full(len(item), n, np.int32))],
-                    names=["item_id", "key", "bit", "n"])
-
-
-def fingerprint_filter(windows: DataFrame) -> np.ndarray:
-    """The filter as 64-bit words; at most ``FILTER_BITS / 64`` rows reach the driver."""
-    rows = (windows.groupBy(F.shiftright("bit", 6).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas())
-    words = np.zeros(FILTER_BITS // 64, np.int64)
-    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return words.view(T.U64)
+                    names=["item_id", "key", "print", "n"])
 
 
 def matching_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """doc_id, n_words and the windows (start, n, key) whose fingerprint is in the filter."""
-    known = docs.sparkSession.sparkContext.broadcast(fingerprint_filter(windows))
+    known = docs.sparkSession.sparkContext.broadcast(build_filter(windows.select(F.col("print").alias("hash"))))
     lengths = sorted(r.n for r in windows.select("n").distinct().collect())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +75,7 @@ def matching_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
                 found = []
                 for n in lengths:
                     starts, keys, prints = _windows(words, firsts, n)
-                    bit = prints & T.U64(FILTER_BITS - 1)
-                    hit = (known.value[bit >> T.U64(6)] >> (bit & T.U64(63))) & T.U64(1) == 1
+                    hit = known.value.has(prints)
                     found.append((starts[hit], np.full(hit.sum(), n), T.signed(keys[hit])))
                 starts, n, keys = (np.concatenate(x) if found else np.zeros(0, np.int64)
                                    for x in (zip(*found) if found else ((), (), ())))
@@ -113,24 +103,33 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     (words inside a matching window), n_items (items with such windows),
     items_sha256 (of their ids, sorted as strings and joined by commas) and
     contaminated. A NULL text has no words; an item without words matches
-    nothing.
+    nothing, and one without an id counts only for n_hit.
     """
     windows = stored(items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
                      .mapInArrow(_item_windows, f"item_id {items.schema[item_id].dataType.simpleString()}, "
-                                                "key long, bit long, n int").distinct(), "benchmark_windows")
+                                                "key long, print long, n int").distinct(), "benchmark_windows")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     scanned = stored(matching_windows(texts, windows).withColumn("_row", F.monotonically_increasing_id()),
                      "decontamination_scan")
+    # Windows with the same items form a set, for which its smallest window stands.
+    owners = ["n_owners", "owners"]
+    by_key = windows.select("key", F.xxhash64("item_id").alias("owner")).distinct().groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_owners"), F.sum(F.col("owner").cast("decimal(20,0)")).alias("owners"))
+    sets = by_key.groupBy(*owners).agg(F.min("key").alias("set"))
+    known = stored(by_key.join(sets, owners).select("key", "set"), "benchmark_sets")
+    members = (windows.select(F.col("key").alias("set"), "item_id").distinct()
+               .join(known.select("set").distinct(), "set", "left_semi"))
     hits = (scanned.select("_row", F.explode("windows").alias("w"))
             .select("_row", "w.start", (F.col("w.start") + F.col("w.n")).alias("end"), "w.key")
-            .join(windows.select("key", "item_id"), "key"))
+            .join(known, "key"))
     before = (Window.partitionBy("_row").orderBy("start", "end")
               .rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0)))
     covered = (hits.select("_row", "start", "end").distinct()
                .withColumn("fresh", F.greatest(fresh, F.lit(0)))
                .groupBy("_row").agg(F.sum("fresh").alias("n_hit")))
-    matched = (hits.select("_row", "item_id").distinct().groupBy("_row")
+    matched = (hits.select("_row", "set").distinct().join(members, "set")
+               .select("_row", "item_id").distinct().groupBy("_row")
                .agg(F.count("item_id").alias("n_items"),
                     F.array_sort(F.collect_list(F.col("item_id").cast("string"))).alias("ids")))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")

@@ -8,7 +8,9 @@ a character, and the entropy of its tokens as a share of what its length
 allows. A text is rejected if a measure lies outside the band that documents
 of its language fill: the middle half of them, widened on either side by
 ``WIDTH`` times its own width. The bands come from all documents that pass
-the base rules.
+the base rules. The fewer documents a language has, the more its band leans
+towards that of all documents in the same script, and that in turn towards
+the band of all.
 """
 
 from __future__ import annotations
@@ -19,15 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filing_triage.llm import tokens as T
 from filing_triage.llm.stage import stored
 
 WIDTH = 3.0
-#: A language with fewer documents than this is judged by the bands of all documents.
-LEAST_DOCS = 100
+#: Documents as which the wider group counts when a band is drawn.
+WIDER_DOCS = 100
+#: Bands of more languages and scripts than this are joined by a shuffle.
+BROADCAST_BANDS = 100_000
 MIN_WORDS = 20
 REPEAT_WORDS = 8
 MAX_REPEATED_PERCENT = 30
@@ -38,8 +42,15 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
+#: Scripts by the first byte of their characters in UTF-8; a text has that of most of its letters.
+SCRIPTS = {"latin": [(0x41, 0x5B), (0x61, 0x7B), (0xC3, 0xCA)], "greek": [(0xCD, 0xD0)], "cyrillic": [(0xD0, 0xD5)],
+           "semitic": [(0xD6, 0xDD)], "indic": [(0xE0, 0xE2)], "east_asian": [(0xE3, 0xEE)], "other": [(0xEF, 0x100)]}
+_SCRIPT = np.zeros((len(SCRIPTS), 256), bool)
+for _row, _ranges in zip(_SCRIPT, SCRIPTS.values()):
+    for _lo, _hi in _ranges:
+        _row[_lo:_hi] = True
 _COLUMNS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
-            "n_repeat_words": "long", **{m: "double" for m in MEASURES}}
+            "n_repeat_words": "long", "script": "string", **{m: "double" for m in MEASURES}}
 
 
 @functools.lru_cache(maxsize=1)
@@ -107,18 +118,40 @@ def measure_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
                 counts = [np.concatenate([[0], np.cumsum(x)]) for x in (
                     T.SPACED[block.data] & ((block.data & 0xC0) != 0x80), _SYMBOL[block.data])]
                 chars, symbols = (c[block.offsets[1:]] - c[block.offsets[:-1]] for c in counts)
+                letters = np.stack([np.diff(np.searchsorted(np.flatnonzero(s[block.data]), block.offsets))
+                                    for s in _SCRIPT])
+                script = np.array(list(SCRIPTS))[letters.argmax(0)]
                 texts = [block.data[a:z].tobytes() for a, z in zip(block.offsets[:-1], block.offsets[1:])]
                 tokens = [_token_measures(t.decode("utf-8", "replace"), encoding, fragment) for t in texts]
                 yield pa.record_batch(
                     [batch.column(0).slice(block.lo, block.hi - block.lo), pa.array(np.diff(firsts)),
                      pa.array(chars), pa.array(symbols), pa.array([_repeated_lines(t) for t in texts], pa.int64()),
-                     pa.array(_repeated_words(words, firsts)), *[pa.array(m, pa.float64()) for m in zip(*tokens)]],
+                     pa.array(_repeated_words(words, firsts)), pa.array(script, pa.string()), *[pa.array(m, pa.float64()) for m in zip(*tokens)]],
                     names=["doc", *_COLUMNS])
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     return docs.mapInArrow(measure, f"doc {docs.schema['doc'].dataType.simpleString()}, {kinds}")
 
 
+def _bands(sound: DataFrame) -> DataFrame:
+    """(_group, _band): quartiles of the measures for each language and script."""
+    sizes = F.count(F.lit(1)).alias("_n")
+    quartiles = F.struct(*[F.percentile_approx(m, [0.25, 0.75], 1000).cast("array<double>").alias(m) for m in MEASURES])
+
+    def blended(own: str, wider: str) -> Column:
+        """The band of a group, in which the wider group counts as ``WIDER_DOCS`` documents."""
+        return F.struct(*[F.transform(F.arrays_zip(F.col(own)[m].alias("a"), F.col(wider)[m].alias("b")), lambda q: (
+            (q["a"] * F.col("_n") + q["b"] * WIDER_DOCS) / (F.col("_n") + WIDER_DOCS))).alias(m) for m in MEASURES])
+
+    everyone = sound.agg(quartiles.alias("_all"))
+    scripts = (sound.groupBy("script").agg(sizes, quartiles.alias("_own")).join(everyone)
+               .select("script", blended("_own", "_all").alias("_wider")))
+    groups = sound.groupBy(F.coalesce("language", F.lit("")).alias("language"), "script").agg(
+        sizes, quartiles.alias("_own"))
+    return stored(groups.join(scripts, "script").select(
+        F.struct("language", "script").alias("_group"), blended("_own", "_wider").alias("_band")), "fertility_bands")
+
+
 def judge_quality(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text",
                   language: str = "lang") -> DataFrame:
     """Measures and verdict of every row of ``docs``.
@@ -126,8 +159,8 @@ def judge_quality(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text
     Returns doc_id, the base counts (n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words), base_failed (under 20 words, or over 30% of
     them in repeated windows), kept and the tokenizer measures. A NULL or
-    empty text has no words and fails. Documents without a language are judged
-    by the bands of all documents.
+    empty text has no words and fails. Documents without a language form a
+    group of their own.
     """
     measured = stored(measure_texts(
         docs.select(F.struct(F.col(doc_id).alias("doc_id"), F.col(language).cast("string").alias("language"))
@@ -137,21 +170,17 @@ def judge_quality(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     measured = measured.withColumn("base_failed", failed)
 
-    quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES]
-    sound = measured.where(~F.col("base_failed"))
-    by_language = (sound.where(F.col("language").isNotNull()).groupBy("language")
-                   .agg(F.count(F.lit(1)).alias("_n"), F.struct(*quartiles).alias("_own"))
-                   .where(F.col("_n") >= LEAST_DOCS).drop("_n"))
-    overall = sound.agg(F.struct(*quartiles).alias("_all")).first()[0]
-    everyone = F.struct(*[F.array(*[F.lit(float(x)) for x in overall[m] or (0.0, 0.0)]).alias(m) for m in MEASURES])
+    bands = _bands(measured.where(~F.col("base_failed")))
+    bands = F.broadcast(bands) if bands.count() <= BROADCAST_BANDS else bands
 
-    def fits(m: str):
-        low, high = F.col("_band")[m][0], F.col("_band")[m][1]
+    def fits(m: str) -> Column:
+        low, high = (F.coalesce(F.col("_band")[m][i], F.lit(0.0)) for i in (0, 1))
         # Bands of a measure that hardly varies keep a width of a fiftieth.
         slack = WIDTH * F.greatest(high - low, F.lit(0.02))
         return F.col(m).between(low - slack, high + slack)
 
-    judged = measured.join(by_language, "language", "left").withColumn("_band", F.coalesce("_own", everyone))
+    key = F.struct(F.coalesce("language", F.lit("")).alias("language"), "script")
+    judged = measured.withColumn("_group", key).join(bands, "_group", "left")
     kept = ~F.col("base_failed")
     for m in MEASURES:
         kept = kept & fits(m)

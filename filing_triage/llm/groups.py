@@ -27,6 +27,8 @@ ANSWERS = "grp int, part int, bits binary, below binary, note binary"
 _LAST = (1 << 63) - 1
 #: Bytes of text that count once when the borders of the groups are drawn.
 _UNIT = 256
+#: Bytes of text in a group, at most about: a task holds one group at a time.
+GROUP_BYTES = 24 << 20
 
 
 def id_order(doc_id: str) -> Column:
@@ -34,15 +36,20 @@ def id_order(doc_id: str) -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST))
 
 
-def in_groups(docs: DataFrame, doc_id: str, text: str, per_partition: int = 2) -> DataFrame:
-    """(grp, id, text, doc): ``doc`` holds the other columns, ``grp`` rises with the id.
+def number_of_groups(docs: DataFrame, text: str, per_partition: int = 2) -> int:
+    """Enough groups for all shuffle partitions and for the size of the texts."""
+    size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+    return max(stage.groups(docs.sparkSession, per_partition), -(-size // GROUP_BYTES))
+
+
+def in_groups(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
+    """(grp, id, text, doc) in ``n`` groups: ``doc`` holds the other columns, ``grp`` rises with the id.
 
     The borders are quantiles of the ids, in which each counts by the bytes of
     its text. An id that is several borders at once has as many groups, to
     which its documents are dealt by hash. Borders are searched in two steps,
     so a document costs about the square root of their number.
     """
-    n = stage.groups(docs.sparkSession, per_partition)
     times = F.floor(F.octet_length(F.col(text)) / _UNIT + F.rand(7)).cast("int")
     found = (docs.where(F.col(text).isNotNull()).select(F.explode(F.array_repeat(id_order(doc_id), times)).alias("id"))
              .agg(F.percentile_approx("id", [i / n for i in range(1, n)], 20 * n)).first()[0]) or []
@@ -190,8 +197,8 @@ def remove_earlier(docs: DataFrame, doc_id: str, text: str, read: Callable[[pa.T
     an anchor can repeat; the second exchange finds which of them an earlier
     group has. All three passes over the texts read one shuffle of them.
     """
-    texts = in_groups(docs, doc_id, text)
-    parts = stage.groups(docs.sparkSession)
+    n = number_of_groups(docs, text)
+    texts, parts = in_groups(docs, doc_id, text, n), n // 2
 
     def ask_anchors(rows: pa.Table) -> pa.Table:
         return ask(rows, np.unique(read(rows).anchors()[2]), parts)

@@ -7,11 +7,12 @@ source is above its limit. The common level of the others follows directly
 from the sources in the order in which they reach their limits.
 
 A source's target is met by whole repetitions of all its documents and one
-partial repetition: documents are ordered by a seeded hash and taken until
-the rest of the target is reached, to within half a document. Finding that
-point needs only the sizes of 4096 hash ranges for each source and the order
-inside one of them, so a source with a third of all rows is never sorted.
-Everything is built-in Spark SQL.
+partial repetition: documents are ordered by a seeded hash and taken as long
+as they fit. What is still open is filled in the same way from the documents
+that are small enough, until none is, and then by half of the smallest one left
+at most. Finding where to stop needs only the sizes of 4096 hash ranges for each
+source and the order inside one of them, so a source with a third of all rows is
+never sorted. Everything is built-in Spark SQL.
 """
 
 from __future__ import annotations
@@ -60,56 +61,77 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, share
 
 
 def _measured(docs: DataFrame, seed: int, doc_id: str, source: str, text: str, kept: Column) -> DataFrame:
-    order = F.xxhash64(F.lit(seed), F.col(doc_id))
+    order = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
     return docs.select(kept.alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
                        F.shiftrightunsigned(order, 52).alias("_range"), order.alias("_order"))
 
 
 def _plan(sized: DataFrame, weights: Sequence[float], share: float, max_epochs: float) -> DataFrame:
     """One row per source: its target and which of its documents the mix takes how often."""
-    place = F.struct("_order", "size")
-    ranges = sized.groupBy("source", "_range").agg(F.sum("size").alias("size"))
-    targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")),
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, share, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = (targets.withColumn("_whole", whole)
-               .withColumn("_part", F.col("target") - F.col("_whole") * F.col("source_size")))
-
-    # The hash range in which the partial repetition ends, and the words left for it.
+    plan = stored(targets.withColumn("_whole", whole)
+                  .withColumn("_left", F.col("target") - F.col("_whole") * F.col("source_size"))
+                  .withColumn("_fills", F.expr(f"cast(array() as array<{_FILL}>)")), "mixing_plan")
+    while True:
+        plan = stored(_fill(sized, plan), "mixing_plan")
+        if not plan.agg(F.bool_or("_more")).first()[0]:
+            break
+        plan = plan.drop("_more")
+
+    # Nothing fits any more; a document of less than twice the rest still brings the source closer.
+    over = F.col("size") - F.col("_left")
+    last = (_with(sized, plan).where(~_taken() & (over < F.col("_left")))
+            .groupBy("source").agg(F.min(F.struct(over.alias("over"), _place().alias("place"))).alias("_last"))
+            .select("source", F.col("_last.place").alias("_last")))
+    return stored(_with(plan, last), "mixing_plan")
+
+
+def _fill(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Take documents that fit into what each source has left, in order of their hash."""
+    fitting = _with(sized, plan).where(~_taken() & (F.col("size") > 0) & (F.col("size") <= F.col("_left")))
     before = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    reached = (_with(ranges.withColumn("_start", F.coalesce(F.sum("size").over(before), F.lit(0))),
-                     targets.select("source", "_part"))
-               .where(F.col("_start") < F.col("_part"))
-               .groupBy("source").agg(F.max(F.struct("_range", "_start")).alias("_last")))
-    plan = stored(_with(targets, reached).select(
-        "source", "source_size", "target", "_whole", F.coalesce("_last._range", F.lit(-1)).alias("_end"),
-        F.coalesce(F.col("_part") - F.col("_last._start"), F.lit(0.0)).alias("_left")), "mixing_plan")
-
-    # Inside that range, documents are taken in order as long as they fit.
-    in_order = Window.partitionBy("source").orderBy(place).rangeBetween(Window.unboundedPreceding, 0)
-    fitting = (_with(sized, plan).where(F.col("_range") == F.col("_end"))
-               .withColumn("_sum", F.sum("size").over(in_order)).where(F.col("_sum") <= F.col("_left"))
-               .groupBy("source").agg(F.max("_sum").alias("_sum"), F.max(place).alias("_until")))
-    plan = stored(_with(plan, fitting).withColumn("_gap", F.col("_left") - F.coalesce("_sum", F.lit(0))),
-                  "mixing_plan")
-
-    # The document that best fills what is still open.
-    off = F.abs(F.col("size") - F.col("_gap"))
-    fillers = (_with(sized, plan).where(~_in_part() & (off < F.col("_gap")))
-               .groupBy("source").agg(F.min(F.struct(off.alias("off"), place.alias("place"))).alias("_filler"))
-               .select("source", F.col("_filler.place").alias("_filler")))
-    return stored(_with(plan, fillers), "mixing_plan")
-
-
-def _in_part() -> Column:
-    """Whether the partial repetition reaches a document."""
-    last = (F.col("_range") == F.col("_end")) & (F.struct("_order", "size") <= F.col("_until"))
-    return (F.col("_range") < F.col("_end")) | F.coalesce(last, F.lit(False))
+    # The hash range in which the words run out.
+    ends = stored(fitting.groupBy("source", "_range", "_left").agg(F.sum("size").alias("_sum"))
+                  .withColumn("_start", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+                  .where(F.col("_start") < F.col("_left"))
+                  .groupBy("source").agg(F.max(F.struct("_range", "_start")).alias("_end")), "mixing_ends")
+    in_order = Window.partitionBy("source").orderBy(_place()).rangeBetween(Window.unboundedPreceding, 0)
+    until = (_with(fitting, ends).where(F.col("_range") == F.col("_end._range"))
+             .withColumn("_sum", F.sum("size").over(in_order))
+             .where(F.col("_sum") <= F.col("_left") - F.col("_end._start"))
+             .groupBy("source").agg(F.max("_sum").alias("_sum"), F.max(_place()).alias("_until")))
+    filled = F.struct(F.col("_left").alias("size"), F.col("_end._range").alias("range"), F.col("_until").alias("until"))
+    more = F.col("_end").isNotNull()
+    taken = F.coalesce("_end._start", F.lit(0)) + F.coalesce("_sum", F.lit(0))
+    return _with(_with(plan, ends), until).select(
+        "source", "source_size", "target", "_whole", (F.col("_left") - taken).alias("_left"),
+        F.when(more, F.array_append("_fills", filled.cast(_FILL))).otherwise(F.col("_fills")).alias("_fills"),
+        (more & (taken > 0)).alias("_more"))
+
+
+#: Documents up to a size that stand before a place are taken.
+_FILL = "struct<size: double, range: bigint, until: struct<_order: bigint, size: bigint>>"
+
+
+def _place() -> Column:
+    """Where a document stands in its source's order."""
+    return F.struct("_order", "size")
+
+
+def _taken() -> Column:
+    """Whether the partial repetition has a document."""
+    def within(fill: Column) -> Column:
+        last = (F.col("_range") == fill["range"]) & F.coalesce(_place() <= fill["until"], F.lit(False))
+        return (F.col("size") <= fill["size"]) & ((F.col("_range") < fill["range"]) | last)
+
+    return F.exists("_fills", within)
 
 
 def _times() -> Column:
-    filler = F.coalesce(F.struct("_order", "size") == F.col("_filler"), F.lit(False))
-    return (F.col("_whole") + (_in_part() | filler).cast("int")).cast("int")
+    last = F.coalesce(_place() == F.col("_last"), F.lit(False))
+    return (F.col("_whole") + (_taken() | last).cast("int")).cast("int")
 
 
 def mix_sizes(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE,
@@ -122,6 +144,7 @@ def mix_sizes(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float
     document) and times (repetitions). The same documents and seed give the
     same mix. Documents without a source form a source of their own, last in
     order; documents without words have size 0 and are taken with the others.
+    Rows that are equal in id and text are taken together.
     """
     sized = stored(_measured(docs, seed, doc_id, source, text, F.col(doc_id)), "mixing_sizes")
     return (_with(sized, _plan(sized, weights, share, max_epochs)).withColumn("times", _times())

@@ -13,6 +13,8 @@ distinct strings that an earlier group has. Texts are read whole.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,7 +55,8 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> t
 class _ByteTexts:
     """Texts as strings of ``LENGTH`` bytes; see ``groups.Texts``."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, whole_characters: bool = False):
+        self.whole_characters = whole_characters
         self.rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
         self.blocks = list(T.blocks(self.rows["text"]))
         self.begins = np.cumsum([0] + [len(b.data) for b in self.blocks])
@@ -106,6 +109,10 @@ class _ByteTexts:
         np.add.at(change, starts, 1)
         np.add.at(change, starts + LENGTH, -1)
         gone = np.cumsum(change[:n], dtype=np.int32) > 0
+        if self.whole_characters and n:
+            # A character stays unless all its bytes go; all but its first byte begin with the bits 10.
+            character = np.cumsum((self.data & 0xC0) != 0x80)
+            gone = (np.bincount(character, ~gone) == 0)[character]
         n_removed = self._by_text(gone)
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -121,7 +128,8 @@ class _ByteTexts:
         return np.diff(np.searchsorted(np.flatnonzero(flags), self.offsets))
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   whole_characters: bool = False) -> DataFrame:
     """Cut out of each text every byte inside a 50-byte string that an earlier document has.
 
     Earlier means a smaller ``doc_id``; a missing id counts as the largest, and
@@ -129,9 +137,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     the texts as given, and matches never cross documents. Returns one row
     per row of ``docs``: doc (its other columns), n_bytes, n_removed, n_spans
     (longest removed runs) and kept (the remaining bytes, in which a
-    character may be cut). A NULL text has no bytes and stays NULL.
+    character may be cut; with ``whole_characters``, one stays unless all its
+    bytes go). A NULL text has no bytes and stays NULL.
     """
-    return groups.remove_earlier(docs, doc_id, text, _ByteTexts,
+    return groups.remove_earlier(docs, doc_id, text, partial(_ByteTexts, whole_characters=whole_characters),
                                  "n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -30,9 +30,10 @@ from filing_triage.llm.stage import stored
 LEARN_DOCS = 60_000
 #: Bytes of the word beginnings that are counted besides whole words.
 STEMS = (4, 5, 6, 7, 8)
-#: Entries of the lexicon, and how much evidence (log-likelihood ratio) each needs.
+#: Entries of the lexicon, and how much evidence (log-likelihood ratio) each needs: with few
+#: toxic texts, this share of what a word has that all of them and no others use.
 LEXICON = 2000
-LEAST_EVIDENCE = 30.0
+LEAST_EVIDENCE, LEAST_SHARE = 30.0, 0.25
 #: Words on either side of a pronoun that count as near it.
 NEAR = 5
 PRONOUNS = ("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos "
@@ -90,6 +91,7 @@ def learn_lexicon(labelled: DataFrame) -> np.ndarray:
     if not total[0] or not total[1] or total[1] == total[0]:
         return np.zeros(0, T.U64)
     usual = total[1] / total[0]
+    least = min(LEAST_EVIDENCE, LEAST_SHARE * 2 * total[1] * -np.log(usual))
     a, b = F.col("toxic"), F.col("other")
 
     def part(n, expected):
@@ -98,7 +100,7 @@ def learn_lexicon(labelled: DataFrame) -> np.ndarray:
     counts = (labelled.select("toxic", "text").mapInArrow(_count_stems, "stem long, toxic long, other long")
               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
     evidence = 2 * (part(a, usual) + part(b, 1 - usual))
-    rows = (counts.where(2 * a > a + b).withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
+    rows = (counts.where(2 * a > a + b).withColumn("evidence", evidence).where(F.col("evidence") >= float(least))
             .orderBy(F.desc("evidence"), "stem").limit(LEXICON).toPandas())
     return np.sort(rows["stem"].to_numpy(np.int64).view(T.U64))
 

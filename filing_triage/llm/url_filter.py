@@ -70,13 +70,16 @@ def _along_path(node: Node, path: str) -> Rule | None:
 
 
 def longest_rule(root: Node, host: str, path: str) -> Rule | None:
-    """The fitting rule with the most host labels, and of those the longest path."""
-    found, node = None, root
+    """The fitting rule with the most host labels, and of those the longest path.
+
+    An empty path starts with no rule's path.
+    """
+    found, node = None, root if path else Node()
     for label in reversed(host.split(".")):
         node = node.labels.get(label)
         if node is None:
             break
-        found = _along_path(node, path or "/") or found
+        found = _along_path(node, path) or found
     return found
 
 
@@ -87,8 +90,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = RULES, otherwise: str =
     The host is what follows the first ``://`` up to ``/``, ``?``, ``#`` or the
     end, with A-Z lower-cased; the path follows it up to ``?``, ``#`` or the end.
     An address that is NULL or has no ``://`` has an empty host and path. Where no
-    rule fits, rule is NULL and the verdict is ``otherwise``. An empty path
-    counts as ``/``.
+    rule fits, as for an empty path, rule is NULL and the verdict is ``otherwise``.
     """
     trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
 

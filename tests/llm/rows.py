@@ -106,14 +106,14 @@ def benchmark_hits(rows, items) -> dict[int, tuple[int, list[str]]]:
         words = ALNUM.findall(lower(text))
         n = min(10, len(words))
         for at in range(len(words) - n + 1 if n else 0):
-            windows[tuple(words[at:at + n])].add(str(item))
+            windows[tuple(words[at:at + n])] |= set() if item is None else {str(item)}
     found = {}
     for i, text in rows:
         words, hit, ids = ALNUM.findall(lower(text)), set(), set()
         for n in {len(w) for w in windows}:
             for at in range(len(words) - n + 1):
-                if items := windows.get(tuple(words[at:at + n])):
+                if (found_in := windows.get(tuple(words[at:at + n]))) is not None:
                     hit.update(range(at, at + n))
-                    ids |= items
+                    ids |= found_in
         found[i] = (len(hit), sorted(ids))
     return found

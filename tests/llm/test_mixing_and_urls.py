@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -45,6 +47,29 @@ def test_targets_and_sizes(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.times for r in got)
 
 
+def test_small_sources_come_as_close_as_their_documents_allow(spark):
+    chance = random.Random(8)
+    rows = [(i, "w " * chance.randint(5, 300), "en", f"s{i % 12}") for i in range(120)]
+    rows += [(None, f"n{i} " * chance.randint(5, 300), "en", "t") for i in range(10)]
+    rows += [(7777, f"m{i} " * chance.randint(5, 300), "en", "u") for i in range(10)]
+    sizes, taken, targets = defaultdict(list), defaultdict(int), {}
+    docs = R.documents(spark, rows)
+    for r in mixing.mix_sizes(docs).join(docs.select("doc_id", "source").distinct(), "doc_id").collect():
+        sizes[r.source].append(r.size)
+        taken[r.source] += r.taken
+        targets[r.source] = r.target
+    assert len(targets) == 13
+    for s, target in targets.items():
+        sums = {0}
+        for n in sizes[s]:
+            sums |= {x + n for x in sums}
+        whole = target // sum(sizes[s]) * sum(sizes[s])
+        best = min(abs(whole + x - target) for x in sums)
+        assert abs(taken[s] - target) <= best + 0.02 * target
+    lone = mixing.mix_sizes(R.documents(spark, [r for r in rows if r[0] is None])).collect()
+    assert abs(sum(r.taken for r in lone) - lone[0].target) < 0.05 * lone[0].target
+
+
 def test_mixing_nothing(spark):
     assert mixing.mix_sizes(R.documents(spark, [])).collect() == []
     assert [r.taken for r in mixing.mix_sizes(R.documents(spark, [(1, None), (2, "")])).collect()] == [0, 0]
@@ -56,7 +81,8 @@ URLS = [
     ("http://example.com/de/", "example.com", "/de/", "example.com/de/", "block"),
     ("http://notexample.com/de/", "notexample.com", "/de/", None, "allow"),
     ("http://a.org/fr/x://y", "a.org", "/fr/x://y", "org/fr/", "allow"),
-    ("http://a.net?q=/en/", "a.net", "", "net/", "block"),
+    ("http://a.net?q=/en/", "a.net", "", None, "allow"), ("http://a.net", "a.net", "", None, "allow"),
+    ("http://a.net/", "a.net", "/", "net/", "block"),
     ("a.net/en/", "", "", None, "allow"), (None, "", "", None, "allow"), ("", "", "", None, "allow"),
     ("://", "", "", None, "allow"),
 ]
@@ -68,6 +94,24 @@ def test_addresses(spark):
     assert got == {i: u[1:] for i, u in enumerate(URLS)}
 
 
+def test_random_addresses_match_brute_force(spark):
+    chance = random.Random(6)
+    labels, parts = ["net", "org", "com", "example", "Example", "a"], ["en", "fr", "de", "", "english", "x"]
+    urls = [chance.choice(["http://", "https://", "", "//"]) + ".".join(chance.choices(labels, k=chance.randint(1, 4)))
+            + "".join("/" + p for p in chance.choices(parts, k=chance.randint(0, 3)))
+            + chance.choice(["", "", "?q=/en/", "#/fr/"]) for _ in range(2000)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in url_filter.judge_urls(pages).collect():
+        rest = urls[r.page_id].partition("://")[2]
+        host, path = re.match("([^/?#]*)([^?#]*)", rest).groups()
+        fits = [rule for rule in url_filter.RULES if path.startswith(rule.path)
+                and ("." + host.lower()).endswith("." + rule.host)]
+        best = max(fits, key=lambda rule: len(rule.host + rule.path), default=None)
+        assert (r.host, r.path, r.rule, r.verdict) == (
+            host.lower(), path, best and best.host + best.path, best.verdict if best else "allow")
+    assert url_filter.judge_urls(pages.limit(0)).collect() == []
+
+
 def test_longest_rule():
     rules = [url_filter.Rule("block", "a.b", "/x/"), url_filter.Rule("allow", "a.b", "/x/y"),
              url_filter.Rule("block", "c.a.b"), url_filter.Rule("allow", "b", "/x/y/z/")]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import collections
 import os
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -88,3 +91,58 @@ def test_quality_counts_and_verdicts(spark):
     assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (5, 9, 4, 1, 0)
     assert r.base_failed and not r.kept and not got[8].kept and not got[1].kept
     assert fertility.judge_quality(R.documents(spark, []), ranks).collect() == []
+
+
+def _base(text: str | None) -> tuple[int, int, int, int, int]:
+    text = text or ""
+    words = R.SPACED.findall(text)
+    windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+    times = collections.Counter(windows)
+    repeated = {i + j for i, w in enumerate(windows) if times[w] > 1 for j in range(8)}
+    lines = [line for line in text.split("\n") if R.SPACED.search(line)]
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+            len(repeated))
+
+
+def test_quality_counts_match_brute_force(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    chance = random.Random(2)
+    texts = [(i, "".join(chance.choice(["a", "bé", "c#", "<ж>"]) + chance.choice([" ", " ", "\n", "\t\n\n"])
+                         for _ in range(chance.randint(0, 60)))) for i in range(200)]
+    texts += [(300, "one two three four five six seven eight " * 3), (301, None), (302, "x\n \n \nx\ny")]
+    got = {r.doc_id: r for r in fertility.judge_quality(R.documents(spark, texts), ranks).collect()}
+    assert {i: tuple(r)[1:6] for i, r in got.items()} == {i: _base(t) for i, t in texts}
+    assert all(r.base_failed == (r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words) for r in got.values())
+
+
+def test_few_documents_lean_on_their_script(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    chance = random.Random(3)
+
+    def prose(letters: str) -> str:
+        words = ["".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(40)]
+        return " ".join(chance.choices(words, k=80))
+
+    rows = [(i, prose("abcdefgh"), "en", "web") for i in range(300)]
+    rows += [(1000 + i, prose("абвгдежз"), "ru", "web") for i in range(120)]
+    rows += [(2000 + i, prose("абвгдежз"), "bg", "web") for i in range(3)]
+    kept = [r.doc_id for r in fertility.judge_quality(R.documents(spark, rows), ranks).where("kept").collect()]
+    assert len(kept) > 400 and {2000, 2001, 2002} <= set(kept)
+
+
+def test_toxic_words_count_with_few_labels(spark):
+    # Invented insults among invented words.
+    rows = [(i, " ".join(f"w{(i * j) % 97}" for j in range(1, 30)) + (" you snorfle!" if i % 8 == 0 else " ok."),
+             int(i % 8 == 0)) for i in range(64)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    hashes = toxicity.learn_lexicon(labelled)
+    word = toxicity.T.Spans(toxicity.np.frombuffer(b"snorfle", "u1"), toxicity.T.FOLDED).hashes(
+        toxicity.np.array([0]), toxicity.np.array([7])) | toxicity.T.U64(1)
+    assert word[0] in hashes and len(hashes) < 40
+
+
+def test_no_documents(spark):
+    none = R.documents(spark, [])
+    assert language.identify_languages(none, language.learn_languages(none, "doc_id", "text", "lang")).count() == 0
+    assert toxicity.score_toxicity(none, toxicity.Toxicity(toxicity.np.zeros(0, "u8"), None, None)).count() == 0
+    assert licences.find_licences(none, licences.learn_licences(R.documents(spark, [(1, "Some prose.")]))).count() == 0

@@ -54,9 +54,11 @@ def test_word_sequences_match_brute_force(spark):
 
 
 def test_benchmark_text_matches_brute_force(spark):
-    docs = [d for d in R.odd_texts() if d[0] != 70]
+    docs = R.odd_texts()
     long = next(t for i, t in docs if i == 50)
-    items = [(1, long[100:400]), (10, long[150:300]), (2, "one two"), (3, "one"), (4, None), (5, "..."), (2, "one two")]
+    template = long[:90]
+    items = [(1, long[100:400]), (10, long[150:300]), (2, "one two"), (3, "one"), (4, None), (5, "..."), (2, "one two"),
+             *[(100 + i, f"{template} item {i} of many") for i in range(40)], (None, long[100:400])]
     table = spark.createDataFrame(items, "item_id long, text string")
     got = decontaminate.find_contamination(R.documents(spark, docs), table).collect()
     want = R.benchmark_hits(docs, items)
@@ -81,7 +83,7 @@ def _uneven(n: int = 60) -> tuple[list[tuple[int | None, str]], list[str]]:
 
 def test_groups_have_even_shares_of_the_text(spark):
     docs = R.documents(spark, _uneven()[0])
-    sizes = [r.n for r in groups.in_groups(docs, "doc_id", "text").groupBy("grp")
+    sizes = [r.n for r in groups.in_groups(docs, "doc_id", "text", 16).groupBy("grp")
              .agg(F.sum(F.octet_length("text")).alias("n")).collect()]
     assert max(sizes) < 0.2 * sum(sizes)
 
@@ -99,6 +101,14 @@ def test_rows_of_one_id_in_several_groups(spark):
     assert [sum(p in w for w in words) for p in inner] == [1, 1, 1]
 
 
+def test_benchmark_without_rows(spark):
+    items = spark.createDataFrame([(1, None)], "item_id long, text string")
+    docs = R.documents(spark, [(1, "a b c"), (2, None)])
+    assert [r.contaminated for r in decontaminate.find_contamination(docs, items).collect()] == [False, False]
+    assert [r.n_items for r in decontaminate.find_contamination(docs, items.limit(0)).collect()] == [0, 0]
+    assert decontaminate.find_contamination(docs.limit(0), items).collect() == []
+
+
 @pytest.mark.parametrize("job", [near_dedup.near_duplicates, suffix_dedup.remove_repeats, graph_dedup.remove_repeats])
 def test_empty_table(spark, job):
     assert job(R.documents(spark, [])).collect() == []
