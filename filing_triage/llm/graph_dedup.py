@@ -1,101 +1,183 @@
 """Remove word sequences of 20 words or more that were already seen.
 
 Every 20 consecutive words are an edge of a De Bruijn graph, from their first
-19 words to their last 19. Along a path without branches, edges stand or
-fall together, so such a path is first represented by one word gram: of the
-8-word grams inside an edge, the one with the smallest hash, which several
-edges in a row share. Only paths whose gram occurs again are opened into
-their edges. Those are joined across groups of documents, and the place of
-each, document and position, decides which occurrence is the first and stays.
-Texts are read whole.
+19 words to their last 19. Of the 8-word grams inside an edge, the one with
+the smallest hash is its anchor; edges in a row that share an anchor form a path.
+
+1. Anchors that occur more than once are counted, and a filter made of them. Paths
+   with another anchor hold no repeated edge and are never stored.
+2. Each remaining path is one row: a hash of its edges and its coordinates, the
+   document and the position of its first word. Copies of a path repeat as a
+   whole: all but the one with the smallest coordinates are removed.
+3. Where several different paths have one anchor, the graph branches. Only there are the
+   paths, one of each kind, opened into their edges, which are compared in the same way.
+4. The coordinates of all that is removed are joined with the texts.
+
+All steps are aggregations and joins of short rows, so a task's memory doesn't
+grow with the input, and a passage that very many documents share is combined
+before each shuffle. Texts are read whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filing_triage.llm import groups
 from filing_triage.llm import tokens as T
+from filing_triage.llm.groups import id_order
+from filing_triage.llm.hash_filter import HashFilter, build_filter
+from filing_triage.llm.stage import stored
 
 #: Words in an edge: a repeat of as many words is removed.
 EDGE_WORDS = 20
-GRAM_WORDS = 8
-#: Path hashes are compared in their upper 44 bits; a chance match only costs work.
-_COARSE = ~T.U64((1 << 20) - 1)
-
-
-class _WordTexts:
-    """Texts as edges of ``EDGE_WORDS`` words; see ``groups.Texts``."""
-
-    def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
-        self.blocks = list(T.blocks(self.rows["text"]))
-        words, self.starts, self.ends, firsts, n, at = [], [], [], [np.zeros(1, np.int64)], 0, 0
-        for block in self.blocks:
-            starts, ends, own = T.words(block, T.SPACED)
-            words.append(T.Spans(block.data).hashes(starts, ends))
-            self.starts.append(starts + at)
-            self.ends.append(ends + at)
-            firsts.append(own[1:] + n)
-            n, at = n + len(starts), at + len(block.data)
-        self.words, self.firsts = np.concatenate(words), np.concatenate(firsts)
-        self.starts, self.ends = np.concatenate(self.starts), np.concatenate(self.ends)
-
-    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        grams = T.grams(self.words, GRAM_WORDS)
-        starts = np.flatnonzero(T.whole_grams(self.firsts, EDGE_WORDS))
-        at = T.window_min(grams, EDGE_WORDS - GRAM_WORDS + 1)[starts]
-        new = np.ones(len(at), bool)
-        new[1:] = at[1:] != at[:-1]
-        return starts, np.cumsum(new) - 1, grams[at[new]] & _COARSE
-
-    def distinct(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        edges = T.grams(self.words, EDGE_WORDS)[starts]
-        keys, first, which = np.unique(edges, return_index=True, return_inverse=True)
-        return (keys, which, np.arange(len(starts)) > first[which],
-                np.zeros(len(keys), bool), np.zeros(len(starts), bool))
-
-    def without(self, starts: np.ndarray) -> pa.Table:
-        n = len(self.words)
-        change = np.zeros(n + 1, np.int32)
-        np.add.at(change, starts, 1)
-        np.add.at(change, starts + EDGE_WORDS, -1)
-        kept = np.flatnonzero(np.cumsum(change[:n]) == 0)
-        n_kept = np.diff(np.searchsorted(kept, self.firsts))
-        data = np.concatenate([b.data for b in self.blocks])
-        # A kept word takes the white space after it along, unless it is the text's last.
-        ends = self.ends[kept]
-        last = np.cumsum(n_kept)[n_kept > 0] - 1
-        spaced = np.ones(len(kept), bool)
-        spaced[last] = False
-        data[ends[spaced]] = 32
-        change = np.zeros(len(data) + 2, np.int32)
-        change[self.starts[kept]] += 1
-        np.add.at(change, ends + spaced, -1)
-        within = np.cumsum(change[:len(data)]) > 0
-        sizes = np.zeros(len(n_kept), np.int64)
-        np.add.at(sizes, np.repeat(np.arange(len(n_kept)), n_kept), ends + spaced - self.starts[kept])
-        return pa.table({
-            "doc": self.rows["doc"], "n_words": pa.array(np.diff(self.firsts)),
-            "n_removed": pa.array(np.diff(self.firsts) - n_kept),
-            "kept": T.texts_of(data[within], sizes, self.rows["text"]).cast(pa.string())})
+ANCHOR_WORDS = 8
+_BLOCK = 1 << 20
+#: Where a path or edge begins: its document's id, a hash that tells texts of one id apart, and its word.
+_COORDINATES = "id long, text_hash long, position long"
+_PLACE = ["id", "text_hash", "position"]
+
+
+class _Paths(NamedTuple):
+    """The paths of a block of texts, and the edges that they consist of."""
+
+    text: np.ndarray
+    position: np.ndarray
+    n_edges: np.ndarray
+    anchor: np.ndarray
+    path: np.ndarray
+    edges: np.ndarray
+
+
+def _paths(block: T.Block) -> _Paths:
+    starts, ends, firsts = T.words(block, T.SPACED)
+    words = T.Spans(block.data).hashes(starts, ends)
+    at = np.flatnonzero(T.whole_grams(firsts, EDGE_WORDS))
+    edges = T.grams(words, EDGE_WORDS)[at]
+    grams = T.grams(words, ANCHOR_WORDS)
+    anchors = T.window_min(grams, EDGE_WORDS - ANCHOR_WORDS + 1)[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (anchors[1:] != anchors[:-1]) | (at[1:] != at[:-1] + 1)
+    begins = np.flatnonzero(new)
+    text = np.searchsorted(firsts, at[begins], side="right") - 1
+    path = np.add.reduceat(T.mix(edges), begins) if len(begins) else edges
+    return _Paths(text, at[begins] - firsts[text], np.diff(np.append(begins, len(at))), grams[anchors[begins]], path,
+                  edges)
+
+
+def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in T.blocks(batch.column(2), _BLOCK):
+            anchors, n = np.unique(_paths(block).anchor, return_counts=True)
+            yield pa.record_batch([pa.array(T.signed(anchors)), pa.array(n)], names=["hash", "n"])
+
+
+def _mark(text_hash: np.ndarray | Column, position: np.ndarray | Column) -> np.ndarray | Column:
+    """A hash of where a path begins; the same in a task and in Spark SQL."""
+    if isinstance(text_hash, Column):
+        return text_hash.bitwiseXOR(F.shiftleft(position, 36))
+    return text_hash ^ (position << 36)
+
+
+def _read(known: HashFilter, opened: bool) -> Callable:
+    """The paths whose anchor is known, or the edges of the paths whose beginning is."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, hashes = (batch.column(i).to_numpy() for i in (0, 1))
+            for block in T.blocks(batch.column(2), _BLOCK):
+                found = _paths(block)
+                text_hash = hashes[block.lo + found.text]
+                keep = known.has(_mark(text_hash, found.position).view(T.U64) if opened else found.anchor)
+                which = np.flatnonzero(keep)
+                columns = [found.n_edges[which], T.signed(found.anchor[which]), T.signed(found.path[which])]
+                names = ["n_edges", "anchor", "path"]
+                step = np.zeros(len(which), np.int64)
+                if opened:
+                    n = found.n_edges[which]
+                    step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                    which = np.repeat(which, n)
+                    begins = np.cumsum(found.n_edges) - found.n_edges
+                    columns, names = [T.signed(found.edges[begins[which] + step])], ["edge"]
+                text = block.lo + found.text[which]
+                yield pa.record_batch([pa.array(c) for c in (
+                    ids[text], hashes[text], found.position[which] + step, *columns)], names=[*_PLACE, *names])
+
+    return read
+
+
+def _repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of which an equal one has smaller coordinates."""
+    place = F.struct(*_PLACE)
+    first = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first"))
+             .where("_n > 1").drop("_n"))
+    return rows.join(first, key).where(place > F.col("_first"))
+
+
+def find_repeats(texts: DataFrame) -> DataFrame:
+    """(id, text_hash, position, n_edges): repeated edges in a row, of texts given as (id, text_hash, text)."""
+    anchors = stored(texts.mapInArrow(_count_anchors, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+                     .where("n > 1").select("hash"), "repeated_anchors")
+    paths = stored(texts.mapInArrow(_read(build_filter(anchors), False),
+                                    f"{_COORDINATES}, n_edges long, anchor long, path long"), "repeated_paths")
+    kinds = stored(paths.groupBy("anchor", "path").agg(F.min(F.struct(*_PLACE)).alias("first")), "path_kinds")
+    branching = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    marks = stored(kinds.join(branching, "anchor", "left_semi")
+                   .select(_mark(F.col("first.text_hash"), F.col("first.position")).alias("hash")), "branching_paths")
+    edges = stored(texts.mapInArrow(_read(build_filter(marks), True), f"{_COORDINATES}, edge long"), "branching_edges")
+    return (_repeats(paths, "path").select(*_PLACE, "n_edges")
+            .unionByName(_repeats(edges, "edge").select(*_PLACE, F.lit(1).cast("long").alias("n_edges"))))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the words that their repeated edges cover."""
+    for batch in batches:
+        for block in T.blocks(batch.column(1)):
+            own = slice(block.lo, block.hi)
+            starts, ends, firsts = T.words(block, T.SPACED)
+            change = np.zeros(len(starts) + 1, np.int64)
+            gone = batch.column(2)[own]
+            text = np.repeat(np.arange(len(gone)), gone.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            spans = gone.flatten()
+            begin = firsts[text] + spans.field("position").to_numpy(zero_copy_only=False)
+            np.add.at(change, begin, 1)
+            np.add.at(change, begin + spans.field("n_edges").to_numpy(zero_copy_only=False) + EDGE_WORDS - 1, -1)
+            stays = np.cumsum(change[:-1]) == 0
+            data, starts_, ends_ = block.data.tobytes(), starts.tolist(), ends.tolist()
+            kept = [b" ".join([data[starts_[w]:ends_[w]] for w in (np.flatnonzero(stays[a:z]) + a).tolist()])
+                    for a, z in zip(firsts[:-1], firsts[1:])]
+            n_kept = np.diff(np.concatenate([[0], np.cumsum(stays)])[firsts])
+            missing = batch.column(1)[own].is_null().to_pylist()
+            yield pa.record_batch([
+                batch.column(0)[own], pa.array(np.diff(firsts)), pa.array(np.diff(firsts) - n_kept),
+                pa.array([None if m else k for k, m in zip(kept, missing)], pa.binary())],
+                names=["doc", "n_words", "n_removed", "kept"])
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut out of each text every word inside a 20-word sequence that begins earlier.
 
     Earlier means in a document with a smaller ``doc_id`` or before it in the
-    same document; a missing id counts as the largest, and rows with the same
-    id count as one document, in an order of their own. Sequences are judged on
-    the texts as given. Returns one row per row of ``docs``: doc (its other
-    columns), n_words, n_removed and kept (the remaining words, joined by
-    single spaces). A NULL text has no words and stays NULL.
+    same document; a missing id counts as the largest, and texts with the same id
+    are taken in an order of their own. Rows that are equal in id and text count
+    as one: all keep the same. Sequences are judged on the texts as given.
+    Returns one row per row of ``docs``: doc (its other columns), n_words,
+    n_removed and kept (the remaining words, joined by single spaces). A NULL
+    text has no words and stays NULL.
     """
-    return groups.remove_earlier(docs, doc_id, text, _WordTexts,
-                                 "n_words long, n_removed long, kept string")
+    keys = [id_order(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text_hash")]
+    gone = find_repeats(docs.select(*keys, F.col(text).alias("text"))).groupBy("id", "text_hash").agg(
+        F.collect_list(F.struct("position", "n_edges")).alias("gone"))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc")
+    rows = docs.select(others, *keys, F.col(text).alias("text")).join(gone, ["id", "text_hash"], "left")
+    kind = rows.schema["doc"].dataType.simpleString()
+    return (rows.select("doc", "text", "gone")
+            .mapInArrow(_cut, f"doc {kind}, n_words long, n_removed long, kept binary")
+            .withColumn("kept", F.col("kept").cast("string")))
 
 
 def kept_digests(docs: DataFrame) -> DataFrame:
