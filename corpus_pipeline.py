@@ -22,26 +22,24 @@ def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; of rows with one id, one stays.
+    """One document of each group of similar texts: that with the smallest id, or one without.
 
-    Rows without an id are kept.
+    Texts are told apart by a hash of id and text, so that two texts under
+    one id are two documents. Rows equal in both are one.
     """
-    groups = near_dedup.near_duplicates(docs)
-    rest = docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
-    lone = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    first = F.row_number().over(Window.partitionBy("doc_id", lone).orderBy("text"))
-    return (rest.withColumn("_row", first).where((F.col("_row") == 1) | F.col("doc_id").isNull())
-            .select(docs.columns))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_dedup.near_duplicates(keyed.select("_key", "text"), doc_id="_key")
+    members = stored(groups.select(F.col("doc_id").alias("_key"), "component_id").distinct(), "near_duplicate_groups")
+    ids = keyed.select("_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_key").alias("_place"))
+    first = (members.join(ids, "_key").groupBy("component_id").agg(F.min("_place").alias("_place"))
+             .select("_place._key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents less what earlier ones also say; one of which nothing is left goes.
-
-    Bytes of a character that was cut in two are dropped too.
-    """
-    found = suffix_dedup.remove_repeats(docs)
-    whole = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") > 0, F.replace(whole, F.lit("�"), F.lit(""))).otherwise(whole)
+    """Documents less what earlier ones also say; one of which nothing is left goes."""
+    found = suffix_dedup.remove_repeats(docs, whole_characters=True)
+    text = F.col("kept").cast("string")
     columns = {c: F.col(f"doc.`{c}`") for c in docs.columns if c != "text"} | {"text": text}
     if "n_chars" in columns:
         columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
