@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filing_triage.llm import tokens as T
@@ -37,9 +37,12 @@ from filing_triage.llm.stage import stored
 EDGE_WORDS = 20
 ANCHOR_WORDS = 8
 _BLOCK = 1 << 20
-#: Where a path or edge begins: its document's id, a hash that tells texts of one id apart, and its word.
+#: Where a path or edge begins: its document's id, a hash that tells texts of one id apart (zero where
+#: all ids differ), and its word.
 _COORDINATES = "id long, text_hash long, position long"
 _PLACE = ["id", "text_hash", "position"]
+#: A path's beginning is told apart by a hash of its document, with the position in the upper bits.
+_POSITION_BITS = 36
 
 
 class _Paths(NamedTuple):
@@ -71,28 +74,21 @@ def _paths(block: T.Block) -> _Paths:
 
 def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in T.blocks(batch.column(2), _BLOCK):
+        for block in T.blocks(batch.column(3), _BLOCK):
             anchors, n = np.unique(_paths(block).anchor, return_counts=True)
             yield pa.record_batch([pa.array(T.signed(anchors)), pa.array(n)], names=["hash", "n"])
 
 
-def _mark(text_hash: np.ndarray | Column, position: np.ndarray | Column) -> np.ndarray | Column:
-    """A hash of where a path begins; the same in a task and in Spark SQL."""
-    if isinstance(text_hash, Column):
-        return text_hash.bitwiseXOR(F.shiftleft(position, 36))
-    return text_hash ^ (position << 36)
-
-
 def _read(known: HashFilter, opened: bool) -> Callable:
     """The paths whose anchor is known, or the edges of the paths whose beginning is."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hashes = (batch.column(i).to_numpy() for i in (0, 1))
-            for block in T.blocks(batch.column(2), _BLOCK):
+            ids, hashes, marks = (batch.column(i).to_numpy() for i in range(3))
+            for block in T.blocks(batch.column(3), _BLOCK):
                 found = _paths(block)
-                text_hash = hashes[block.lo + found.text]
-                keep = known.has(_mark(text_hash, found.position).view(T.U64) if opened else found.anchor)
+                begin = marks[block.lo + found.text] ^ (found.position << _POSITION_BITS)
+                keep = known.has(begin.view(T.U64) if opened else found.anchor)
                 which = np.flatnonzero(keep)
                 columns = [found.n_edges[which], T.signed(found.anchor[which]), T.signed(found.path[which])]
                 names = ["n_edges", "anchor", "path"]
@@ -110,27 +106,27 @@ def _read(known: HashFilter, opened: bool) -> Callable:
     return read
 
 
-def _repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Rows of which an equal one has smaller coordinates."""
-    place = F.struct(*_PLACE)
-    first = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first"))
-             .where("_n > 1").drop("_n"))
-    return rows.join(first, key).where(place > F.col("_first"))
-
-
 def find_repeats(texts: DataFrame) -> DataFrame:
     """(id, text_hash, position, n_edges): repeated edges in a row, of texts given as (id, text_hash, text)."""
+    place = F.struct(*_PLACE)
+    texts = texts.select("id", "text_hash", F.xxhash64("id", "text_hash").alias("mark"), "text")
     anchors = stored(texts.mapInArrow(_count_anchors, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
                      .where("n > 1").select("hash"), "repeated_anchors")
     paths = stored(texts.mapInArrow(_read(build_filter(anchors), False),
                                     f"{_COORDINATES}, n_edges long, anchor long, path long"), "repeated_paths")
-    kinds = stored(paths.groupBy("anchor", "path").agg(F.min(F.struct(*_PLACE)).alias("first")), "path_kinds")
-    branching = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    marks = stored(kinds.join(branching, "anchor", "left_semi")
-                   .select(_mark(F.col("first.text_hash"), F.col("first.position")).alias("hash")), "branching_paths")
-    edges = stored(texts.mapInArrow(_read(build_filter(marks), True), f"{_COORDINATES}, edge long"), "branching_edges")
-    return (_repeats(paths, "path").select(*_PLACE, "n_edges")
-            .unionByName(_repeats(edges, "edge").select(*_PLACE, F.lit(1).cast("long").alias("n_edges"))))
+    kinds = stored(paths.groupBy("anchor", "path").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")),
+                   "path_kinds")
+    copies = (paths.drop("anchor").join(kinds.where("n > 1").select("path", "first"), "path")
+              .where(place > F.col("first")).select(*_PLACE, "n_edges"))
+
+    branching = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
+    begins = F.xxhash64("first.id", "first.text_hash").bitwiseXOR(F.shiftleft("first.position", _POSITION_BITS))
+    marks = stored(kinds.join(branching, "anchor", "left_semi").select(begins.alias("hash")), "branching_paths")
+    # Of each kind only the first path is opened, so no edge has very many rows here.
+    edges = texts.mapInArrow(_read(build_filter(marks), True), f"{_COORDINATES}, edge long")
+    nth = F.row_number().over(Window.partitionBy("edge").orderBy(*_PLACE))
+    return copies.unionByName(edges.withColumn("nth", nth).where("nth > 1")
+                              .select(*_PLACE, F.lit(1).cast("long").alias("n_edges")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +165,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     n_removed and kept (the remaining words, joined by single spaces). A NULL
     text has no words and stays NULL.
     """
-    keys = [id_order(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text_hash")]
+    repeated = docs.groupBy(id_order(doc_id)).count().where("count > 1")
+    text_hash = F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64(F.col(text))
+    keys = [id_order(doc_id).alias("id"), text_hash.alias("text_hash")]
     gone = find_repeats(docs.select(*keys, F.col(text).alias("text"))).groupBy("id", "text_hash").agg(
         F.collect_list(F.struct("position", "n_edges")).alias("gone"))
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc")
