@@ -1,7 +1,8 @@
 """Phrases of two to four words that stand together more often than their parts suggest.
 
-1. Words and word pairs are counted by hash. Those seen often enough set a bit in a
-   filter of bounded size; a phrase can only be frequent if all words and pairs in it are.
+1. Phrases are counted by hash, the short ones first. Those seen often enough set a
+   bit in a filter of bounded size. A longer phrase is only counted if both phrases
+   that are one word shorter pass the filter, since it can't be more frequent.
 2. Each task counts the phrases that pass in a trie over word ids: its few
    upper levels lead to hash tables, and a table that grows too large is split
    by the next word. When the trie is full, its largest tables leave as sorted
@@ -9,8 +10,8 @@
 3. The frequent phrases are joined with the counts of their parts and of the
    longer phrases around them, and each language's best are ranked.
 
-The filter only saves work: when very many pairs are frequent it fills up and
-lets more phrases through to the exact count.
+The filters only save work: when very many phrases are frequent they fill up and
+let more through to the exact count.
 """
 
 from __future__ import annotations
@@ -24,9 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filing_triage.llm import tokens as T
+from filing_triage.llm.hash_filter import HashFilter, build_filter
 from filing_triage.llm.stage import groups, stored
 
-WORDS = 4
+#: Lengths of phrases that are counted by hash in one pass over the texts.
+PASSES = ((1, 2), (3,), (4,))
+WORDS = PASSES[-1][-1]
 #: Occurrences from which a phrase is a candidate.
 LEAST = 30
 TOP = 2000
@@ -35,10 +39,8 @@ WITHIN = 80
 SCALE = 2_000_000
 #: Marks that end a piece of text, besides line ends; a phrase never crosses them.
 MARKS = b".,;:!?\n\v\f\r"
-#: Bits of the filter: at least so many for each frequent hash, within these powers of two.
-FILTER_BITS, FILTER_POWERS = 16, (16, 28)
 #: Phrases that a task's trie holds, phrases of a table that is split, and hashes counted at a time.
-TRIE_SIZE, TABLE_SIZE, HASHES = 400_000, 20_000, 1 << 21
+TRIE_SIZE, TABLE_SIZE, HASHES = 1_000_000, 20_000, 1 << 21
 
 _WORD = np.ones(256, bool)
 _WORD[list(MARKS + b" \t")] = False
@@ -60,43 +62,56 @@ class _Words:
         cuts = firsts[1:-1]
         self.joined[cuts[(cuts > 0) & (cuts < len(self.starts))] - 1] = False
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where a pair of words begins, and its hash."""
-        at = np.flatnonzero(self.joined)
-        return at, T.grams(self.hashes, 2)[at]
 
-
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-
-    def counts() -> pa.RecordBatch:
+def _phrases(words: _Words, filters: dict[int, HashFilter], lengths: tuple[int, ...]
+             ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, the places and hashes of phrases that may be frequent."""
+    going = np.ones(len(words.hashes), bool)
+    for n in range(1, lengths[-1] + 1):
+        if n > 1:
+            going = going[:-1] & going[1:]
+        if n == 2:
+            going &= words.joined
+        places = np.flatnonzero(going)
+        hashes = T.grams(words.hashes, n)[places]
+        if n in filters:
+            passed = filters[n].has(hashes)
+            going[places[~passed]] = False
+            places, hashes = places[passed], hashes[passed]
+        if n in lengths:
+            yield n, places, hashes
+
+
+def _count_hashes(filters: dict[int, HashFilter], lengths: tuple[int, ...]) -> Callable:
+    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
         keys, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.record_batch([pa.array(T.signed(keys)), pa.array(n)], names=["hash", "n"])
 
-    for batch in batches:
-        for block in T.blocks(batch.column(0), 1 << 20):
-            words = _Words(block)
-            held += [words.hashes, words.pairs()[1]]
-            size += len(held[-1]) + len(held[-2])
-            if size > HASHES:
-                yield counts()
-                held, size = [], 0
-    if size:
-        yield counts()
-
-
-def _frequent_filter(texts: DataFrame, least: int) -> tuple[int, np.ndarray]:
-    """A bit for each word and pair that occurs often enough, found by the upper bits of its hash."""
-    often = stored(texts.select("text").mapInArrow(_count_hashes, "hash long, n long").groupBy("hash")
-                   .agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash"), "frequent_hashes")
-    power = min(max((often.count() * FILTER_BITS).bit_length(), FILTER_POWERS[0]), FILTER_POWERS[1])
-    bit = F.shiftrightunsigned("hash", 64 - power)
-    rows = (often.groupBy(F.shiftright(bit, 6).alias("at"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - power}) & 63 as int))")).alias("bits"))
-            .toArrow())
-    words = np.zeros(1 << (power - 6), np.int64)
-    words[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    return power, words
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for block in T.blocks(batch.column(0), 1 << 20):
+                for _, _, hashes in _phrases(_Words(block), filters, lengths):
+                    held.append(hashes)
+                    size += len(hashes)
+                if size > HASHES:
+                    yield counts(held)
+                    held, size = [], 0
+        if size:
+            yield counts(held)
+
+    return count
+
+
+def _frequent(texts: DataFrame, least: int) -> dict[int, HashFilter]:
+    """For each length of phrases, a filter that all frequent ones pass."""
+    filters: dict[int, HashFilter] = {}
+    for lengths in PASSES:
+        often = stored(texts.select("text").mapInArrow(_count_hashes(dict(filters), lengths), "hash long, n long")
+                       .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash"),
+                       "frequent_hashes")
+        filters |= dict.fromkeys(lengths, build_filter(often))
+    return filters
 
 
 class PhraseTrie:
@@ -117,9 +132,11 @@ class PhraseTrie:
         while phrase[:begin] in self.inner and begin < len(phrase):
             begin += 4
         table = self.tables.setdefault(phrase[:begin], {})
-        self.size -= len(table)
-        table[phrase] = table.get(phrase, 0) + n
-        self.size += len(table)
+        if phrase in table:
+            table[phrase] += n
+            return
+        table[phrase] = n
+        self.size += 1
         if len(table) > TABLE_SIZE and begin < 4 * WORDS and phrase[:begin] not in self.inner:
             self.inner.add(phrase[:begin])
             for other, m in self.tables.pop(phrase[:begin]).items():
@@ -135,35 +152,17 @@ class PhraseTrie:
             yield from sorted(table.items())
 
 
-def _count_phrases(power: int, bits: np.ndarray) -> Callable:
-    """Counts, as sorted runs, of all phrases whose words and pairs may be frequent."""
-    shift = T.U64(64 - power)
-
-    def passes(hashes: np.ndarray) -> np.ndarray:
-        at = (hashes >> shift).view(np.int64)
-        return (bits[at >> 6] >> (at & 63)) & 1 == 1
-
-    def number(words: _Words, text: bytes, ids: dict[bytes, int]) -> bytes:
-        """Four-byte ids of a block's words; those that are not frequent have none."""
-        places = np.flatnonzero(passes(words.hashes))
-        _, first, which = np.unique(words.hashes[places], return_index=True, return_inverse=True)
-        spans = zip(words.starts[places[first]].tolist(), words.ends[places[first]].tolist())
-        numbers = np.zeros(len(words.hashes), ">u4")
-        numbers[places] = np.array([ids.setdefault(text[a:z], len(ids)) for a, z in spans], ">u4")[which]
-        return numbers.tobytes()
-
-    def phrases(words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Places of the distinct phrases of each length, and how often each occurs."""
-        going = passes(words.hashes)
-        at, pair_hashes = words.pairs()
-        pairs = np.zeros(len(words.hashes), bool)
-        pairs[at[passes(pair_hashes)]] = True
-        for n in range(1, WORDS + 1):
-            if n > 1:
-                going = going[:-1] & pairs[n - 2:len(pairs) - 1] if len(going) else going
-            places = np.flatnonzero(going)
-            _, first, times = np.unique(T.grams(words.hashes, n)[places], return_index=True, return_counts=True)
-            yield places[first], times, n
+def _number(words: _Words, text: bytes, places: np.ndarray, hashes: np.ndarray, ids: dict[bytes, int]) -> bytes:
+    """Four-byte ids of a block's words; those that are not frequent have none."""
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    spans = zip(words.starts[places[first]].tolist(), words.ends[places[first]].tolist())
+    numbers = np.zeros(len(words.hashes), ">u4")
+    numbers[places] = np.array([ids.setdefault(text[a:z], len(ids)) for a, z in spans], ">u4")[which]
+    return numbers.tobytes()
+
+
+def _count_phrases(filters: dict[int, HashFilter]) -> Callable:
+    """Counts, as sorted runs, of all phrases that may be frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
@@ -185,9 +184,11 @@ def _count_phrases(power: int, bits: np.ndarray) -> Callable:
                     words = _Words(block)
                     yield pa.record_batch([pa.array([lang]), pa.array([b""]), pa.array([len(words.starts)])],
                                           names=["lang", "phrase", "n"])
-                    keys = number(words, words.data.tobytes(), ids)
-                    for places, times, n in phrases(words):
-                        for at, m in zip((4 * places).tolist(), times.tolist()):
+                    for n, places, hashes in _phrases(words, filters, tuple(range(1, WORDS + 1))):
+                        if n == 1:
+                            keys = _number(words, words.data.tobytes(), places, hashes, ids)
+                        _, first, times = np.unique(hashes, return_index=True, return_counts=True)
+                        for at, m in zip((4 * places[first]).tolist(), times.tolist()):
                             trie.add(keys[at:at + 4 * n], m)
                 if sum(t.size for t in tries.values()) > TRIE_SIZE:
                     yield from runs(TRIE_SIZE // 2 // len(tries))
@@ -206,7 +207,7 @@ def count_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", least
     phrase has the number of all words of the language.
     """
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    count = _count_phrases(*_frequent_filter(texts, least))
+    count = _count_phrases(_frequent(texts, least))
     runs = (texts.mapInArrow(count, "lang string, phrase binary, n long")
             .select("lang", F.col("phrase").cast("string").alias("phrase"), "n")
             .withColumn("prefix", F.substring_index("phrase", " ", 2)))

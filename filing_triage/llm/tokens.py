@@ -68,6 +68,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> U64(31))
 
 
+#: Powers that are kept; larger blocks compute their own.
+_KEPT_POWERS = (1 << 20) + 1
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -75,12 +77,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the base and of its inverse, at least ``n`` of each."""
     have = _POWERS.get(0)
     if have is None or len(have[0]) < n:
-        size = max(1 << 19, n)
+        size = max(_KEPT_POWERS, n)
         have = tuple(np.full(size, b, U64) for b in (_BASE, _INVERSE))
         for p in have:
             p[0] = 1
             np.multiply.accumulate(p, out=p)
-        if size == 1 << 19:
+        if size == _KEPT_POWERS:
             _POWERS[0] = have
     return have
 
