@@ -9,6 +9,7 @@ shared folder) and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +20,20 @@ from filing_triage.functions import text
 from filing_triage.operators import (
     clean,
     extract,
+    faults,
     filings,
     history,
     identity,
     input_age,
     levels,
+    masking,
     near_names,
     ranking,
     replies,
     requests,
     sampling,
     summaries,
+    workplan,
 )
 from filing_triage.plans import ingest, report, report_checks, runs, upsert
 from filing_triage.rules import DEFAULT_RULES, Rules
@@ -586,6 +590,29 @@ def render_model_requests(spark: SparkSession, source_dir: str, as_of: dt.date |
     return requests.render_requests(csv, tables.templates(spark, source_dir), rules.as_of, template_id)
 
 
+def masked_model_requests(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                          template_id: str = "v1", candidates: int | None = None, secret: str | None = None,
+                          out_dir: str | None = None, key_dir: str | None = None) -> DataFrame:
+    """The chat requests without data that identifies clients or staff, stored as a table.
+
+    Companies are named by tokens that stay the same under the same
+    ``secret``; without one, a new secret is drawn and the tokens hold for
+    this run only. The key from token to company is stored apart, under
+    ``key_dir``; ``masking.unmasked`` turns parsed replies back with it.
+    """
+    rules = _rules(None, as_of=as_of)
+    out_dir = out_dir or run_folder(spark, "masked_model_requests")
+    key_dir = key_dir or run_folder(spark, "masked_model_keys")
+    rows = _prepared(spark, source_dir, rules)
+    if candidates is not None:
+        rows = requests.most_urgent(rows, rules.as_of, candidates, rules)
+    rows = masking.with_token(rows, secret or secrets.token_hex(32))
+    sinks.write_table(masking.token_key(rows), f"{key_dir}/key")
+    csv = requests.group_csv_text(masking.masked(rows), rules.as_of, rules)
+    rendered = requests.render_requests(csv, tables.templates(spark, source_dir), rules.as_of, template_id)
+    return sinks.write_table(rendered, f"{out_dir}/requests")
+
+
 def batch_inference(spark: SparkSession, source_dir: str, complete: requests.Complete,
                     as_of: dt.date | None = None, template_id: str = "v1",
                     candidates: int | None = None, out_dir: str | None = None) -> DataFrame:
@@ -759,6 +786,15 @@ def deadline_alerts_by_accountant(spark: SparkSession, source_dir: str, as_of: d
     return summaries.deadline_alerts(_prepared(spark, source_dir, rules), rules.as_of, horizon_days)
 
 
+def accountant_workplan(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                        rules: Rules | None = None, per_day: int = 2, out_dir: str | None = None) -> DataFrame:
+    """Each accountant's coming filings by working day, and which come too late; stored as a table."""
+    rules = _rules(rules, as_of=as_of)
+    out_dir = out_dir or run_folder(spark, "accountant_workplan")
+    ranked = report.ranked(_prepared(spark, source_dir, rules), rules.as_of, rules)
+    return sinks.write_table(workplan.accountant_workplan(ranked, rules.as_of, per_day, rules), f"{out_dir}/plan")
+
+
 def backlog_movers(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Per team, the companies whose combined backlog grew most over the last seven days."""
     rules = _rules(None, as_of=as_of)
@@ -786,6 +822,21 @@ def report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
                                       tables.subscriptions(spark, source_dir))
 
 
+def delivered_list_audit(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every company in the model's delivered lists checked against the client data, stored by run date."""
+    out_dir = out_dir or run_folder(spark, "delivered_list_audit")
+    audited = report_checks.audit_lists(delivered_priority_lists(spark, source_dir),
+                                        tables.snapshots(spark, source_dir),
+                                        tables.subscriptions(spark, source_dir))
+    return sinks.write_table(audited, f"{out_dir}/audit", partition_by=("run_date",)).select(*audited.columns)
+
+
+def snapshot_fault_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Snapshot values that drop a company from the reports or distort its rank, stored as a table."""
+    out_dir = out_dir or run_folder(spark, "snapshot_fault_report")
+    return sinks.write_table(faults.snapshot_faults(tables.snapshots(spark, source_dir)), f"{out_dir}/faults")
+
+
 def report_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the companies of the daily top tens went on to file, and how soon."""
     return filings.report_outcomes(priority_report_backfill(spark, source_dir),

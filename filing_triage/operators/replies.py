@@ -6,6 +6,8 @@ exactly one strict JSON value and keeps numbers as they were written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,9 +121,9 @@ def template_check(templates: DataFrame) -> DataFrame:
                            & F.col("has_csv_data") & F.col("json_ok"))
 
 
-def reply_company_match(parsed: DataFrame, snapshots: DataFrame,
-                        rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each named item matched to the companies of its team on the run date.
+def reply_company_match(parsed: DataFrame, snapshots: DataFrame, rules: Rules = DEFAULT_RULES,
+                        keys: Sequence[str] = ("reply_id", "item_no")) -> DataFrame:
+    """Each named item, told apart by ``keys``, matched to the companies of its team on the run date.
 
     Candidates are the current rows of the run dates only; names are
     compared by their normalised key, so invented names match nothing and
@@ -138,9 +140,9 @@ def reply_company_match(parsed: DataFrame, snapshots: DataFrame,
                                      F.col("_key").alias("_ckey")),
                         (keyed["run_date"] == F.col("day")) & (keyed["staff_grouping"] == F.col("_team"))
                         & (keyed["_key"] == F.col("_ckey")), "left")
-    per_item = joined.groupBy("reply_id", "item_no", "company_name").agg(
+    per_item = joined.groupBy(*keys, "company_name").agg(
         F.countDistinct("companyid").alias("matches"), F.min("companyid").alias("_only"))
-    return per_item.select("reply_id", "item_no", "company_name", "matches",
+    return per_item.select(*keys, "company_name", "matches",
                            F.when(F.col("matches") == 1, F.col("_only")).alias("company_id"))
 
 

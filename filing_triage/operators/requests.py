@@ -30,6 +30,14 @@ LINES_PER_BLOCK = 10_000
 MESSAGES = "array<struct<role:string,content:string>>"
 
 
+def most_urgent(prepared: DataFrame, as_of, candidates: int, rules: Rules = DEFAULT_RULES,
+                keys: Sequence[str] = ()) -> DataFrame:
+    """Each team's first ``candidates`` rows in urgency order."""
+    top = ranking.top_k(ranking.with_backlog(ranking.upcoming_deadlines(prepared, as_of)),
+                        ranking.urgency_order(rules), candidates, [*keys, "staff_grouping"], name="_urgency")
+    return top.select(*prepared.columns)
+
+
 def group_csv_text(prepared: DataFrame, as_of, rules: Rules = DEFAULT_RULES,
                    candidates: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """One CSV text per team: a header, then one line per row.
@@ -39,11 +47,7 @@ def group_csv_text(prepared: DataFrame, as_of, rules: Rules = DEFAULT_RULES,
     """
     columns = [c for c in prepared.columns if c not in ("staff_grouping", *keys)]
     by = [*keys, "staff_grouping"]
-    rows = prepared
-    if candidates is not None:
-        top = ranking.top_k(ranking.with_backlog(ranking.upcoming_deadlines(prepared, as_of)),
-                            ranking.urgency_order(rules), candidates, by, name="_urgency")
-        rows = top.select(*prepared.columns)
+    rows = prepared if candidates is None else most_urgent(prepared, as_of, candidates, rules, keys)
     rows = rows.withColumn("_line", sinks.csv_line(rows, columns))
     order = [F.col("company_id").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in columns if c != "company_id"]

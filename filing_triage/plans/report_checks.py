@@ -1,13 +1,14 @@
-"""Checks on the priority report: whom it leaves out, and what later data changed in it."""
+"""Checks on the priority report and on the model's lists: whom they leave out, what is wrong in them."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filing_triage.functions import text
+from filing_triage.operators import replies
 from filing_triage.plans import report
 from filing_triage.rules import DEFAULT_RULES, Rules
 
@@ -58,3 +59,38 @@ def restatements(snapshots: DataFrame, subscriptions: DataFrame, rules: Rules =
                 F.min(F.when(~F.col("_final"), F.col("priority"))).alias("first_priority"),
                 F.min(F.when(F.col("_final"), F.col("priority"))).alias("final_priority")))
     return both.where(~F.col("first_priority").eqNullSafe(F.col("final_priority")))
+
+
+#: A date in running text, not part of a longer number.
+_DATE = r"(?<![0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])"
+
+
+def audit_lists(items: DataFrame, snapshots: DataFrame, subscriptions: DataFrame,
+                rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each item of the model's delivered lists checked against the client data of its day.
+
+    ``finding`` is the first that holds: ``unknown_company``,
+    ``ambiguous_company`` (several companies of the team have the name),
+    ``repeated`` (listed further up), ``not_due`` (no coming deadline),
+    ``wrong_deadline`` (the reason names dates, but not the deadline) or ``ok``.
+    """
+    item, company = ["run_date", "staff_grouping", "item_no"], ["run_date", "staff_grouping", "company_id"]
+    items = items.where(F.col("item_no").isNotNull())
+    matched = replies.reply_company_match(items.withColumn("status", F.lit("ok")), snapshots, rules, item)
+    prepared = report.prepared_worklist_by_day(snapshots, subscriptions, rules,
+                                               days=items.select(F.col("run_date").alias("day")))
+    due = (report.ranked(prepared, F.col("as_of"), rules, ("as_of",)).withColumnRenamed("as_of", "run_date")
+           .groupBy(*company).agg(F.min("priority").alias("due_priority"),
+                                  F.min_by("filing_deadline", "priority").alias("filing_deadline")))
+    dates = F.array_compact(F.transform(
+        F.regexp_extract_all("priority_reason", F.lit(_DATE), F.lit(0)), lambda d: F.try_to_date(d, "yyyy-MM-dd")))
+    above = F.min("item_no").over(Window.partitionBy(*company))
+    finding = (F.when(F.coalesce("matches", F.lit(0)) == 0, "unknown_company")
+               .when(F.col("matches") > 1, "ambiguous_company")
+               .when(above < F.col("item_no"), "repeated")
+               .when(F.col("due_priority").isNull(), "not_due")
+               .when((F.size(dates) > 0) & ~F.array_contains(dates, F.col("filing_deadline")), "wrong_deadline")
+               .otherwise("ok"))
+    return (items.join(matched.drop("company_name"), item, "left").join(due, company, "left")
+            .select(*item, "company_name", "company_id", "due_priority", "filing_deadline",
+                    finding.alias("finding")))
