@@ -12,7 +12,11 @@
    bucket. Buckets with the same members are compared once.
 4. Inside a bucket, full shingle sets are compared and only links that join
    two groups are kept, so a bucket of n members gives fewer than n rows. A
-   large bucket is dealt to pairs of blocks, each bounded in size.
+   large bucket is dealt to blocks bounded in size, and every block also gets
+   the bucket's representatives, a sample as large as a fraction of a block.
+   They join the blocks' groups, so a bucket of near copies is one group by
+   then. Only members outside its largest group are compared with all others,
+   by pairs of blocks.
 5. Connected components of the links give each document its group.
 """
 
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filing_triage.llm import tokens as T
@@ -155,8 +159,8 @@ def _link(key: tuple, members: pa.Table) -> pa.Table:
 
 
 def _buckets(representatives: DataFrame) -> DataFrame:
-    """(band, value, doc_id, parts) of buckets with two members or more; of buckets with
-    the same members, the one of the first band."""
+    """(band, value, doc_id, n_shingles, parts) of buckets with two members or more; of
+    buckets with the same members, the one of the first band."""
     rows = representatives.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "value"))
     shared = (rows.groupBy("band", "value")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"),
@@ -166,7 +170,61 @@ def _buckets(representatives: DataFrame) -> DataFrame:
               .agg(F.min(F.struct("band", "value")).alias("first"))
               .select("first.band", "first.value",
                       F.ceil(F.col("shingles") / F.lit(BLOCK_SHINGLES // 2)).cast("int").alias("parts")))
-    return rows.join(shared, ["band", "value"]).select("band", "value", "doc_id", "parts")
+    return rows.join(shared, ["band", "value"]).select("band", "value", "doc_id", "n_shingles", "parts")
+
+
+_PAIR = ["band", "value", "first", "second"]
+
+
+def within_blocks(members: DataFrame) -> DataFrame:
+    """Each member of a bucket in its block, and the bucket's representatives in every block.
+
+    A representative is any member whose hash is in the lowest share that
+    gives about an eighth of a block.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    everywhere = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 40)) * 4 * F.col("parts") < (1 << 40)
+    blocks = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
+    return (members.select("band", "value", "doc_id", part.alias("part"), F.explode(blocks).alias("first"))
+            .withColumn("second", F.col("first")))
+
+
+def between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of large buckets, dealt to pairs of blocks, that may still join two groups.
+
+    ``groups`` (node, component) holds the links found so far. A bucket
+    whose members are all in one group is done. In others, no two members
+    of the largest group meet again.
+    """
+    bucket = ["band", "value"]
+    grouped = (members.where("parts > 1").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .withColumn("component", F.coalesce("component", "doc_id")))
+    sizes = (grouped.groupBy(*bucket, "component").agg(F.sum("n_shingles").alias("size"))
+             .groupBy(*bucket).agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("all"))
+             .where(F.col("largest.size") < F.col("all")))
+
+    def blocks(size: Column) -> Column:
+        return F.ceil(size / F.lit(BLOCK_SHINGLES // 2)).cast("int")
+
+    open_ = sizes.select(*bucket, F.col("largest.component").alias("_largest"),
+                         blocks(F.col("all") - F.col("largest.size")).alias("_others"),
+                         blocks(F.col("largest.size")).alias("_blocks"))
+    in_largest = F.col("component") == F.col("_largest")
+    key = F.xxhash64("doc_id")
+    part = F.when(in_largest, F.col("_others") + F.pmod(key, "_blocks")).otherwise(F.pmod(key, "_others")).cast("int")
+    last = F.col("_others") + F.when(in_largest, 0).otherwise(F.col("_blocks")) - 1
+    return (grouped.join(open_, bucket)
+            .select(*bucket, "doc_id", part.alias("part"), F.explode(F.sequence(F.lit(0), last)).alias("_other"))
+            .select(*bucket, "doc_id", "part", F.least("part", "_other").alias("first"),
+                    F.greatest("part", "_other").alias("second")))
+
+
+def _links(dealt: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links found by comparing the full sets of the members that meet in a block or pair of blocks."""
+    # The members grow with the documents, so they are sorted and merged at every size.
+    full = (texts.join(dealt.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+            .mapInArrow(_sets, "doc_id long, shingles binary, sketch binary"))
+    return dealt.hint("merge").join(full, "doc_id").groupBy(*_PAIR).applyInArrow(_link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,16 +247,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     first = classes.select(*sets, F.col("representative").alias("doc_id"))
     members = stored(_buckets(signed.join(first, ["doc_id", *sets], "left_semi").distinct()),
                      "near_dedup_buckets")
-    # The members grow with the documents, so they are sorted and merged at every size.
-    full = (texts.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
-            .mapInArrow(_sets, "doc_id long, shingles binary, sketch binary"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (members.withColumn("part", part).withColumn("_other", other)
-             .select("band", "value", "doc_id", "part", F.least("part", "_other").alias("first"),
-                     F.greatest("part", "_other").alias("second")))
-    links = (dealt.hint("merge").join(full, "doc_id").groupBy("band", "value", "first", "second")
-             .applyInArrow(_link, "a long, b long"))
+    links = stored(_links(within_blocks(members), texts), "near_dedup_links")
+    if not members.where("parts > 1").isEmpty():
+        rest = stored(between_groups(members, connected_components(links)), "near_dedup_rest")
+        links = links.unionByName(_links(rest, texts))
     # A document that has several texts also links their classes.
     repeated = signed.groupBy("doc_id").count().where("count > 1")
     several = (signed.join(repeated, "doc_id", "left_semi").join(classes, sets)

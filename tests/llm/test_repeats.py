@@ -30,6 +30,24 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == R.near_groups(docs)
 
 
+def test_rows_of_a_large_bucket_grow_with_its_size(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2000)
+
+    def rows(n: int, strays: int) -> tuple[int, int]:
+        members = (spark.range(n).withColumnRenamed("id", "doc_id")
+                   .selectExpr("0 AS band", "7L AS value", "doc_id", "100L AS n_shingles",
+                               f"int(ceil({n} * 100 / 1000)) AS parts"))
+        # All but the strays are one group after the first pass.
+        groups = spark.range(1, n - strays).selectExpr("id AS node", "0L AS component")
+        return (near_dedup.within_blocks(members).count(), near_dedup.between_groups(members, groups).count())
+
+    small, large = rows(4000, 0), rows(16000, 0)
+    assert small[0] < 1.5 * 4000 and large[0] < 1.5 * 16000 and small[1] == large[1] == 0
+    # Five strays fill one block: it meets each block of the others once.
+    small, large = rows(4000, 5), rows(16000, 5)
+    assert small[1] < 1.6 * 4000 and large[1] < 1.6 * 16000
+
+
 def test_rows_of_one_id_count_as_one_document(spark):
     a, b = "a b c d e f g h", "p q r s t u v w"
     got = near_dedup.near_duplicates(R.documents(spark, [(1, a), (2, b), (3, a), (3, b), (3, b)])).collect()
