@@ -8,7 +8,11 @@ probability of every family or of none. It learns from pieces of the families'
 notices and from paragraphs of the corpus, and a family is accepted from the
 probability that nearly all unseen pieces of its notices reach. What looks like
 a notice without reaching it is ``unknown``. An accepted family is confirmed by
-comparison: the word triples must be those of the family's notices.
+comparison: the word triples must be those of the family's notices, and so must
+the words that follow a licence's name. A stretch that names no licence must
+hold a larger part of one notice than any family's notices hold of another's,
+which is measured with each family held out in turn. So a relative of a known
+licence is ``unknown`` rather than taken for it.
 """
 
 from __future__ import annotations
@@ -29,7 +33,15 @@ from filing_triage.llm import tokens as T
 
 #: The notices of common licence families, whole, by paragraph, and their usual short forms.
 NOTICES = {
+    "agpl": [
+        "Licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-only",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
+        "or (at your option) any later version.",
+        "You should have received a copy of the GNU Affero General Public License along with this program. If not, "
+        "see gnu.org/licenses"],
     "apache": [
+        "SPDX-License-Identifier: Apache-2.0",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at apache.org/licenses/LICENSE-2.0",
@@ -37,6 +49,7 @@ NOTICES = {
         "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. "
         "See the License for the specific language governing permissions and limitations under the License."],
     "bsd": [
+        "SPDX-License-Identifier: BSD-3-Clause", "Licensed under the BSD 2-Clause License.",
         "Released under the BSD License.", "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
@@ -55,15 +68,26 @@ NOTICES = {
         "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
         "POSSIBILITY OF SUCH DAMAGE."],
     "cc-by": [
+        "SPDX-License-Identifier: CC-BY-4.0", "SPDX-License-Identifier: CC-BY-SA-4.0",
         "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. To view a "
         "copy of this license, visit creativecommons.org/licenses/by-sa/4.0"],
     "cc-by-nc": [
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. To view "
         "a copy of this license, visit creativecommons.org/licenses/by-nc/4.0"],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.", "SPDX-License-Identifier: CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License. To view "
+        "a copy of this license, visit creativecommons.org/licenses/by-nd/4.0"],
+    "cc0": [
+        "Released under CC0 1.0.", "Licensed under CC0 1.0 Universal.", "SPDX-License-Identifier: CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work under CC0 1.0 Universal."],
     "gpl": [
+        "SPDX-License-Identifier: GPL-3.0-or-later",
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License as published by the Free Software Foundation, either version 3 of the License, "
@@ -73,7 +97,19 @@ NOTICES = {
         "for more details.",
         "You should have received a copy of the GNU General Public License along with this program. If not, see "
         "gnu.org/licenses"],
+    "isc": [
+        "Released under the ISC License.", "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "lgpl": [
+        "Licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0-only",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
+        "or (at your option) any later version.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library. If not, "
+        "see gnu.org/licenses"],
     "mit": [
+        "SPDX-License-Identifier: MIT",
         "Released under the MIT License.", "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the Software), to deal in the Software without restriction, including "
@@ -88,6 +124,7 @@ NOTICES = {
         "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR "
         "OTHER DEALINGS IN THE SOFTWARE."],
     "mpl": [
+        "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at mozilla.org/MPL/2.0",
         "Licensed under the Mozilla Public License 2.0."],
@@ -104,7 +141,7 @@ CONFIRMED = 0.5
 #: Known triples from which a stretch of a line is a notice without naming a licence.
 LONG = 6
 #: Words that name a family, and words that speak of a licence.
-NAMES = "apache bsd cc creative gnu gpl mit mozilla mpl"
+NAMES = "agpl apache attribution bsd cc cc0 commons creative gnu gpl isc lgpl mit mozilla mpl nc noncommercial"
 LICENSED = "licence licenced license licensed"
 
 
@@ -115,6 +152,11 @@ class Licences(NamedTuple):
     accept: np.ndarray
     #: Sorted hashes of each family's word triples.
     triples: list[np.ndarray]
+    #: The same with all numbers alike, to compare what follows a licence's name.
+    named: list[np.ndarray]
+    #: The word triples of each notice, by family, and what part of one a stretch without a name must exceed.
+    notices: list[list[np.ndarray]]
+    part: float
 
 
 def _paragraphs(block: T.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,6 +169,27 @@ def _paragraphs(block: T.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return T.Spans(block.data, T.FOLDED).hashes(starts, ends), firsts, text
 
 
+def _word_hashes(text: str) -> np.ndarray:
+    return _paragraphs(next(T.blocks(pa.array([text]))))[0]
+
+
+_NUMBERS = np.sort(_word_hashes(" ".join(map(str, range(100)))))
+
+
+def _numbers_alike(words: np.ndarray) -> np.ndarray:
+    return np.where(np.isin(words, _NUMBERS), _NUMBERS[0], words)
+
+
+def _held_out_part(notices: list[list[np.ndarray]], nameless: list[list[bool]]) -> float:
+    """The largest part of a family's notice that a notice of another family holds without any name.
+
+    Each family in turn plays the licence that nobody has learned.
+    """
+    return max(float(np.isin(known, unseen).mean())
+               for i, family in enumerate(notices) for unseen, free in zip(family, nameless[i]) if free
+               for j, others in enumerate(notices) if i != j for known in others)
+
+
 def _features(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash place of each word and of each pair with the next word of the paragraph (or -1)."""
     single = (words & T.U64(PLACES - 1)).astype(np.int64)
@@ -188,11 +251,13 @@ def learn_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         odds = np.exp(logits - logits.max())
         reached[int(label)].append(float((odds / odds.sum())[int(label)]))
     accept = np.array([min(0.9, max(0.5, np.quantile(r, 0.05))) if r else 0.5 for r in reached])
-    triples = []
-    for notices in NOTICES.values():
-        found = [T.grams(_paragraphs(next(T.blocks(pa.array([n]))))[0], 3) for n in notices]
-        triples.append(np.unique(np.concatenate(found)))
-    return Licences(families, weights.astype(np.float32), bias, accept, triples)
+    words = [[_word_hashes(n) for n in notices] for notices in NOTICES.values()]
+    notices = [[np.unique(T.grams(w, 3)) for w in family] for family in words]
+    named = [np.unique(np.concatenate([T.grams(_numbers_alike(w), 3) for w in family])) for family in words]
+    names = _word_hashes(NAMES)
+    part = _held_out_part(notices, [[not np.isin(w, names).any() for w in family] for family in words])
+    return Licences(families, weights.astype(np.float32), bias, accept,
+                    [np.unique(np.concatenate(family)) for family in notices], named, notices, part)
 
 
 def _stretches(hits: np.ndarray) -> list[tuple[int, int, int]]:
@@ -221,23 +286,39 @@ class _Reader:
     """Judges the paragraphs of blocks of texts."""
 
     def __init__(self, known: Licences):
-        self.families, weights, self.bias, self.accept, self.triples = known
+        self.families, weights, self.bias, self.accept, self.triples, self.named, self.parts, self.part = known
         self.weights = np.concatenate([weights, np.zeros((1, len(self.families)), np.float32)])
         self.every = np.unique(np.concatenate(self.triples))
         self.maybe = np.zeros(1 << 16, bool)
         self.maybe[self.every & T.U64(0xFFFF)] = True
-        self.names, self.licensed = (_paragraphs(next(T.blocks(pa.array([w]))))[0] for w in (NAMES, LICENSED))
+        self.names, self.licensed = (_word_hashes(w) for w in (NAMES, LICENSED))
 
     def _odds(self, sums: np.ndarray, n: np.ndarray) -> np.ndarray:
         logits = sums / np.sqrt(n)[:, None] + self.bias
         odds = np.exp(logits - logits.max(1, keepdims=True))
         return odds / odds.sum(1, keepdims=True)
 
-    def _whole(self, grams: np.ndarray, odds: np.ndarray) -> str | None:
+    def _confirmed(self, family: int, words: np.ndarray, a: int, z: int, grams: np.ndarray) -> bool:
+        """Whether the words from ``a`` to ``z`` are the family's own, not a relative's.
+
+        What follows each licence's name must follow it in the family's
+        notices too, unless it is the word licence. Without a name, enough
+        of one notice must be there.
+        """
+        at = a + np.flatnonzero(np.isin(words[a:z], self.names))
+        if not len(at):
+            return any(np.isin(notice, grams).mean() > self.part for notice in self.parts[family])
+        at = at[at + 2 < len(words)]
+        at = at[~np.isin(words[at + 1], self.licensed)]
+        follows = T.grams(_numbers_alike(words[at[:, None] + np.arange(3)].ravel()), 3)[::3]
+        return bool(np.isin(follows, self.named[family]).all())
+
+    def _whole(self, words: np.ndarray, grams: np.ndarray, odds: np.ndarray) -> str | None:
         """The family of a paragraph that is a notice from begin to end."""
         best = int(odds[:-1].argmax())
         alike = [np.isin(grams, t).mean() if len(grams) else 0.0 for t in self.triples]
-        if odds[best] >= self.accept[best] and alike[best] >= CONFIRMED:
+        if (odds[best] >= self.accept[best] and alike[best] >= CONFIRMED
+                and self._confirmed(best, words, 0, len(words), grams)):
             return self.families[best]
         return UNKNOWN if max(alike) > 0 else None
 
@@ -256,7 +337,8 @@ class _Reader:
                 if n >= LONG or named or licensed:
                     sums = self.weights[single[a:z]].sum(0) + self.weights[pairs[a:z - 1]].sum(0)
                     odds = self._odds(sums[None], np.array([z - a]))[0]
-                    sure = odds[family] >= self.accept[family] and (n >= LONG or named)
+                    sure = (odds[family] >= self.accept[family] and (n >= LONG or named)
+                            and self._confirmed(family, words, a, z, grams[a:z - 2]))
                     found.append((n, float(odds[family]), a, z, family if sure else None, float(odds[-1])))
         taken = np.zeros(len(words), bool)
         for _, score, a, z, family, none in sorted(found, key=lambda f: f[:4], reverse=True):
@@ -288,7 +370,7 @@ class _Reader:
             inside = hits[cuts[i]:cuts[i + 1]] - a
             names = list(self._inside(words[a:z], single[a:z], pairs[a:z], grams[a:max(a, z - 2)], inside))
             if all(name == UNKNOWN for name, _ in names) and odds[i, -1] < 0.5:
-                name = self._whole(grams[a:max(a, z - 2)], odds[i])
+                name = self._whole(words[a:z], grams[a:max(a, z - 2)], odds[i])
                 names = [(name, float(odds[i, :-1].max()))] if name else []
             own = found[owner[full[i]]]
             for name, score in names:

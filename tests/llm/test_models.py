@@ -72,6 +72,32 @@ def test_licence_notices_inside_long_lines(spark, sf001):
     assert got == {1: ["mit"], 2: ["mit"], 3: ["mit"], 4: ["cc-by-nc", "mit"], 5: [], 6: ["unknown"]}
 
 
+def test_relatives_of_known_licences(spark, sf001):
+    known = licences.learn_licences(spark.read.parquet(f"{sf001}/documents.parquet"))
+    program = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+               "as published by the Free Software Foundation, either version 3 of the License.")
+    cases = {
+        program.format("Lesser General Public License"): "lgpl",
+        program.format("Affero General Public License"): "agpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+        "copies.": "isc",
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd", "Released under CC0 1.0.": "cc0",
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache",
+        "Licensed under CC BY 3.0.": "cc-by",
+        # Licences without notices of their own here.
+        program.format("Free Documentation License"): "unknown", "Licensed under CC BY-NC-ND 4.0.": "unknown",
+        "SPDX-License-Identifier: EPL-2.0": "unknown",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+        "License.": "unknown"}
+    prose = "The river ran high that spring and nobody had seen such a flood. "
+    rows = [(i, lead + text) for i, (lead, text) in enumerate((lead, text) for lead in ("", prose) for text in cases)]
+    got = {r.doc_id: r.licence for r in licences.find_licences(R.documents(spark, rows), known).collect()}
+    assert {rows[i][1]: licence for i, licence in got.items()} == {
+        lead + text: licence for lead in ("", prose) for text, licence in cases.items()}
+    assert 0.2 < known.part < 0.6
+
+
 def test_background_lines_come_from_whole_texts(spark):
     long = "word " * 1000
     docs = R.documents(spark, [(1, "\n".join([*(f"line {i}" for i in range(100)), long])), (2, None)])
