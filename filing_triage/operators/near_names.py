@@ -58,10 +58,14 @@ def close_names(names: DataFrame, known: DataFrame, by: list[str], max_distance:
                           F.explode(_keys(F.col("name"), [(*p, 0, 0, 0) for p in pairs], parts)).alias("_key"))
     asked = names.select(*by, "name", F.explode(_keys(
         F.col("name"), [(*p, *m) for p in pairs for m in moves], parts)).alias("_key"))
-    asked = asked.where("_key.length >= 0 and _key.first is not null and _key.second is not null").distinct()
+    asked = asked.where("_key.length >= 0 and _key.first is not null and _key.second is not null")
     distance = F.levenshtein("name", "known", max_distance)
-    return (asked.join(stored, [*by, "_key"]).select(*by, "name", "known").distinct()
-            .withColumn("distance", distance.cast("bigint")).where("distance >= 0"))
+    # Both sides hold many rows for each name, more than their estimated sizes tell, so neither is broadcast.
+    # Keys are joined by their hashes; the distance decides.
+    hashed = F.xxhash64("_key").alias("_key")
+    return (asked.select(*by, "name", hashed).join(stored.select(*by, "known", hashed).hint("merge"), [*by, "_key"])
+            .where(distance >= 0).select(*by, "name", "known").distinct()
+            .withColumn("distance", distance.cast("bigint")))
 
 
 def near_name_matches(parsed: DataFrame, matched: DataFrame, snapshots: DataFrame,
@@ -77,11 +81,17 @@ def near_name_matches(parsed: DataFrame, matched: DataFrame, snapshots: DataFram
     items = (matched.where("matches = 0").select("reply_id", "item_no", "company_name").join(replies, "reply_id")
              .withColumn("name", text.name_key("company_name")))
     companies = (snapshots.join(items.select("day").distinct(), "day", "left_semi").where(extract.team_and_entity(rules))
-                 .where("companyname is not null").select(*by, "companyid", "companyname").distinct()
-                 .withColumn("known", text.name_key("companyname")).select(*by, "companyid", "known").distinct())
-    pairs = close_names(items.select(*by, "name").distinct(),
-                        companies.select(*by, F.col("known").alias("name")).distinct(), by, max_distance)
-    nearest = (pairs.join(companies, [*by, "known"]).groupBy(*by, "name", "distance")
+                 .where("companyname is not null").select(*by, "companyid", "companyname").distinct())
+    # A team's names hardly change from day to day, so they are compared once for all days.
+    spelled = (companies.select("staff_grouping", "companyname").distinct()
+               .withColumn("known", text.name_key("companyname")))
+    pairs = close_names(items.select("staff_grouping", "name").distinct(),
+                        spelled.select("staff_grouping", F.col("known").alias("name")).distinct(),
+                        ["staff_grouping"], max_distance)
+    near = (items.select(*by, "name").distinct()
+            .join(pairs.join(spelled, ["staff_grouping", "known"]), ["staff_grouping", "name"])
+            .select(*by, "name", "companyname", "distance"))
+    nearest = (near.join(companies, [*by, "companyname"]).groupBy(*by, "name", "distance")
                .agg(F.countDistinct("companyid").alias("candidates"), F.min("companyid").alias("_only"))
                .groupBy(*by, "name").agg(F.min(F.struct("distance", "candidates", "_only")).alias("_best")))
     return items.join(nearest, [*by, "name"], "left").select(

@@ -75,6 +75,13 @@ def test_no_close_pair_is_missed(spark, most):
     assert got == want
 
 
+def test_close_names_are_not_broadcast(spark):
+    """Each name is looked up in many places, so even a small table of names can outgrow one machine."""
+    table = spark.range(50).selectExpr("'x' AS team", "concat('name ', id) AS name")
+    plan = near_names.close_names(table, table, ["team"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_nearest_companies(spark, scale):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
