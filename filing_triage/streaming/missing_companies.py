@@ -1,23 +1,19 @@
 """Alerts from the snapshot stream when a company stops appearing.
 
-The state store keeps, per company, the days it appeared on that are not
-settled yet, and a timer for the first of them. A day is settled once the
-snapshots are far enough ahead that no row for the days after it can still
-count; if the company is missing on all of these, that gives an alert.
-The stream's checkpoint and the file sink's commit log let a restarted
-stream go on without losing or repeating an alert.
+A day is settled once the snapshots are far enough ahead that no row for
+the days after it can still count; each company that appeared on it and is
+missing on all of the next days then gives an alert. A micro-batch stores
+its counted rows, then settles the days that its newest day closes, reading
+back only the batches that reach beyond the days settled before. All of it
+is written under the batch id, so a replayed batch overwrites itself and a
+restarted stream neither loses nor repeats an alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from filing_triage.session import ship_package
 from filing_triage.sources import schemas
 from filing_triage.streaming import drain, read_exports, stream_partitions
 from filing_triage.streaming.daily_team_counts import too_late
@@ -26,54 +22,52 @@ from filing_triage.streaming.daily_team_counts import too_late
 #: ahead of its last one before the days between are closed.
 MISSING_DAYS, CLOSED_AFTER = 3, 5
 ALERTS = "companyid string, last_day date, staff_grouping string"
-_STATE = "days array<long>, loads array<string>, teams array<string>"
-_DAY_MS = 86_400_000
-#: The watermark trails the newest day by one day less, so that a day closes as it passes the next.
-_DELAY = f"{CLOSED_AFTER - 1} days"
 
 
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a company's rows, and give an alert for each settled day that none of the next follow."""
-    seen = {day: (load, team) for day, load, team in zip(*state.get)} if state.exists else {}
-    for rows in batches:
-        for day, load, team in zip(rows["_day"], rows["_load"], rows["staff_grouping"]):
-            if day not in seen or load > seen[day][0]:
-                seen[day] = load, team
-    closed = state.getCurrentWatermarkMs() // _DAY_MS - 1
-    alerts = []
-    for day in sorted(d for d in seen if d <= closed):
-        if not any(day + i in seen for i in range(1, MISSING_DAYS + 1)):
-            alerts.append((key[0], pd.Timestamp(day * _DAY_MS, unit="ms").date(), seen[day][1]))
-        del seen[day]
-    if seen:
-        days = sorted(seen)
-        state.update((days, [seen[d][0] for d in days], [seen[d][1] for d in days]))
-        # The timer goes off once the watermark is past it.
-        state.setTimeoutTimestamp((days[0] + 1) * _DAY_MS - 1)
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame(alerts, columns=["companyid", "last_day", "staff_grouping"])
+def absences(rows: DataFrame, newest: object) -> DataFrame:
+    """Each company's days, settled when ``newest`` is the newest one, that none of the next days follow."""
+    days = rows.groupBy("companyid", "day").agg(F.max_by("staff_grouping", "loaded_at").alias("staff_grouping"))
+    following = F.lead("day").over(Window.partitionBy("companyid").orderBy("day"))
+    return (days.withColumn("_next", following)
+            .where((F.col("day") <= F.date_sub(F.lit(newest), CLOSED_AFTER))
+                   & (F.col("_next").isNull() | (F.date_diff("_next", "day") > MISSING_DAYS)))
+            .select("companyid", F.col("day").alias("last_day"), "staff_grouping"))
 
 
 def start(spark: SparkSession, source: str, table: str, checkpoint: str, lateness_days: int = 3,
           files_per_batch: int = 1, available_now: bool = True, shuffle_partitions: int | None = None):
-    ship_package(spark)
-    rows = read_exports(spark, source, schemas.SNAPSHOTS, files_per_batch).where(~too_late(lateness_days))
-    day = F.unix_date("day").cast("long")
-    alerts = (rows.select("companyid", "staff_grouping", day.alias("_day"),
-                          F.col("loaded_at").cast("string").alias("_load"),
-                          F.timestamp_seconds(day * 86_400).alias("_time"))
-              .withWatermark("_time", _DELAY).groupBy("companyid")
-              .applyInPandasWithState(_follow, ALERTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("path", table).option("checkpointLocation", checkpoint))
+    rows = (read_exports(spark, source, schemas.SNAPSHOTS, files_per_batch).where(~too_late(lateness_days))
+            .select("companyid", "day", "staff_grouping", "loaded_at"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        counted = f"{table}/counted/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(counted)
+        (session.read.parquet(counted).agg(F.max("day").alias("newest"))
+         .write.mode("overwrite").parquet(f"{table}/newest/batch_id={batch_id}"))
+        # One row per batch.
+        newest = {r["batch_id"]: r["newest"] for r in session.read.parquet(f"{table}/newest").collect()
+                  if r["newest"] is not None and r["batch_id"] <= batch_id}
+        before = max((day for b, day in newest.items() if b < batch_id), default=None)
+        settled = F.lit(True) if before is None else F.col("day") > F.date_sub(F.lit(before), CLOSED_AFTER)
+        reaching = [b for b, day in newest.items() if before is None or (before - day).days < CLOSED_AFTER]
+        recent = session.read.parquet(*[f"{table}/counted/batch_id={b}" for b in reaching or [batch_id]])
+        (absences(recent.where(settled), max(newest.values(), default=None))
+         .write.mode("overwrite").parquet(f"{table}/alerts/batch_id={batch_id}"))
+
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     with stream_partitions(spark, shuffle_partitions):
         return writer.start()
 
 
+def alerts(spark: SparkSession, table: str) -> DataFrame:
+    """All alerts raised so far."""
+    return spark.read.schema(ALERTS).parquet(f"{table}/alerts/batch_id=*")
+
+
 def run(spark: SparkSession, source: str, table: str, checkpoint: str, lateness_days: int = 3,
         files_per_batch: int = 1, shuffle_partitions: int | None = None) -> DataFrame:
     drain(start(spark, source, table, checkpoint, lateness_days, files_per_batch,
                 shuffle_partitions=shuffle_partitions))
-    return spark.read.schema(ALERTS).parquet(table)
+    return alerts(spark, table)

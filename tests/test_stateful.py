@@ -226,3 +226,15 @@ def test_missing_company_alerts_across_a_restart(spark):
     got = [tuple(r) for r in missing_companies.run(*args, shuffle_partitions=4).collect()]
     assert early and len(got) == len(set(got)) > len(early) and set(got) == _alerts(snaps)
     assert {tuple(r) for r in early} == _alerts(snaps.where(F.col("loaded_at") < half))
+
+
+def test_absences_by_hand(spark):
+    """A gap of two days is none, one of three gives an alert, and days too near the newest one stay open."""
+    def days(company, *numbers, team="t"):
+        return [snapshot(companyid=company, day=dt.date(2026, 4, n), loaded_at=dt.datetime(2026, 4, n + 1, 2),
+                         staff_grouping=team) for n in numbers]
+    late = [snapshot(companyid="A", day=dt.date(2026, 4, 4), loaded_at=dt.datetime(2026, 4, 6), staff_grouping=None)]
+    rows = snapshots(spark, days("A", 1, 4, 8) + late + days("B", 7) + days("C", 8, 13))
+    got = missing_companies.absences(rows, dt.date(2026, 4, 12)).collect()
+    assert {tuple(r) for r in got} == {("A", dt.date(2026, 4, 4), None), ("B", dt.date(2026, 4, 7), "t")}
+    assert len(got) == 2
