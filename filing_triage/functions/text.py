@@ -102,7 +102,19 @@ def read_priority_list(text: str | None) -> dict:
     return {"is_json": True, "has_list": isinstance(found, list), "items": items}
 
 
+#: Replies held as Python objects at a time; these take many times the room of their texts.
+_PARSED_AT_ONCE = 100
+
+
 @arrow_udf(from_arrow_type(_REPLY))
 def priority_list(texts: pa.Array) -> pa.Array:
     """``read_priority_list`` of each text, computed in Arrow batches."""
-    return pa.array([read_priority_list(t) for t in texts.to_pylist()], _REPLY)
+    parts = [pa.array([read_priority_list(t) for t in texts.slice(i, _PARSED_AT_ONCE).to_pylist()], _REPLY)
+             for i in range(0, len(texts), _PARSED_AT_ONCE)]
+    return pa.concat_arrays(parts) if parts else pa.array([], _REPLY)
+
+
+# Spark repeats a deterministic function wherever its result is tested, and moves such tests down to rows that
+# are not distinct yet. Each repeat takes a Python process of its own, so these two are run only where they stand.
+name_key = name_key.asNondeterministic()
+priority_list = priority_list.asNondeterministic()

@@ -91,7 +91,7 @@ def near_name_matches(parsed: DataFrame, matched: DataFrame, snapshots: DataFram
     near = (items.select(*by, "name").distinct()
             .join(pairs.join(spelled, ["staff_grouping", "known"]), ["staff_grouping", "name"])
             .select(*by, "name", "companyname", "distance"))
-    nearest = (near.join(companies, [*by, "companyname"]).groupBy(*by, "name", "distance")
+    nearest = (near.join(companies.hint("merge"), [*by, "companyname"]).groupBy(*by, "name", "distance")
                .agg(F.countDistinct("companyid").alias("candidates"), F.min("companyid").alias("_only"))
                .groupBy(*by, "name").agg(F.min(F.struct("distance", "candidates", "_only")).alias("_best")))
     return items.join(nearest, [*by, "name"], "left").select(

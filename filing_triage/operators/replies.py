@@ -136,8 +136,9 @@ def reply_company_match(parsed: DataFrame, snapshots: DataFrame, rules: Rules =
              .select("day", "staff_grouping", "companyid", "companyname").distinct()
              .withColumn("_key", text.name_key(F.col("companyname"))))
     keyed = items.withColumn("_key", text.name_key(F.col("company_name")))
+    # Stored names take little room, so the companies' size is underrated; they are never broadcast.
     joined = keyed.join(cands.select("day", F.col("staff_grouping").alias("_team"), "companyid",
-                                     F.col("_key").alias("_ckey")),
+                                     F.col("_key").alias("_ckey")).hint("merge"),
                         (keyed["run_date"] == F.col("day")) & (keyed["staff_grouping"] == F.col("_team"))
                         & (keyed["_key"] == F.col("_ckey")), "left")
     per_item = joined.groupBy(*keys, "company_name").agg(

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tracemalloc
 
+import pyarrow as pa
+
+from filing_triage.functions import text
 from filing_triage.operators import replies
 from filing_triage.sources import schemas
 from tests.rows import frame
@@ -120,3 +124,16 @@ def test_name_matching_and_agreement_against_python(spark):
         ids = {v[1] for k, v in want.items() if k[0] == r.reply_id and v[1] is not None}
         report_ids = top.get(meta[r.reply_id], set())
         assert (r.matched, r.overlap, r.report_size) == (len(ids), len(ids & report_ids), len(report_ids))
+
+
+def test_parsing_a_batch_holds_few_replies_as_objects():
+    # A made-up reply.
+    reply = json.dumps({"priority_list": [{"company_name": f"Company {i}", "priority": str(i),
+                                           "priority_reason": "Deadline " * 5} for i in range(10)]})
+    texts = pa.array([reply] * 5000)
+    tracemalloc.start()
+    parsed = text.priority_list.func(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(parsed) == 5000 and parsed[4999].as_py() == text.read_priority_list(reply)
+    assert most < 5_000_000
